@@ -28,6 +28,9 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, partitio
     ``order_cols`` should make the order total (end with a unique column) so that
     ranks are deterministic. Group columns must be non-null.
     """
+    from txnwatch.session import shared_root
+
+    shared_root(df.sparkSession)  # checkpoint() needs the shared folder
     keys = [F.col(c) for c in group_cols] + _sort_cols(order_cols)
     sorted_rows = (df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys))
     sorted_rows = sorted_rows.sortWithinPartitions(*keys)

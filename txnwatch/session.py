@@ -33,12 +33,22 @@ def use_utc(spark: SparkSession) -> None:
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``: checkpoints, serving
-    tables and stream state of the jobs live below it."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    tables and stream state of the jobs live below it.
+
+    On a cluster the setting is required. A single-machine ``local[...]`` session
+    without it gets a fresh folder of its own, which then also serves as the
+    checkpoint folder of ``DataFrame.checkpoint``.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="txnwatch-")
+        spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -26,6 +26,9 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
 
     The rows are checkpointed first, so the count and the write see one result.
     """
+    from txnwatch.session import shared_root
+
+    shared_root(spark)  # checkpoint() needs the shared folder
     existing = read_if_exists(spark, path)
     new = rows if existing is None else rows.join(existing.select(*key).distinct(), key, "left_anti")
     new = new.checkpoint(eager=True)
