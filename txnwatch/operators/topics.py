@@ -15,7 +15,7 @@ def decode_outcomes(topics: dict[str, DataFrame]) -> DataFrame:
 
     Outcomes: null, empty (blank), json_null, malformed, not_object, ok.
     """
-    parts = [msg.with_parsed(df.select("msg_seq", "msg_value")).select(F.lit(name).alias("topic"), F.col("_outcome").alias("outcome"))
+    parts = [df.select(F.lit(name).alias("topic"), msg.outcome("msg_value").alias("outcome"))
              for name, df in topics.items()]
     allm = parts[0]
     for p in parts[1:]:
@@ -87,11 +87,13 @@ def compact_changelog(changelog: DataFrame) -> DataFrame:
     keyed = changelog.withColumn("account_number", F.when(
         F.schema_of_variant(F.variant_get(k, "$['Account Number']", "variant")) == "STRING",
         F.variant_get(k, "$['Account Number']", "string")))
-    p = msg.with_parsed(keyed.where(F.col("account_number").isNotNull()))
-    p = p.where(F.col("_outcome").isin(msg.OK, msg.NULL))
-    fields = [msg.typed(w, t).alias(n) for n, w, t in RISK_FIELDS if n != "account_number"]
-    rows = p.select("account_number", "ingest_ts", "msg_seq", (F.col("_outcome") == msg.OK).alias("_write"), *fields)
+    p = keyed.where(F.col("account_number").isNotNull())
+    p = p.where(F.col("msg_value").isNull() | msg.is_object("msg_value"))
     rest = [n for n, _, _ in RISK_FIELDS if n != "account_number"]
+    v = F.from_json("msg_value", msg.wire_schema(RISK_FIELDS))
+    wire = {n: w for n, w, _ in RISK_FIELDS}
+    rows = p.select("account_number", "ingest_ts", "msg_seq", F.col("msg_value").isNotNull().alias("_write"),
+                    *[v[wire[c]].alias(c) for c in rest])
     last = rows.groupBy("account_number").agg(
         F.max(F.struct("ingest_ts", "msg_seq", "_write", *rest)).alias("_last"))
     return last.where(F.col("_last._write")).select(

@@ -1,9 +1,11 @@
 """Decoding JSON message values into typed columns.
 
-A value is parsed once into a VARIANT. Each field is then read with its JSON type
-checked, so an absent key, an explicit JSON null and a value of the wrong type can
-be told apart: ``variant_get`` gives SQL NULL for an absent key and a variant null
-for an explicit one.
+The bulk path is ``from_json`` with an explicit schema of wire names (Jackson in
+the JVM, with partial results: a field of the wrong JSON type is null while the
+rest of the row is kept) and ``json_object_keys`` to tell objects from everything
+else and absent keys from explicit nulls. A VARIANT parse is used where the JSON
+type itself matters: classifying undecodable messages, re-encoding a payload, and
+printing a field the way a Python ``dict.get`` report would.
 """
 
 from __future__ import annotations
@@ -28,16 +30,26 @@ def parsed(value: Column | str = "msg_value") -> Column:
     return F.try_parse_json(v)
 
 
-def outcome(value: str = "msg_value", j: str = PARSED) -> Column:
-    """One of ok, null, empty, json_null, malformed, not_object for each message."""
-    v, p = F.col(value), F.col(j)
-    kind = F.schema_of_variant(p)
+def is_object(value: Column | str = "msg_value") -> Column:
+    """True when the value is a JSON object (its key list parses)."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.json_object_keys(v).isNotNull()
+
+
+def outcome(value: str = "msg_value") -> Column:
+    """One of ok, null, empty, json_null, malformed, not_object for each message.
+
+    Objects are recognised by the cheap key-list parse; only the rest are parsed
+    into a VARIANT to tell JSON null, other JSON and broken text apart.
+    """
+    v = F.col(value)
+    p = F.try_parse_json(v)
     return (
         F.when(v.isNull(), F.lit(NULL))
         .when(v.rlike(r"^\s*$"), F.lit(EMPTY))
+        .when(is_object(v), F.lit(OK))
         .when(p.isNull(), F.lit(MALFORMED))
-        .when(kind == "VOID", F.lit(JSON_NULL))
-        .when(kind.startswith("OBJECT"), F.lit(OK))
+        .when(F.schema_of_variant(p) == "VOID", F.lit(JSON_NULL))
         .otherwise(F.lit(NOT_OBJECT))
     )
 
@@ -47,6 +59,22 @@ def with_parsed(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     return messages.withColumn(PARSED, parsed(value)).withColumn("_outcome", outcome(value))
 
 
+def wire_schema(fields: list[tuple[str, str, T.DataType]]) -> T.StructType:
+    """The struct of wire names and types that ``from_json`` reads."""
+    return T.StructType([T.StructField(w, t) for _, w, t in fields])
+
+
+def _decoded(messages: DataFrame, fields: list[tuple[str, str, T.DataType]], value: str = "msg_value") -> DataFrame:
+    """Object messages only, with the typed struct ``_v`` and the key list ``_keys``."""
+    return (messages.withColumn("_keys", F.json_object_keys(value)).where(F.col("_keys").isNotNull())
+            .withColumn("_v", F.from_json(F.col(value), wire_schema(fields))))
+
+
+def _value_or_default(wire: str, dtype: T.DataType, default) -> Column:
+    # Absent key: the default; present key: its value, null when JSON null or mistyped.
+    return F.when(F.array_contains(F.col("_keys"), wire), F.col("_v")[wire]).otherwise(F.lit(default).cast(dtype))
+
+
 def _path(key: str) -> str:
     return "$['" + key.replace("'", "\\'") + "']"
 
@@ -92,35 +120,44 @@ def decode_transactions(messages: DataFrame, keep: tuple[str, ...] = ("msg_seq",
     Keeps only values that are JSON objects; absent, null or mistyped fields are
     null; replays are kept. ``keep`` lists envelope columns to carry along.
     """
-    p = with_parsed(messages).where(F.col("_outcome") == OK)
-    fields = {n: typed(w, t).alias(n) for n, w, t in TRANSACTION_FIELDS}
-    out = p.select(*[F.col(k) for k in keep], *[fields[c] for c in TRANSACTION_COLUMNS])
+    d = _decoded(messages, TRANSACTION_FIELDS)
+    wire = {n: w for n, w, _ in TRANSACTION_FIELDS}
+    out = d.select(*[F.col(k) for k in keep], *[F.col("_v")[wire[c]].alias(c) for c in TRANSACTION_COLUMNS])
     return out.withColumn("event_ts", event_time("transaction_time"))
 
 
+RISK_DEFAULTS = {"name": "Unknown", "account_number": "Unknown", "total_txns": 0,
+                 "fraud_txns": 0, "avg_amount": 0.0, "risk_level": "Unknown"}
+BLOCKED_DEFAULTS = {"name": "Unknown", "account_number": "Unknown", "amount": 0.0,
+                    "transaction_id": "Unknown", "transaction_time": "Unknown", "reason": "Unknown"}
+
+
 def decode_risk_documents(messages: DataFrame, keep: tuple[str, ...] = ("msg_seq",)) -> DataFrame:
     """Risk messages to risk rows; absent keys take 'Unknown', 0 or 0.0."""
-    defaults = {"name": "Unknown", "account_number": "Unknown", "total_txns": 0,
-                "fraud_txns": 0, "avg_amount": 0.0, "risk_level": "Unknown"}
-    p = with_parsed(messages).where(F.col("_outcome") == OK)
-    return p.select(*[F.col(k) for k in keep],
-                    *[with_default(w, t, defaults[n]).alias(n) for n, w, t in RISK_FIELDS])
+    d = _decoded(messages, RISK_FIELDS)
+    return d.select(*[F.col(k) for k in keep],
+                    *[_value_or_default(w, t, RISK_DEFAULTS[n]).alias(n) for n, w, t in RISK_FIELDS])
 
 
 def decode_blocked_documents(messages: DataFrame, keep: tuple[str, ...] = ("msg_seq",)) -> DataFrame:
     """Blocked messages to blocked rows; absent keys take 'Unknown' or 0.0."""
-    defaults = {"name": "Unknown", "account_number": "Unknown", "amount": 0.0,
-                "transaction_id": "Unknown", "transaction_time": "Unknown", "reason": "Unknown"}
-    p = with_parsed(messages).where(F.col("_outcome") == OK)
-    return p.select(*[F.col(k) for k in keep],
-                    *[with_default(w, t, defaults[n]).alias(n) for n, w, t in BLOCKED_FIELDS])
+    d = _decoded(messages, BLOCKED_FIELDS)
+    return d.select(*[F.col(k) for k in keep],
+                    *[_value_or_default(w, t, BLOCKED_DEFAULTS[n]).alias(n) for n, w, t in BLOCKED_FIELDS])
+
+
+def decode_fields(messages: DataFrame, fields: list[tuple[str, str, T.DataType]], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Object messages to the given snake-case columns; absent, null or mistyped
+    fields are null."""
+    d = _decoded(messages, fields)
+    return d.select(*[F.col(k) for k in keep], *[F.col("_v")[w].alias(n) for n, w, _ in fields])
 
 
 def rejected_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
     """Messages that cannot be decoded to an object although they carry a value:
     malformed JSON or JSON that is not an object. Null, blank and 'null' values are
     skipped, not rejected."""
-    p = with_parsed(messages).where(F.col("_outcome").isin(MALFORMED, NOT_OBJECT))
+    p = messages.withColumn("_outcome", outcome("msg_value")).where(F.col("_outcome").isin(MALFORMED, NOT_OBJECT))
     cols = [F.col("msg_seq"), F.col("_outcome").alias("outcome"), F.col("msg_value").alias("raw_value")]
     if topic is not None:
         cols.insert(0, F.lit(topic).alias("topic"))

@@ -127,9 +127,7 @@ def start_customer_risk(tx: DataFrame, out_dir: str, checkpoint: str, once: bool
 
 def read_risk_changelog(spark: SparkSession, out_dir: str) -> DataFrame:
     """The written changelog, decoded: batch_id, msg_key and the risk columns."""
-    log = spark.read.parquet(out_dir)
-    p = log.withColumn(msg.PARSED, F.try_parse_json("msg_value"))
-    return p.select("batch_id", "msg_key", *[msg.typed(w, t).alias(n) for n, w, t in RISK_FIELDS])
+    return msg.decode_fields(spark.read.parquet(out_dir), RISK_FIELDS, keep=("batch_id", "msg_key"))
 
 
 def final_customer_risk(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -156,8 +154,7 @@ def start_blocked(tx: DataFrame, out_dir: str, checkpoint: str, once: bool = Tru
 
 
 def read_blocked_messages(spark: SparkSession, out_dir: str) -> DataFrame:
-    p = spark.read.parquet(out_dir).withColumn(msg.PARSED, F.try_parse_json("msg_value"))
-    return p.select(*[msg.typed(w, t).alias(n) for n, w, t in BLOCKED_FIELDS])
+    return msg.decode_fields(spark.read.parquet(out_dir), BLOCKED_FIELDS)
 
 
 # --- risk history --------------------------------------------------------------------------------
