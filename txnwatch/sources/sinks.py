@@ -20,25 +20,16 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> int:
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
     """Creates the table at ``path`` if absent, then appends the rows whose ``key``
-    is not in it yet. Returns the number of rows appended.
-
-    The rows are checkpointed first, so the count and the write see one result.
-    """
-    from txnwatch.session import shared_root
-
-    shared_root(spark)  # checkpoint() needs the shared folder
+    is not in it yet, in one pass: an anti-join against the keys already written,
+    so a rerun or a restarted load adds nothing twice."""
     existing = read_if_exists(spark, path)
-    new = rows if existing is None else rows.join(existing.select(*key).distinct(), key, "left_anti")
-    new = new.checkpoint(eager=True)
-    n = new.count()
+    new = rows if existing is None else rows.join(existing.select(*key), key, "left_anti")
     w = new.write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    if n or existing is None:
-        w.parquet(path)
-    return n
+    w.parquet(path)
 
 
 def to_wire_json(df: DataFrame, fields: list[tuple[str, str]]) -> F.Column:

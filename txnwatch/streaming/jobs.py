@@ -175,25 +175,30 @@ def _advance_history(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupSta
     """Per customer: continues the running totals from the state over this
     micro-batch's rows in arrival order, emitting one row per message."""
     n, f, s, c, m = state.get if state.exists else (0, 0, 0.0, 0, None)
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["ingest_ts", "msg_seq"], kind="stable")
-    amt = pdf["amount"].astype("float64").to_numpy()
+    parts = list(chunks)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    seq = pdf["msg_seq"].to_numpy()
+    order = np.lexsort((seq, pdf["ingest_ts"].to_numpy()))
+    seq = seq[order]
+    amt = pdf["amount"].to_numpy(dtype="float64", na_value=np.nan)[order]
+    flg = pdf["_f"].to_numpy(dtype="int64")[order]
     has = ~np.isnan(amt)
-    tot = n + np.arange(1, len(pdf) + 1)
-    fr = f + np.cumsum(pdf["_f"].to_numpy(dtype="int64"))
+    tot = n + np.arange(1, len(seq) + 1)
+    fr = f + np.cumsum(flg)
     cs = s + np.cumsum(np.where(has, amt, 0.0))
     cc = c + np.cumsum(has)
-    prior_max = -np.inf if m is None or pd.isna(m) else m
     cm = np.maximum.accumulate(np.where(has, amt, -np.inf))
-    cm = np.maximum(cm, prior_max)
-    out = pd.DataFrame({
-        "msg_seq": pdf["msg_seq"].to_numpy(), "name": key[0], "account_number": key[1],
-        "total_txns": tot, "fraud_txns": fr,
-        "avg_amount": np.where(cc > 0, cs / np.maximum(cc, 1), np.nan),
-        "max_amount": np.where(np.isneginf(cm), np.nan, cm),
-    })
+    if m is not None and not np.isnan(m):
+        cm = np.maximum(cm, m)
     last_max = None if np.isneginf(cm[-1]) else float(cm[-1])
     state.update((int(tot[-1]), int(fr[-1]), float(cs[-1]), int(cc[-1]), last_max))
-    yield out
+    with np.errstate(invalid="ignore", divide="ignore"):
+        avg = np.where(cc > 0, cs / cc, np.nan)
+    yield pd.DataFrame({
+        "msg_seq": seq, "name": [key[0]] * len(seq), "account_number": [key[1]] * len(seq),
+        "total_txns": tot, "fraud_txns": fr, "avg_amount": avg,
+        "max_amount": np.where(np.isneginf(cm), np.nan, cm),
+    })
 
 
 def start_risk_history(tx: DataFrame, out_dir: str, checkpoint: str, once: bool = True, every: str = "5 seconds",
