@@ -101,21 +101,22 @@ def dashboard_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.dashboard_metrics(_with_ts(spark, base_dir, _METRIC_INPUT))
 
 
-def _sql_dashboard(width: str) -> str:
+def sql_dashboard(width: str, source: str = _SQL_TX_TS) -> str:
+    """Long-form window metrics over ``source`` (rows with a non-null event_ts)."""
     win = f"time_bucket(INTERVAL '{width}', event_ts)"
     return f"""
 SELECT {win} AS win_start, 'fraud_count_by_device' AS metric_type, device AS metric_key,
-  count(*)::DOUBLE AS metric_value FROM {_SQL_TX_TS} WHERE {SQL_FLAGGED} GROUP BY 1, 3
+  count(*)::DOUBLE AS metric_value FROM {source} WHERE {SQL_FLAGGED} GROUP BY 1, 3
 UNION ALL
-SELECT {win}, 'high_risk_txn_count', 'all', count(*)::DOUBLE FROM {_SQL_TX_TS} WHERE amount > 10000 GROUP BY 1
+SELECT {win}, 'high_risk_txn_count', 'all', count(*)::DOUBLE FROM {source} WHERE amount > 10000 GROUP BY 1
 UNION ALL
 SELECT win_start, 'fraud_percentage_by_card', card_type, {_SQL_PCT} FROM (
   SELECT {win} AS win_start, card_type, count(*) AS total_txns,
-    count(*) FILTER (WHERE {SQL_FLAGGED}) AS fraud_txns FROM {_SQL_TX_TS} GROUP BY 1, 2)
+    count(*) FILTER (WHERE {SQL_FLAGGED}) AS fraud_txns FROM {source} GROUP BY 1, 2)
 """
 
 
-DASHBOARD_METRICS_SQL = _sql_dashboard("1 minute")
+DASHBOARD_METRICS_SQL = sql_dashboard("1 minute")
 
 
 def dashboard_wide(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -123,22 +124,23 @@ def dashboard_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.dashboard_wide(_with_ts(spark, base_dir, _METRIC_INPUT), "10 minutes")
 
 
-def _sql_wide(width: str) -> str:
+def sql_wide(width: str, source: str = _SQL_TX_TS) -> str:
+    """The wide dashboard over ``source`` (rows with a non-null event_ts)."""
     win = f"time_bucket(INTERVAL '{width}', event_ts)"
     return f"""
 WITH a AS (SELECT {win} AS win_start, device, count(*)::BIGINT AS fraud_count
-           FROM {_SQL_TX_TS} WHERE {SQL_FLAGGED} GROUP BY 1, 2),
+           FROM {source} WHERE {SQL_FLAGGED} GROUP BY 1, 2),
 b AS (SELECT {win} AS win_start, count(*)::BIGINT AS high_risk_count
-      FROM {_SQL_TX_TS} WHERE amount > 10000 GROUP BY 1),
+      FROM {source} WHERE amount > 10000 GROUP BY 1),
 c AS (SELECT {win} AS win_start, card_type, count(*)::BIGINT AS total_txns,
-        count(*) FILTER (WHERE {SQL_FLAGGED})::BIGINT AS fraud_txns FROM {_SQL_TX_TS} GROUP BY 1, 2)
+        count(*) FILTER (WHERE {SQL_FLAGGED})::BIGINT AS fraud_txns FROM {source} GROUP BY 1, 2)
 SELECT a.win_start, device, fraud_count, high_risk_count, card_type, total_txns, fraud_txns,
   {_SQL_PCT} AS fraud_percentage
 FROM a JOIN b ON a.win_start = b.win_start JOIN c ON a.win_start = c.win_start
 """
 
 
-DASHBOARD_WIDE_SQL = _sql_wide("10 minutes")
+DASHBOARD_WIDE_SQL = sql_wide("10 minutes")
 
 
 def fraud_flag_reasons(spark: SparkSession, base_dir: str) -> DataFrame:

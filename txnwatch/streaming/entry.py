@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from txnwatch.config import HIGH_RISK
 from txnwatch.operators import alerts
+from txnwatch.plans.common import SQL_FLAGGED, SQL_RISK_LEVEL, sql_customer_risk, sql_decoded_transactions
+from txnwatch.plans.topics import RECENT_BLOCKED_FEED_SQL, SQL_TOPIC_WITH_TS
+from txnwatch.plans.transactions import sql_dashboard, sql_wide
 from txnwatch.schemas import BLOCKED_DOC_COLUMNS, RISK_DOC_COLUMNS
 from txnwatch.session import new_run_dir, use_utc
 from txnwatch.streaming import jobs
@@ -26,6 +29,15 @@ def fraud_dashboard_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.read_dashboard(spark, out)
 
 
+# Windows a 5-second watermark has closed once the whole topic is read.
+_SQL_CLOSED = "(SELECT max(event_ts) - INTERVAL 5 SECOND FROM {src})".format(src=SQL_TOPIC_WITH_TS)
+
+FRAUD_DASHBOARD_STREAM_SQL = (
+    f"SELECT * FROM ({sql_dashboard('1 minute', SQL_TOPIC_WITH_TS)}) "
+    f"WHERE win_start + INTERVAL 1 MINUTE <= {_SQL_CLOSED}"
+)
+
+
 def dashboard_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide dashboard over the transaction stream: closed ten-minute windows."""
     out, ck = _dirs(spark, "dashboard_wide_stream")
@@ -33,6 +45,12 @@ def dashboard_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).drop("batch_id")
 
 
+DASHBOARD_WIDE_STREAM_SQL = (
+    f"SELECT * FROM ({sql_wide('10 minutes', SQL_TOPIC_WITH_TS)}) "
+    f"WHERE win_start + INTERVAL 10 MINUTE <= {_SQL_CLOSED}"
+)
+
+
 def customer_risk_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The risk job: the changelog it wrote, reduced to each customer's last row."""
     out, ck = _dirs(spark, "customer_risk_stream")
@@ -40,6 +58,9 @@ def customer_risk_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.final_customer_risk(spark, out)
 
 
+CUSTOMER_RISK_STREAM_SQL = sql_customer_risk(sql_decoded_transactions())
+
+
 def blocked_customers_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The blocking job: every blocked row it appended, decoded from the wire."""
     out, ck = _dirs(spark, "blocked_customers_stream")
@@ -47,6 +68,12 @@ def blocked_customers_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.read_blocked_messages(spark, out)
 
 
+BLOCKED_CUSTOMERS_STREAM_SQL = f"""
+SELECT name, account_number, amount, transaction_id, transaction_time, 'Amount exceeds $50,000' AS reason
+FROM {sql_decoded_transactions()} WHERE amount > 50000
+"""
+
+
 def risk_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """One risk row per streamed transaction, from keyed state."""
     out, ck = _dirs(spark, "risk_history_stream")
@@ -54,6 +81,19 @@ def risk_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+RISK_HISTORY_STREAM_SQL = f"""
+SELECT msg_seq, name, account_number, total_txns::BIGINT AS total_txns, fraud_txns::BIGINT AS fraud_txns, avg_amount,
+  {SQL_RISK_LEVEL} AS risk_level
+FROM (
+  SELECT msg_seq, name, account_number,
+    count(*) OVER w AS total_txns, count(*) FILTER (WHERE {SQL_FLAGGED}) OVER w AS fraud_txns,
+    avg(amount) OVER w AS avg_amount, max(amount) OVER w AS max_amount
+  FROM {sql_decoded_transactions()}
+  WINDOW w AS (PARTITION BY name, account_number ORDER BY ingest_ts, msg_seq
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+
 def high_risk_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every High Risk document indexed into the risk store, reported once."""
     use_utc(spark)
@@ -63,6 +103,12 @@ def high_risk_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*RISK_DOC_COLUMNS)
 
 
+HIGH_RISK_MONITOR_STREAM_SQL = (
+    "SELECT doc_id, name, account_number, total_txns, fraud_txns, avg_amount, risk_level "
+    "FROM risk_index WHERE risk_level = 'High Risk'"
+)
+
+
 def blocked_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document indexed into the blocked store, reported once."""
     use_utc(spark)
@@ -72,6 +118,11 @@ def blocked_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*BLOCKED_DOC_COLUMNS)
 
 
+BLOCKED_MONITOR_STREAM_SQL = (
+    "SELECT doc_id, name, account_number, amount, transaction_id, transaction_time, reason FROM blocked_index"
+)
+
+
 def recent_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The blocked feed snapshot after the whole blocked stream."""
     out, ck = _dirs(spark, "recent_feed_stream")
@@ -79,6 +130,9 @@ def recent_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.latest_snapshot(spark, out).select(*alerts.FEED_COLUMNS)
 
 
+RECENT_FEED_STREAM_SQL = RECENT_BLOCKED_FEED_SQL
+
+
 def fraud_job_all_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the metrics, risk and blocking jobs from one transaction source, each
     with its own checkpoint, and reports per output: rows, batches, late rows."""
