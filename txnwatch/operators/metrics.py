@@ -133,8 +133,16 @@ def wide_from_cells(cells: DataFrame) -> DataFrame:
 
 def dashboard_wide(tx: DataFrame, size: str = "10 minutes", t: RiskThresholds = DEFAULTS) -> DataFrame:
     """Device fraud counts x high-value count x card percentages per window; a window
-    lacking flagged rows or high-value rows has no rows."""
-    return wide_from_cells(metric_cells(tx, size, t))
+    lacking flagged rows or high-value rows has no rows.
+
+    The three parts read one set of cells. The cells (one row per window and key,
+    so small) are checkpointed first; otherwise each part would scan and shuffle
+    the transactions again.
+    """
+    from txnwatch.session import shared_root
+
+    shared_root(tx.sparkSession)
+    return wide_from_cells(metric_cells(tx, size, t).checkpoint(eager=True))
 
 
 def flag_rule(flags: Column | str = "fraud_flags") -> Column:

@@ -26,11 +26,17 @@ def distinct_share_with_other(df: DataFrame, level: str, key: str, slices: int =
     """Distinct ``key`` per ``level`` for the ``slices`` levels with most (ties by
     level), one 'Other' row pooling the distinct keys of all remaining levels, and
     each row's share of the sum. Null levels and keys are dropped."""
-    rows = df.where(F.col(level).isNotNull() & F.col(key).isNotNull()).select(level, key)
-    per = rows.groupBy(level).agg(F.count_distinct(key).alias(out))
+    from txnwatch.session import shared_root
+
+    shared_root(df.sparkSession)
+    # Distinct (level, key) pairs, kept once: both the slices and 'Other' are
+    # counted from them, so the input is read a single time.
+    pairs = (df.where(F.col(level).isNotNull() & F.col(key).isNotNull())
+             .select(level, key).distinct().checkpoint(eager=True))
+    per = pairs.groupBy(level).agg(F.count(F.lit(1)).alias(out))
     top = per.orderBy(F.col(out).desc(), F.col(level).asc()).limit(slices)
     other = (
-        rows.join(F.broadcast(top.select(level)), level, "left_anti")
+        pairs.join(F.broadcast(top.select(level)), level, "left_anti")
         .agg(F.count_distinct(key).alias(out))
         .where(F.col(out) > 0)
         .select(F.lit(OTHER).alias(level), out)

@@ -60,21 +60,23 @@ def _ranked_top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 
 def blocked_accounts_with_risk(tx: DataFrame, t: RiskThresholds = DEFAULTS) -> DataFrame:
     """Per account with a blocked transaction: blocked count, largest blocked amount
-    and the highest current level among the account's customers (names)."""
-    blocked = (
-        tx.where(F.col("amount") > F.lit(float(t.block_amount)))
-        .groupBy("account_number")
-        .agg(F.count(F.lit(1)).alias("blocked_txns"), F.max("amount").alias("max_blocked_amount"))
-    )
-    levels = (
-        customer_risk(tx, t)
-        .groupBy("account_number")
-        .agg(F.max(F.struct(level_rank("risk_level").alias("r"), F.col("risk_level").alias("l"))).alias("top"))
-        .select("account_number", F.col("top.l").alias("risk_level"))
-    )
-    return blocked.join(levels, "account_number", "left").select(
-        "account_number", "blocked_txns", "max_blocked_amount", "risk_level"
+    and the highest current level among the account's customers (names).
+
+    One scan: a single aggregate per customer yields both the risk totals and the
+    blocked counts, then a second, small aggregate folds customers into accounts.
+    """
+    blocked = F.col("amount") > F.lit(float(t.block_amount))
+    per_customer = tx.groupBy(*CUSTOMER).agg(
+        F.count_if(is_flagged("fraud_flags")).alias("fraud_txns"),
+        F.avg("amount").alias("avg_amount"), F.max("amount").alias("max_amount"),
+        F.count_if(blocked).alias("blocked_txns"), F.max(F.when(blocked, F.col("amount"))).alias("max_blocked_amount"),
+    ).withColumn("risk_level", risk_level("fraud_txns", "max_amount", "avg_amount", t))
+    per_account = per_customer.groupBy("account_number").agg(
+        F.sum("blocked_txns").alias("blocked_txns"), F.max("max_blocked_amount").alias("max_blocked_amount"),
+        F.max(F.struct(level_rank("risk_level").alias("r"), F.col("risk_level").alias("l"))).alias("top"),
     )
+    return per_account.where(F.col("blocked_txns") > 0).select(
+        "account_number", "blocked_txns", "max_blocked_amount", F.col("top.l").alias("risk_level"))
 
 
 def risk_distribution(risk: DataFrame, slices: int = 5) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from txnwatch.config import HIGH_RISK
 from txnwatch.operators import alerts
 from txnwatch.plans.common import SQL_FLAGGED, SQL_RISK_LEVEL, sql_customer_risk, sql_decoded_transactions
-from txnwatch.plans.topics import RECENT_BLOCKED_FEED_SQL, SQL_TOPIC_WITH_TS
+from txnwatch.plans import topics as topic_jobs
+from txnwatch.plans.topics import SQL_TOPIC_WITH_TS
 from txnwatch.plans.transactions import sql_dashboard, sql_wide
 from txnwatch.schemas import BLOCKED_DOC_COLUMNS, RISK_DOC_COLUMNS
 from txnwatch.session import new_run_dir, use_utc
@@ -130,7 +131,7 @@ def recent_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.latest_snapshot(spark, out).select(*alerts.FEED_COLUMNS)
 
 
-RECENT_FEED_STREAM_SQL = RECENT_BLOCKED_FEED_SQL
+RECENT_FEED_STREAM_SQL = topic_jobs.RECENT_BLOCKED_FEED_SQL
 
 
 def fraud_job_all_outputs(spark: SparkSession, base_dir: str) -> DataFrame:

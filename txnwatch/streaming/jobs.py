@@ -96,8 +96,12 @@ def start_dashboard_wide(tx: DataFrame, out_dir: str, checkpoint: str, size: str
     cells = metrics.metric_cells(tx.withWatermark("event_ts", delay), size, t, keep_window=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        wide = metrics.wide_from_cells(batch.withColumn("win_start", F.col("window.start")))
-        wide.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        # The three parts of the join read the batch's closed cells: keep them once.
+        cells = batch.withColumn("win_start", F.col("window.start")).persist()
+        try:
+            metrics.wide_from_cells(cells).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        finally:
+            cells.unpersist()
 
     w = cells.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return StreamRun(_trigger(w, once, every).start(), out_dir, checkpoint)
