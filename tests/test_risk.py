@@ -67,7 +67,7 @@ def test_running_risk_spans_chunks(spark):
         [(r["transaction_id"], r["name"], r["account_number"], None if r["event_ts"] is None else r["event_ts"].to_pydatetime(),
           r["amount"], r["fraud_flags"]) for r in rows], schema)
     got = {r.transaction_id: (r.total_txns, r.fraud_txns, r.avg_amount)
-           for r in risk.running_risk(df, chunk_ms=250, id_prefix=6).collect()}
+           for r in risk.running_risk(df, chunk_ms=250, id_prefix=6, hot_rows=50).collect()}
     want = _brute_history(rows)
     assert got.keys() == want.keys()
     for k, (n, f, a) in want.items():
@@ -76,6 +76,16 @@ def test_running_risk_spans_chunks(spark):
         assert (ga is None and a is None) or ga == pytest.approx(a, rel=1e-12)
 
 
+def test_transitions_across_chunks_match_single_chunk(spark, data_dir):
+    from txnwatch.functions.core import event_time
+
+    tx = spark.read.parquet(f"{data_dir}/odd/bank_txns.parquet").withColumn("event_ts", event_time("transaction_time"))
+    cols = ["transaction_id", "total_txns", "fraud_txns", "risk_level", "prev_level"]
+    split = risk.running_risk(tx, with_prev=True, hot_rows=20, chunk_ms=60_000, id_prefix=9).select(*cols)
+    whole = risk.running_risk(tx, with_prev=True).select(*cols)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
 def test_last_history_row_equals_current(spark, data_dir):
     tx = spark.read.parquet(f"{data_dir}/odd/bank_txns.parquet")
     hist = risk.risk_history(tx)

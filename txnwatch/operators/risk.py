@@ -99,18 +99,19 @@ def median_by_level(risk: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _chunked(tx: DataFrame, order_ts: str, order_id: str, chunk_ms: int, id_prefix: int) -> DataFrame:
-    """Adds an order-preserving chunk key (``_cnull``, ``_cval``) to each row.
+    """Adds an order-preserving chunk key (``_cnull``, ``_cnum``, ``_cstr``).
 
     Rows are ordered by (``order_ts`` nulls last, ``order_id``). Rows with a time
-    fall in fixed time buckets; rows without one follow, bucketed by a prefix of
-    their id. Both are monotone in the row order, so every chunk is a contiguous
-    run of a customer's history and a huge customer spans many chunks.
+    fall in fixed time buckets (``_cnum``); rows without one follow, bucketed by a
+    prefix of their id (``_cstr``). Both are monotone in the row order, so every
+    chunk is a contiguous run of a customer's history and a huge customer spans
+    many chunks.
     """
     ts = F.col(order_ts)
-    bucket = F.lpad(F.floor(F.unix_millis(ts) / F.lit(chunk_ms)).cast("string"), 20, "0")
-    return tx.withColumn("_cnull", ts.isNull()).withColumn(
-        "_cval", F.when(ts.isNotNull(), bucket).otherwise(F.substring(F.coalesce(F.col(order_id), F.lit("")), 1, id_prefix))
-    )
+    return (tx.withColumn("_cnull", ts.isNull())
+            .withColumn("_cnum", F.coalesce(F.floor(F.unix_millis(ts) / F.lit(chunk_ms)), F.lit(0)).cast("long"))
+            .withColumn("_cstr", F.when(ts.isNull(), F.substring(F.coalesce(F.col(order_id), F.lit("")), 1, id_prefix))
+                        .otherwise(F.lit(""))))
 
 
 def running_risk(
@@ -121,35 +122,47 @@ def running_risk(
     t: RiskThresholds = DEFAULTS,
     chunk_ms: int = 1000,
     id_prefix: int = 8,
+    with_prev: bool = False,
+    hot_rows: int = 1_000_000,
 ) -> DataFrame:
     """One row per input row with its customer's totals and level up to and
     including it, in order (``order_ts`` nulls last, ``order_id``).
 
     A running window partitioned by customer alone would put a customer with a
-    third of all rows into one task. The history is instead cut into contiguous
-    chunks (see :func:`_chunked`): chunk totals are summed into per-chunk offsets
-    on a table of one row per chunk, and the running window runs per chunk, adding
-    the offset. Output columns: ``keep``, name, account_number, ``order_ts``,
-    ``order_id``, total_txns, fraud_txns, avg_amount, risk_level, prev_level.
-    ``prev_level`` is the level before this row (null for the first).
+    third of all rows into one task. Customers with more than ``hot_rows`` rows are
+    therefore cut into contiguous chunks (see :func:`_chunked`); the others are one
+    chunk each. Chunk totals are summed into per-chunk offsets on a table of one row
+    per chunk, and the running window runs per chunk, adding the offset. The list
+    of hot customers is broadcast: at most (rows / ``hot_rows``) customers can be
+    on it. Output columns: ``keep``, name, account_number, ``order_ts``,
+    ``order_id``, total_txns, fraud_txns, avg_amount, risk_level, and with
+    ``with_prev`` also ``prev_level``, the level before the row (null for the first).
     """
-    base = _chunked(
-        tx.select(*keep, *CUSTOMER, order_ts, order_id, "amount",
-                  is_flagged("fraud_flags").cast("long").alias("_f")),
-        order_ts, order_id, chunk_ms, id_prefix,
-    )
+    base = tx.select(*keep, *CUSTOMER, order_ts, order_id, "amount",
+                     is_flagged("fraud_flags").cast("long").alias("_f"))
     # Non-null stand-ins for the nullable customer columns, so that the join and the
     # window below share one hash partitioning and need a single exchange.
     base = (base.withColumn("_kn", F.coalesce("name", F.lit(""))).withColumn("_kn0", F.col("name").isNull())
             .withColumn("_ka", F.coalesce("account_number", F.lit(""))).withColumn("_ka0", F.col("account_number").isNull()))
     key = ["_kn", "_kn0", "_ka", "_ka0"]
-    chunk = [*key, "_cnull", "_cval"]
+    chunk = [*key, "_cnull", "_cnum", "_cstr"]
+    hot = (base.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+           .select(*key, F.lit(True).alias("_hot")))
+    base = _chunked(base.join(F.broadcast(hot), key, "left"), order_ts, order_id, chunk_ms, id_prefix)
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    base = (base.withColumn("_cnull", is_hot & F.col("_cnull"))
+            .withColumn("_cnum", F.when(is_hot, F.col("_cnum")).otherwise(F.lit(0).cast("long")))
+            .withColumn("_cstr", F.when(is_hot, F.col("_cstr")).otherwise(F.lit("")))
+            .drop("_hot")
+            # One exchange by chunk: the chunk totals below and the final window both
+            # reuse it, so the rows are read and shuffled once.
+            .repartition(*chunk))
 
     stats = base.groupBy(*chunk).agg(
         F.count(F.lit(1)).alias("_cn"), F.sum("_f").alias("_cf"), F.sum("amount").alias("_cs"),
         F.count("amount").alias("_cc"), F.max("amount").alias("_cm"),
     )
-    prior = Window.partitionBy(*key).orderBy("_cnull", "_cval").rowsBetween(Window.unboundedPreceding, -1)
+    prior = Window.partitionBy(*key).orderBy("_cnull", "_cnum", "_cstr").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
         *chunk,
         F.coalesce(F.sum("_cn").over(prior), F.lit(0)).alias("_pn"),
@@ -160,34 +173,33 @@ def running_risk(
     )
 
     w = Window.partitionBy(*chunk).orderBy(F.col(order_ts).asc_nulls_last(), F.col(order_id))
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    rows = base.join(offsets, chunk)
-    n = F.col("_pn") + F.count(F.lit(1)).over(upto)
-    f = F.col("_pf") + F.sum("_f").over(upto)
-    csum = F.sum("amount").over(upto)
-    s = F.when(csum.isNull(), F.col("_ps")).otherwise(F.coalesce(F.col("_ps"), F.lit(0.0)) + csum)
-    c = F.col("_pc") + F.count("amount").over(upto)
-    m = F.greatest(F.col("_pm"), F.max("amount").over(upto))
-    rows = rows.select(
-        *keep, *CUSTOMER, order_ts, order_id, *chunk, "_pn", "_pf", "_ps", "_pc", "_pm",
-        n.alias("total_txns"), f.alias("fraud_txns"),
-        F.when(c > 0, s / c).alias("avg_amount"), m.alias("_max"),
-        F.lag("_f").over(w).alias("_has_prev_in_chunk"),
-    )
-    level = risk_level("fraud_txns", "_max", "avg_amount", t)
-    # The level just before this row: the previous row's in the same chunk, else the
-    # level after all earlier chunks.
-    prev_avg = F.when(F.col("_pc") > 0, F.col("_ps") / F.col("_pc"))
-    chunk_start_level = F.when(F.col("_pn") > 0, risk_level("_pf", "_pm", prev_avg, t))
-    rows = rows.withColumn("risk_level", level)
-    prev_level = F.when(
-        F.col("_has_prev_in_chunk").isNotNull(),
-        F.lag("risk_level").over(w),
-    ).otherwise(chunk_start_level)
-    # lag needs the window again; the partitioning is unchanged so no new exchange.
-    rows = rows.withColumn("prev_level", prev_level)
-    return rows.select(*keep, *CUSTOMER, order_ts, order_id, "total_txns", "fraud_txns",
-                       "avg_amount", "risk_level", "prev_level")
+
+    def totals(frame) -> tuple[Column, Column, Column, Column]:
+        """Totals of the chunk's rows in ``frame`` plus the chunk's offsets."""
+        n = F.col("_pn") + F.count(F.lit(1)).over(frame)
+        f = F.col("_pf") + F.coalesce(F.sum("_f").over(frame), F.lit(0))
+        part = F.sum("amount").over(frame)
+        c = F.col("_pc") + F.count("amount").over(frame)
+        s = F.when(part.isNull(), F.col("_ps")).otherwise(F.coalesce(F.col("_ps"), F.lit(0.0)) + part)
+        avg = F.when(c > 0, s / c)
+        mx = F.greatest(F.col("_pm"), F.max("amount").over(frame))
+        return n, f, avg, mx
+
+    n, f, avg, mx = totals(w.rowsBetween(Window.unboundedPreceding, 0))
+    cols = [n.alias("total_txns"), f.alias("fraud_txns"), avg.alias("avg_amount"), mx.alias("_max")]
+    if with_prev:
+        # The same window with a frame ending one row earlier: the totals before the
+        # row, computed in the same pass.
+        pn, pf, pavg, pmx = totals(w.rowsBetween(Window.unboundedPreceding, -1))
+        cols += [pn.alias("_prev_n"), pf.alias("_prev_f"), pavg.alias("_prev_avg"), pmx.alias("_prev_max")]
+    rows = base.join(offsets, chunk).select(*keep, *CUSTOMER, order_ts, order_id, *cols)
+    rows = rows.withColumn("risk_level", risk_level("fraud_txns", "_max", "avg_amount", t))
+    out = [*keep, *CUSTOMER, order_ts, order_id, "total_txns", "fraud_txns", "avg_amount", "risk_level"]
+    if with_prev:
+        rows = rows.withColumn("prev_level", F.when(
+            F.col("_prev_n") > 0, risk_level("_prev_f", "_prev_max", "_prev_avg", t)))
+        out.append("prev_level")
+    return rows.select(*out)
 
 
 def risk_history(tx: DataFrame, t: RiskThresholds = DEFAULTS) -> DataFrame:
@@ -202,7 +214,7 @@ def risk_level_transitions(tx: DataFrame, t: RiskThresholds = DEFAULTS) -> DataF
 
     ``step`` is the 1-based position in the history, which equals the running count.
     """
-    hist = running_risk(tx.withColumn("event_ts", event_time("transaction_time")), t=t)
+    hist = running_risk(tx.withColumn("event_ts", event_time("transaction_time")), t=t, with_prev=True)
     changed = hist.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("risk_level")))
     return changed.select(
         *CUSTOMER, F.col("total_txns").alias("step"), "transaction_id",
