@@ -131,7 +131,15 @@ def late_rows(tx: DataFrame, delay_ms: int = 5000, size: str = "1 minute", chunk
     inside each chunk. Output: msg_seq, transaction_id, ingest_ts, event_ts,
     win_start, watermark, late_in_window (late rows of that window).
     """
-    rows = tx.where(F.col("event_ts").isNotNull()).withColumn("_chunk", F.date_trunc(chunk, "ingest_ts"))
+    from txnwatch.session import shared_root
+
+    shared_root(tx.sparkSession)
+    # The rows are read twice below (chunk maxima, then each row): keep the four
+    # columns needed once instead of decoding the messages twice.
+    rows = (tx.where(F.col("event_ts").isNotNull())
+            .select("msg_seq", "transaction_id", "ingest_ts", "event_ts")
+            .withColumn("_chunk", F.date_trunc(chunk, "ingest_ts"))
+            .checkpoint(eager=True))
     per_chunk = rows.groupBy("_chunk").agg(F.max("event_ts").alias("_cmax"))
     # One row per chunk of arrival time: bounded by the time span, not by the rows.
     prior = per_chunk.select("_chunk", F.max("_cmax").over(
