@@ -155,3 +155,70 @@ def fraud_job_all_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = [(name, r.output, r.checkpoint, readers[name](r.output).count(),
              len(r.query.recentProgress), r.rows_dropped_by_watermark()) for name, r in runs.items()]
     return spark.createDataFrame(rows, "output string, path string, checkpoint string, rows long, batches int, late_rows long")
+
+
+# --- streaming loaders ----------------------------------------------------------------
+
+def land_transaction_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The transaction topic landed as a stream: typed rows partitioned by date."""
+    from txnwatch.streaming import loaders
+
+    out, ck = _dirs(spark, "land_transaction_stream")
+    loaders.start_landing(spark, base_dir, out, ck).wait()
+    return spark.read.parquet(f"{out}/transactions").select(*loaders.LANDED)
+
+
+def compact_risk_changelog_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The risk changelog merged as a stream into a versioned current table."""
+    from txnwatch.streaming import loaders
+
+    out, ck = _dirs(spark, "compact_risk_changelog_stream")
+    loaders.start_changelog_merge(spark, base_dir, out, ck).wait()
+    return loaders.current_risk_table(spark, out)
+
+
+def load_risk_index_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk documents loaded from the changelog as a stream."""
+    from txnwatch.streaming import loaders
+
+    out, ck = _dirs(spark, "load_risk_index_stream")
+    loaders.start_document_load(spark, base_dir, "risk_changelog", out, ck).wait()
+    return spark.read.parquet(f"{out}/documents").drop("batch_id")
+
+
+def load_blocked_index_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blocked documents loaded from the blocked topic as a stream."""
+    from txnwatch.streaming import loaders
+
+    out, ck = _dirs(spark, "load_blocked_index_stream")
+    loaders.start_document_load(spark, base_dir, "blocked_topic", out, ck).wait()
+    return spark.read.parquet(f"{out}/documents").drop("batch_id")
+
+
+def email_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """E-mail alerts handed to a spool-folder sender as the blocked topic streams
+    in, from its first message; one status row per alert."""
+    from txnwatch.streaming import loaders
+
+    out, ck = _dirs(spark, "email_alert_stream")
+    spool = out + "_spool"
+    local = spool[len("file:"):] if spool.startswith("file:") else spool
+    loaders.start_email_alerts(spark, base_dir, out, ck, alerts.FolderSender(local), start="earliest").wait()
+    return spark.read.parquet(out).drop("batch_id")
+
+
+def publish_transactions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Card events streamed, attached to profiles, flagged and published as wire
+    JSON messages."""
+    from txnwatch.sources.tables import read_table
+    from txnwatch.streaming import loaders
+
+    out, ck = _dirs(spark, "publish_transactions_stream")
+    loaders.start_publish(spark, base_dir, read_table(spark, base_dir, "customer_profiles"), out, ck).wait()
+    return spark.read.parquet(out).select("transaction_id", "account_number", "fraud_flags", "msg_value")
+
+
+LAND_TRANSACTION_STREAM_SQL = topic_jobs.LAND_TRANSACTION_TOPIC_SQL
+COMPACT_RISK_CHANGELOG_STREAM_SQL = topic_jobs.COMPACT_RISK_CHANGELOG_SQL
+LOAD_RISK_INDEX_STREAM_SQL = topic_jobs.LOAD_RISK_INDEX_SQL
+LOAD_BLOCKED_INDEX_STREAM_SQL = topic_jobs.LOAD_BLOCKED_INDEX_SQL
