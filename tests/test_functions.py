@@ -1,7 +1,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from txnwatch.functions.core import event_time, fixed2, grouped_money, is_flagged, risk_level
 

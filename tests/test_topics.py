@@ -1,7 +1,6 @@
 import json
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
 
 from txnwatch.operators import alerts, topics
 from txnwatch.sources import messages as msg
@@ -108,3 +107,12 @@ def test_delivery_records_failures(spark):
     assert status[1] == ("sent", None) and status[3] == ("sent", None)
     assert status[2][0] == "failed" and "boom" in status[2][1]
 
+
+
+def test_kafka_columns_map_to_envelope(spark):
+    from txnwatch.sources.kafka import envelope
+
+    raw = spark.createDataFrame([(b"k", b'{"a": 1}', "t", 2, 7, T0, 0)],
+                                "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    row = envelope(raw).first()
+    assert (row.msg_seq, row.topic_partition, row.topic_offset, row.msg_key, row.msg_value) == ((2 << 40) + 7, 2, 7, "k", '{"a": 1}')

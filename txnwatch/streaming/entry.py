@@ -5,7 +5,6 @@ root, and returns the job's final result read back from its output."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnwatch.config import HIGH_RISK
 from txnwatch.operators import alerts
