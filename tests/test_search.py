@@ -78,3 +78,13 @@ def test_report_lines(spark):
     lines = [r[0] for r in df.select(search.risk_line(df)).collect()]
     assert lines == ["💰 None | Account: ACC1 | Risk Level: None | Avg Amount: $2.67",
                      "💰 Ann | Account: ACC2 | Risk Level: High Risk | Avg Amount: $None"]
+
+
+def test_median_of_one_repeated_value_spreads_over_partitions(spark):
+    df = spark.range(0, 4000).selectExpr("'hot' as g", "0.0 as v").union(spark.range(0, 3).selectExpr("'x' as g", "cast(id as double) as v"))
+    ranked = rank_within(df.withColumn("_tie", F.monotonically_increasing_id()), ["g"], [F.col("v"), F.col("_tie")], partitions=8)
+    hot = ranked.where("g = 'hot'")
+    assert sorted(r._rank for r in hot.collect()) == list(range(1, 4001))
+    assert hot.select(F.spark_partition_id()).distinct().count() > 1
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    assert got == {"hot": 0.0, "x": 1.0}

@@ -62,8 +62,10 @@ def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "m
     """Exact median of non-null ``value`` per group (mean of the two middle values
     for an even count; null for a group without values). Group columns must be
     non-null."""
-    vals = df.where(F.col(value).isNotNull()).select(*group_cols, value)
-    ranked = rank_within(vals, group_cols, [F.col(value)])
+    # A row id breaks ties among equal values, so that even a group holding a
+    # third of all rows with one repeated value spreads over many range partitions.
+    vals = df.where(F.col(value).isNotNull()).select(*group_cols, value).withColumn("_tie", F.monotonically_increasing_id())
+    ranked = rank_within(vals, group_cols, [F.col(value), F.col("_tie")])
     n = F.col("_n")
     middle = ranked.where(
         (F.col("_rank") == F.floor((n + 1) / 2)) | (F.col("_rank") == F.floor(n / 2) + 1)
