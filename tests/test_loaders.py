@@ -100,3 +100,12 @@ def test_publish_stream_equals_batch(spark, scratch, data_dir):
     batch = profiles.publish_messages(profiles.attach_profiles(spark.read.parquet(f"{data_dir}/odd/card_activity.parquet"), prof))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select("transaction_id", "fraud_flags", "msg_value").collect()))
     assert all(json.loads(r.msg_value).keys() for r in streamed.limit(5).collect())
+
+
+def test_committed_batch_is_not_rewritten(spark, scratch):
+    from txnwatch.sources.sinks import write_batch_once
+
+    path = f"{scratch}/batch_id=0"
+    write_batch_once(spark, spark.createDataFrame([(1,)], "x int"), path)
+    write_batch_once(spark, spark.createDataFrame([(2,), (3,)], "x int"), path)
+    assert [r.x for r in spark.read.parquet(path).collect()] == [1]

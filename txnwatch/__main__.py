@@ -47,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     from txnwatch.session import build_session
 
     spark = build_session(args.master)
-    registry[args.job](spark, args.input).write.mode("overwrite").parquet(args.output)
+    # An existing output folder is an error, never replaced.
+    registry[args.job](spark, args.input).write.parquet(args.output)
     return 0
 
 

@@ -37,3 +37,15 @@ def to_wire_json(df: DataFrame, fields: list[tuple[str, str]]) -> F.Column:
     timestamps as 'yyyy-MM-dd HH:mm:ss.SSS'."""
     return F.to_json(F.struct(*[F.col(c).alias(w) for c, w in fields]),
                      {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSS"})
+
+
+def write_batch_once(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Writes one micro-batch's rows to its own folder, once.
+
+    A batch replayed after it was committed finds its folder readable and writes
+    nothing. A batch replayed after a failed attempt finds no readable folder and
+    writes again, replacing only what its own failed attempt left there.
+    """
+    if read_if_exists(spark, path) is not None:
+        return
+    rows.write.mode("overwrite").parquet(path)

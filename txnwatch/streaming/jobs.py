@@ -25,7 +25,7 @@ from txnwatch.operators import alerts, metrics, risk, transactions
 from txnwatch.schemas import BLOCKED_FIELDS, RISK_FIELDS
 from txnwatch.session import ship_package, use_utc
 from txnwatch.sources import messages as msg
-from txnwatch.sources.sinks import read_if_exists, to_wire_json
+from txnwatch.sources.sinks import read_if_exists, to_wire_json, write_batch_once
 from txnwatch.sources.tables import read_table_stream, read_topic_stream
 
 METRICS_SCHEMA = "win_start timestamp, metric_type string, metric_key string, metric_value double"
@@ -99,7 +99,7 @@ def start_dashboard_wide(tx: DataFrame, out_dir: str, checkpoint: str, size: str
         # The three parts of the join read the batch's closed cells: keep them once.
         cells = batch.withColumn("win_start", F.col("window.start")).persist()
         try:
-            metrics.wide_from_cells(cells).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+            write_batch_once(batch.sparkSession, metrics.wide_from_cells(cells), f"{out_dir}/batch_id={batch_id}")
         finally:
             cells.unpersist()
 
@@ -123,7 +123,7 @@ def start_customer_risk(tx: DataFrame, out_dir: str, checkpoint: str, once: bool
         out = batch.select(
             to_wire_json(batch, [("account_number", "Account Number")]).alias("msg_key"),
             to_wire_json(batch, [(n, w) for n, w, _ in RISK_FIELDS]).alias("msg_value"))
-        out.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        write_batch_once(batch.sparkSession, out, f"{out_dir}/batch_id={batch_id}")
 
     w = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return StreamRun(_trigger(w, once, every).start(), out_dir, checkpoint)
@@ -271,7 +271,7 @@ def start_recent_feed(spark: SparkSession, source_dir: str, feed_dir: str, check
         if prev is not None:
             rows = rows.unionByName(prev.select(*rows.columns))
         snap = alerts.latest_feed(rows, n)
-        snap.write.mode("overwrite").parquet(f"{feed_dir}/v={batch_id}")
+        write_batch_once(spark, snap, f"{feed_dir}/v={batch_id}")
 
     w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return StreamRun(_trigger(w, once, every).start(), feed_dir, checkpoint)

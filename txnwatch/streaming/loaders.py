@@ -19,7 +19,7 @@ from txnwatch.operators import topics as ops
 from txnwatch.schemas import CARD_ACTIVITY_COLUMNS, RISK_FIELDS, TRANSACTION_COLUMNS
 from txnwatch.session import use_utc
 from txnwatch.sources import messages as msg
-from txnwatch.sources.sinks import read_if_exists
+from txnwatch.sources.sinks import read_if_exists, write_batch_once
 from txnwatch.sources.tables import read_table_stream, read_topic_stream
 from txnwatch.streaming.jobs import StreamRun, _trigger, latest_snapshot
 
@@ -36,11 +36,14 @@ def start_landing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
     m = read_topic_stream(spark, source_dir, "txn_topic", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        done = read_if_exists(spark, f"{out_dir}/transactions")
+        if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count():
+            return  # landed before a restart: this batch id is already committed
         landed = (msg.decode_transactions(batch).select(*LANDED)
                   .withColumn("event_date", F.to_date("event_ts")).withColumn("batch_id", F.lit(batch_id)))
         (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date", "batch_id").parquet(f"{out_dir}/transactions"))
-        msg.rejected_messages(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        write_batch_once(batch.sparkSession, msg.rejected_messages(batch), f"{out_dir}/quarantine/batch_id={batch_id}")
 
     w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return StreamRun(_trigger(w, once, every).start(), out_dir, checkpoint)
@@ -58,8 +61,8 @@ def start_document_load(spark: SparkSession, source_dir: str, topic: str, out_di
     m = read_topic_stream(spark, source_dir, topic, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        to_docs(batch).write.mode("overwrite").parquet(f"{out_dir}/documents/batch_id={batch_id}")
-        msg.rejected_messages(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        write_batch_once(batch.sparkSession, to_docs(batch), f"{out_dir}/documents/batch_id={batch_id}")
+        write_batch_once(batch.sparkSession, msg.rejected_messages(batch), f"{out_dir}/quarantine/batch_id={batch_id}")
 
     w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return StreamRun(_trigger(w, once, every).start(), out_dir, checkpoint)
@@ -90,7 +93,7 @@ def merge_changelog_batch(spark: SparkSession, batch: DataFrame, table_dir: str,
         rows = rows.unionByName(prev.select(*rows.columns))
     last = rows.groupBy("account_number").agg(F.max(F.struct("ingest_ts", "msg_seq", "deleted", *_RISK_REST)).alias("_l"))
     cur = last.select("account_number", *[F.col(f"_l.{c}").alias(c) for c in ["ingest_ts", "msg_seq", "deleted", *_RISK_REST]])
-    cur.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+    write_batch_once(spark, cur, f"{table_dir}/v={version}")
 
 
 def start_changelog_merge(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, once: bool = True,
@@ -134,7 +137,7 @@ def start_email_alerts(spark: SparkSession, source_dir: str, status_dir: str, ch
             existing = read_if_exists(spark, source_dir + "/blocked_topic*.parquet")
             if existing is not None:
                 first = existing.agg(F.max("msg_seq")).first()[0] or -1
-        spark.createDataFrame([(first,)], "after_msg_seq long").write.mode("overwrite").parquet(pos_dir)
+        write_batch_once(spark, spark.createDataFrame([(first,)], "after_msg_seq long"), pos_dir)
         pos = spark.read.parquet(pos_dir)
     after = pos.first()[0]
     m = read_topic_stream(spark, source_dir, "blocked_topic", max_files_per_trigger).where(F.col("msg_seq") > after)
@@ -142,7 +145,7 @@ def start_email_alerts(spark: SparkSession, source_dir: str, status_dir: str, ch
     def write(batch: DataFrame, batch_id: int) -> None:
         outbox = alerts.email_outbox(batch)
         status = alerts.deliver(outbox, send, "email", ["name", "subject", "amount_text", "body"])
-        status.write.mode("overwrite").parquet(f"{status_dir}/batch_id={batch_id}")
+        write_batch_once(batch.sparkSession, status, f"{status_dir}/batch_id={batch_id}")
 
     w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return StreamRun(_trigger(w, once, every).start(), status_dir, checkpoint)
