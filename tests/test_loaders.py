@@ -109,3 +109,19 @@ def test_committed_batch_is_not_rewritten(spark, scratch):
     write_batch_once(spark, spark.createDataFrame([(1,)], "x int"), path)
     write_batch_once(spark, spark.createDataFrame([(2,), (3,)], "x int"), path)
     assert [r.x for r in spark.read.parquet(path).collect()] == [1]
+
+
+def test_webhook_alerts_each_once_with_failures_recorded(spark, scratch):
+    src, status, ck = f"{scratch}/src", f"{scratch}/status", f"{scratch}/ck"
+    _put(src, "blocked_topic", 0, [(1, 1, None, json.dumps({"Account Number": "ACC1"})), (2, 2, None, "null")])
+
+    def send(rec):
+        if rec["account_number"] == "ACC2":
+            raise ConnectionError("webhook down")
+
+    loaders.start_alerts(spark, src, status, ck, send, channel="webhook", start="earliest").wait()
+    _put(src, "blocked_topic", 1, [(3, 3, None, json.dumps({"Account Number": "ACC2"}))])
+    loaders.start_alerts(spark, src, status, ck, send, channel="webhook", start="earliest").wait()
+    loaders.start_alerts(spark, src, status, ck, send, channel="webhook", start="earliest").wait()
+    got = sorted((r.msg_seq, r.status) for r in spark.read.parquet(status).collect())
+    assert got == [(1, "sent"), (3, "failed")]

@@ -221,3 +221,15 @@ LAND_TRANSACTION_STREAM_SQL = topic_jobs.LAND_TRANSACTION_TOPIC_SQL
 COMPACT_RISK_CHANGELOG_STREAM_SQL = topic_jobs.COMPACT_RISK_CHANGELOG_SQL
 LOAD_RISK_INDEX_STREAM_SQL = topic_jobs.LOAD_RISK_INDEX_SQL
 LOAD_BLOCKED_INDEX_STREAM_SQL = topic_jobs.LOAD_BLOCKED_INDEX_SQL
+
+
+def webhook_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Webhook payloads handed to a spool-folder sender as the blocked topic
+    streams in, from its first message; one status row per payload."""
+    from txnwatch.streaming import loaders
+
+    out, ck = _dirs(spark, "webhook_alert_stream")
+    spool = out + "_spool"
+    local = spool[len("file:"):] if spool.startswith("file:") else spool
+    loaders.start_alerts(spark, base_dir, out, ck, alerts.FolderSender(local), channel="webhook", start="earliest").wait()
+    return spark.read.parquet(out).drop("batch_id")

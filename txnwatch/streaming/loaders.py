@@ -116,11 +116,27 @@ def current_risk_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return snap.where(~F.col("deleted")).select("account_number", "msg_seq", *_RISK_REST)
 
 
+# Outbox builder and the columns handed to the sender, per alert channel.
+CHANNELS = {
+    "email": (alerts.email_outbox, ["name", "subject", "amount_text", "body"]),
+    "webhook": (alerts.webhook_outbox, ["account_number", "status", "payload"]),
+}
+
+
 def start_email_alerts(spark: SparkSession, source_dir: str, status_dir: str, checkpoint: str,
                        send: Callable[[dict], None], start: str = "latest", once: bool = True,
                        every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
-    """Renders e-mail alerts from the blocked topic and hands each to ``send``
-    once, recording every outcome in ``status_dir``.
+    """E-mail alerts: :func:`start_alerts` on the e-mail channel."""
+    return start_alerts(spark, source_dir, status_dir, checkpoint, send, "email", start, once, every,
+                        max_files_per_trigger)
+
+
+def start_alerts(spark: SparkSession, source_dir: str, status_dir: str, checkpoint: str,
+                 send: Callable[[dict], None], channel: str = "email", start: str = "latest", once: bool = True,
+                 every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
+    """Renders alerts of ``channel`` ('email': selected messages, rendered mail;
+    'webhook': every object message, its JSON payload) from the blocked topic and
+    hands each to ``send`` once, recording every outcome in ``status_dir``.
 
     With ``start='latest'`` a first launch skips the messages already in the topic:
     the position it starts from is written next to the checkpoint and read back on
@@ -142,9 +158,10 @@ def start_email_alerts(spark: SparkSession, source_dir: str, status_dir: str, ch
     after = pos.first()[0]
     m = read_topic_stream(spark, source_dir, "blocked_topic", max_files_per_trigger).where(F.col("msg_seq") > after)
 
+    build, payload = CHANNELS[channel]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        outbox = alerts.email_outbox(batch)
-        status = alerts.deliver(outbox, send, "email", ["name", "subject", "amount_text", "body"])
+        status = alerts.deliver(build(batch), send, channel, payload)
         write_batch_once(batch.sparkSession, status, f"{status_dir}/batch_id={batch_id}")
 
     w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
