@@ -116,3 +116,9 @@ def test_kafka_columns_map_to_envelope(spark):
                                 "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     row = envelope(raw).first()
     assert (row.msg_seq, row.topic_partition, row.topic_offset, row.msg_key, row.msg_value) == ((2 << 40) + 7, 2, 7, "k", '{"a": 1}')
+
+
+def test_webhook_acknowledgement_record(spark):
+    out = alerts.webhook_outbox(_topic(spark, [json.dumps({"Name": "A", "Account Number": "ACC1"})]))
+    ack = json.loads(out.select(alerts.webhook_acknowledgement(out)).first()[0])
+    assert ack == {"status": "blocked", "customer": {"Name": "A", "Account Number": "ACC1"}}

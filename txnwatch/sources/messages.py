@@ -109,11 +109,6 @@ def typed(key: str, dtype: T.DataType, j: str = PARSED) -> Column:
     raise TypeError(f"unsupported type {dtype}")
 
 
-def with_default(key: str, dtype: T.DataType, default, j: str = PARSED) -> Column:
-    """As :func:`typed`, but an absent key takes ``default``; JSON null stays null."""
-    return F.when(~present(key, j), F.lit(default).cast(dtype)).otherwise(typed(key, dtype, j))
-
-
 def decode_transactions(messages: DataFrame, keep: tuple[str, ...] = ("msg_seq",)) -> DataFrame:
     """Transaction messages to the 21 snake-case columns plus ``event_ts``.
 
