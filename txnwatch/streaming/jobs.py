@@ -202,7 +202,7 @@ def _advance_history(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupSta
         "msg_seq": seq, "name": [key[0]] * len(seq), "account_number": [key[1]] * len(seq),
         "total_txns": tot, "fraud_txns": fr, "avg_amount": avg,
         "max_amount": np.where(np.isneginf(cm), np.nan, cm),
-    })
+    }, copy=False)
 
 
 def start_risk_history(tx: DataFrame, out_dir: str, checkpoint: str, once: bool = True, every: str = "5 seconds",
