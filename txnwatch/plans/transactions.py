@@ -166,6 +166,9 @@ GROUP BY 1, 2
 RISK_TABLE_NAMES = ["transactions", "transactions_with_event_time", "fraud_dashboard", "customer_risk", "blocked_customers"]
 
 
+REGISTER_RISK_TABLES_SQL = "SELECT name FROM (VALUES " + ", ".join(f"('{n}')" for n in RISK_TABLE_NAMES) + ") AS t(name)"
+
+
 def register_risk_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registers session views for the transactions, the transactions with event
     time, the dashboard metrics, customer risk and blocked rows, and lists them."""
