@@ -126,3 +126,17 @@ def test_recent_feed_stream_across_batches(spark, scratch):
     jobs.start_recent_feed(spark, src, f"{scratch}/feed", f"{scratch}/ck", max_files_per_trigger=1).wait()
     snap = jobs.latest_snapshot(spark, f"{scratch}/feed").orderBy("position").collect()
     assert [r.name for r in snap] == [f"N{i}" for i in range(3, 13)]
+
+
+def test_quiet_spell_still_closes_windows(spark, scratch):
+    # Flagged rows at 00:00:10 and 00:01:04, then only a clean row at 00:10:00:
+    # the watermark follows every row, so both flagged windows close.
+    src = f"{scratch}/src"
+    rows = [_message(0, T0 + timedelta(seconds=10), flags="x", amount=1.0),
+            _message(1, T0 + timedelta(seconds=64), flags="x", amount=1.0),
+            _message(2, T0 + timedelta(minutes=10), amount=1.0)]
+    _write_batches(src, "txn_topic", [rows])
+    jobs.start_dashboard(jobs.transaction_stream(spark, src), f"{scratch}/dash", f"{scratch}/ck").wait()
+    got = sorted((r.win_start, r.metric_value) for r in jobs.read_dashboard(spark, f"{scratch}/dash").collect()
+                 if r.metric_type == "fraud_count_by_device")
+    assert got == [(T0, 1.0), (T0 + timedelta(minutes=1), 1.0)]
