@@ -86,5 +86,5 @@ def test_median_of_one_repeated_value_spreads_over_partitions(spark):
     hot = ranked.where("g = 'hot'")
     assert sorted(r._rank for r in hot.collect()) == list(range(1, 4001))
     assert hot.select(F.spark_partition_id()).distinct().count() > 1
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v").collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", hot_rows=100).collect()}
     assert got == {"hot": 0.0, "x": 1.0}

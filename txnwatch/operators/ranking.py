@@ -58,18 +58,33 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, partitio
     )
 
 
-def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "median",
+                 hot_rows: int = 1_000_000) -> DataFrame:
     """Exact median of non-null ``value`` per group (mean of the two middle values
     for an even count; null for a group without values). Group columns must be
-    non-null."""
+    non-null.
+
+    Groups of at most ``hot_rows`` values use Spark's exact ``median`` aggregate,
+    which keeps a group's values in one task. Larger groups, whose list is
+    broadcast (at most rows / ``hot_rows`` of them), are ranked with
+    :func:`rank_within` so that no task holds a whole group.
+    """
+    vals = df.where(F.col(value).isNotNull()).select(*group_cols, value)
+    groups = df.select(*group_cols).distinct()
+    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+    hot = counts.where(F.col("_cnt") > hot_rows).select(*group_cols)
+    cold = (vals.join(F.broadcast(hot), group_cols, "left_anti")
+            .groupBy(*group_cols).agg(F.median(value).alias(out)))
+    if hot.limit(1).count() == 0:
+        return groups.join(cold, group_cols, "left")
     # A row id breaks ties among equal values, so that even a group holding a
     # third of all rows with one repeated value spreads over many range partitions.
-    vals = df.where(F.col(value).isNotNull()).select(*group_cols, value).withColumn("_tie", F.monotonically_increasing_id())
-    ranked = rank_within(vals, group_cols, [F.col(value), F.col("_tie")])
+    big = (vals.join(F.broadcast(hot), group_cols, "left_semi")
+           .withColumn("_tie", F.monotonically_increasing_id()))
+    ranked = rank_within(big, group_cols, [F.col(value), F.col("_tie")])
     n = F.col("_n")
     middle = ranked.where(
         (F.col("_rank") == F.floor((n + 1) / 2)) | (F.col("_rank") == F.floor(n / 2) + 1)
     )
     med = middle.groupBy(*group_cols).agg(F.avg(value).alias(out))
-    groups = df.select(*group_cols).distinct()
-    return groups.join(med, group_cols, "left")
+    return groups.join(cold.unionByName(med), group_cols, "left")
