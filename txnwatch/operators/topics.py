@@ -40,19 +40,25 @@ def replayed_messages(messages: DataFrame, topic: str) -> DataFrame:
     ingest_ts, then msg_seq) with a non-null value, with the first copy's msg_seq
     and the number of copies.
 
-    Copies are found by one aggregate per (key, value) — partial per task, so a value
-    replayed a million times costs one row per task — and only values with copies
-    are joined back, on a hash of key and value plus the exact texts.
+    The full message text is never shuffled for all messages. First a count per
+    64-bit hash of key and value (8 bytes a row, partial per task, so even a value
+    replayed for a third of the topic costs one row per task) finds the hashes that
+    repeat. Only the messages carrying such a hash, normally a small share, are then
+    grouped by their exact key and value, which also separates hash collisions.
     """
     m = (messages.where(F.col("msg_value").isNotNull())
          .select("msg_seq", "ingest_ts", "msg_key", "msg_value", F.xxhash64("msg_key", "msg_value").alias("_h")))
-    groups = (m.groupBy("_h", "msg_key", "msg_value")
+    repeated = m.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h")
+    cand = m.join(repeated, "_h", "left_semi")
+    # Non-null stand-ins for the key so that exact grouping and the join below
+    # treat null keys as equal.
+    cand = cand.withColumn("_k", F.coalesce("msg_key", F.lit(""))).withColumn("_k0", F.col("msg_key").isNull())
+    exact = ["_h", "_k", "_k0", "msg_value"]
+    groups = (cand.groupBy(*exact)
               .agg(F.min(F.struct("ingest_ts", "msg_seq")).alias("_first"), F.count(F.lit(1)).alias("copies"))
-              .where(F.col("copies") > 1))
-    g = groups.select(F.col("_h").alias("_gh"), F.col("msg_key").alias("_gk"), F.col("msg_value").alias("_gv"),
-                      F.col("_first.msg_seq").alias("first_msg_seq"), "copies")
-    joined = m.join(g, (m["_h"] == g["_gh"]) & m["msg_key"].eqNullSafe(g["_gk"]) & (m["msg_value"] == g["_gv"]))
-    return joined.where(F.col("msg_seq") != F.col("first_msg_seq")).select(
+              .where(F.col("copies") > 1)
+              .select(*exact, F.col("_first.msg_seq").alias("first_msg_seq"), "copies"))
+    return cand.join(groups, exact).where(F.col("msg_seq") != F.col("first_msg_seq")).select(
         F.lit(topic).alias("topic"), "msg_seq", "first_msg_seq", "copies")
 
 
