@@ -122,3 +122,14 @@ def test_webhook_acknowledgement_record(spark):
     out = alerts.webhook_outbox(_topic(spark, [json.dumps({"Name": "A", "Account Number": "ACC1"})]))
     ack = json.loads(out.select(alerts.webhook_acknowledgement(out)).first()[0])
     assert ack == {"status": "blocked", "customer": {"Name": "A", "Account Number": "ACC1"}}
+
+
+def test_late_rows_follow_every_earlier_message(spark):
+    # Arrival order 1, 2, 3; message 3 belongs to a window the watermark left
+    # behind when message 2 arrived, message 4 to one still open.
+    rows = [(1, T0, datetime(2025, 1, 1, 0, 0, 10), "T1"), (2, T0 + timedelta(seconds=1), datetime(2025, 1, 1, 0, 1, 30), "T2"),
+            (3, T0 + timedelta(seconds=2), datetime(2025, 1, 1, 0, 0, 20), "T3"),
+            (4, T0 + timedelta(seconds=3), datetime(2025, 1, 1, 0, 1, 10), "T4")]
+    df = spark.createDataFrame(rows, "msg_seq long, ingest_ts timestamp, event_ts timestamp, transaction_id string")
+    got = [(r.msg_seq, r.win_start, r.watermark, r.late_in_window) for r in topics.late_rows(df).collect()]
+    assert got == [(3, datetime(2025, 1, 1, 0, 0), datetime(2025, 1, 1, 0, 1, 25), 1)]
