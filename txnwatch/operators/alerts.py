@@ -18,6 +18,13 @@ from txnwatch.sources import messages as msg
 
 AMOUNT_KEY = "Current Transaction Amount"
 
+# Fixed texts of the alert e-mail: subject prefix, opening line, and the label of
+# each body line in order (wire key whose value follows the label).
+EMAIL_SUBJECT_PREFIX = "🚨 Blocked Customer Alert: "
+EMAIL_OPENING = "A customer has been blocked!"
+EMAIL_BODY_LINES = [("Name", "Name"), ("Account Number", "Account Number"), ("Transaction ID", "Transaction ID"),
+                    ("Amount", None), ("Reason", None), ("Time", "Transaction Time")]
+
 
 def _objects(blocked: DataFrame) -> DataFrame:
     return msg.with_parsed(blocked).where(F.col("_outcome") == msg.OK)
@@ -42,17 +49,15 @@ def email_outbox(blocked: DataFrame, t: RiskThresholds = DEFAULTS) -> DataFrame:
     sel = p.withColumn("_amount", amount).withColumn("_reason", reason).where(
         (F.col("_amount") > F.lit(float(t.alert_amount))) | F.col("_reason").contains(t.alert_keyword))
     amount_text = F.concat(F.lit("$"), grouped_money("_amount"))
-    body = F.concat(
-        F.lit("A customer has been blocked!\n\nName: "), _text_or("Name", "None", "None"),
-        F.lit("\nAccount Number: "), _text_or("Account Number", "None", "None"),
-        F.lit("\nTransaction ID: "), _text_or("Transaction ID", "None", "None"),
-        F.lit("\nAmount: "), amount_text,
-        F.lit("\nReason: "), F.col("_reason"),
-        F.lit("\nTime: "), _text_or("Transaction Time", "None", "None"), F.lit("\n"),
-    )
+    parts = [F.lit(EMAIL_OPENING + "\n")]
+    for label, key in EMAIL_BODY_LINES:
+        value = (amount_text if label == "Amount" else F.col("_reason") if label == "Reason"
+                 else _text_or(key, "None", "None"))
+        parts += [F.lit(f"\n{label}: "), value]
+    body = F.concat(*parts, F.lit("\n"))
     return sel.select(
         "msg_seq", msg.typed("Name", T.StringType()).alias("name"),
-        F.concat(F.lit("🚨 Blocked Customer Alert: "), _text_or("Name", "Unknown", "None")).alias("subject"),
+        F.concat(F.lit(EMAIL_SUBJECT_PREFIX), _text_or("Name", "Unknown", "None")).alias("subject"),
         amount_text.alias("amount_text"), body.alias("body"),
     )
 
