@@ -136,14 +136,7 @@ RECENT_FEED_STREAM_SQL = topic_jobs.RECENT_BLOCKED_FEED_SQL
 def fraud_job_all_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs the metrics, risk and blocking jobs from one transaction source, each
     with its own checkpoint, and reports per output: rows, batches, late rows."""
-    run = new_run_dir(spark, "fraud_job_all_outputs")
-    starts = {
-        "fraud_dashboard": jobs.start_dashboard,
-        "customer_risk": jobs.start_customer_risk,
-        "blocked_customers": jobs.start_blocked,
-    }
-    runs = {name: start(jobs.transaction_stream(spark, base_dir), f"{run}/{name}", f"{run}/checkpoints/{name}")
-            for name, start in starts.items()}
+    runs = jobs.start_fraud_job(spark, base_dir, new_run_dir(spark, "fraud_job_all_outputs"))
     for r in runs.values():
         r.wait()
     readers = {

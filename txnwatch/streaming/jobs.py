@@ -275,3 +275,23 @@ def start_recent_feed(spark: SparkSession, source_dir: str, feed_dir: str, check
 
     w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return StreamRun(_trigger(w, once, every).start(), feed_dir, checkpoint)
+
+
+# --- the whole fraud job ------------------------------------------------------------------------
+
+FRAUD_JOB_OUTPUTS = ("fraud_dashboard", "customer_risk", "blocked_customers")
+
+
+def start_fraud_job(spark: SparkSession, source_dir: str, out_root: str, once: bool = True,
+                    every: str = "5 seconds", t: RiskThresholds = DEFAULTS) -> dict[str, StreamRun]:
+    """Starts the metrics, risk and blocking jobs over one transaction source.
+
+    Each output is its own query with its own checkpoint below
+    ``<out_root>/checkpoints/<output>``, so each restarts and commits on its own;
+    each reads the source itself. Returns the three runs by output name.
+    """
+    starts = {"fraud_dashboard": start_dashboard, "customer_risk": start_customer_risk,
+              "blocked_customers": start_blocked}
+    return {name: starts[name](transaction_stream(spark, source_dir), f"{out_root}/{name}",
+                               f"{out_root}/checkpoints/{name}", once=once, every=every, t=t)
+            for name in FRAUD_JOB_OUTPUTS}
