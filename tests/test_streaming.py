@@ -140,3 +140,29 @@ def test_quiet_spell_still_closes_windows(spark, scratch):
     got = sorted((r.win_start, r.metric_value) for r in jobs.read_dashboard(spark, f"{scratch}/dash").collect()
                  if r.metric_type == "fraud_count_by_device")
     assert got == [(T0, 1.0), (T0 + timedelta(minutes=1), 1.0)]
+
+
+def test_fraud_job_outputs_restart_independently(spark, scratch, data_dir):
+    from txnwatch.operators import transactions
+    from txnwatch.sources import messages as msg
+
+    src, out = f"{scratch}/src", f"{scratch}/job"
+    topic = pq.read_table(f"{data_dir}/odd/txn_topic.parquet").sort_by([("ingest_ts", "ascending"), ("msg_seq", "ascending")])
+    half = topic.num_rows // 2
+    os.makedirs(src)
+    for i, part in enumerate([topic.slice(0, half), topic.slice(half)]):
+        path = f"{src}/txn_topic-{i:05d}.parquet"
+        pq.write_table(part, path)
+        stamp = time.time() - 100 + i
+        os.utime(path, (stamp, stamp))
+        for run in jobs.start_fraud_job(spark, src, out).values():
+            run.wait()
+    decoded = msg.decode_transactions(spark.read.parquet(f"{data_dir}/odd/txn_topic.parquet"))
+    blocked = jobs.read_blocked_messages(spark, f"{out}/blocked_customers")
+    assert blocked.count() == transactions.blocked_transactions(decoded).count()
+    dash = jobs.read_dashboard(spark, f"{out}/fraud_dashboard")
+    assert dash.count() == dash.select("win_start", "metric_type", "metric_key").distinct().count() > 0
+    key = lambda r: (r.name or "", r.account_number or "")
+    got = sorted((key(r), r.total_txns) for r in jobs.final_customer_risk(spark, f"{out}/customer_risk").collect())
+    want = sorted((key(r), r.total_txns) for r in risk.customer_risk(decoded).collect())
+    assert got == want
