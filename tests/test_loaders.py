@@ -125,3 +125,17 @@ def test_webhook_alerts_each_once_with_failures_recorded(spark, scratch):
     loaders.start_alerts(spark, src, status, ck, send, channel="webhook", start="earliest").wait()
     got = sorted((r.msg_seq, r.status) for r in spark.read.parquet(status).collect())
     assert got == [(1, "sent"), (3, "failed")]
+
+
+def test_batch_landing_rerun_adds_nothing(spark, scratch, data_dir):
+    from txnwatch.plans.topics import land_transactions
+
+    topic = spark.read.parquet(f"{data_dir}/odd/txn_topic.parquet")
+    first = topic.where("ingest_ts < timestamp'2026-03-02 14:00:00'")
+    tx_path, q_path = land_transactions(spark, first, scratch)
+    land_transactions(spark, topic, scratch)
+    land_transactions(spark, topic, scratch)
+    landed = spark.read.parquet(tx_path)
+    assert landed.count() == landed.select("msg_seq").distinct().count() == msg.decode_transactions(topic).count()
+    q = spark.read.parquet(q_path)
+    assert q.count() == q.select("msg_seq").distinct().count() == msg.rejected_messages(topic).count()

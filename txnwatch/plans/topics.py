@@ -48,8 +48,12 @@ def land_transactions(spark: SparkSession, messages: DataFrame, out_dir: str) ->
     nothing. Returns both paths."""
     landed = msg.decode_transactions(messages).select(*LANDED_COLUMNS).withColumn("event_date", F.to_date("event_ts"))
     tx_path, q_path = f"{out_dir}/transactions", f"{out_dir}/quarantine"
-    append_new(spark, landed, tx_path, ["msg_seq"], ["event_date"])
-    append_new(spark, msg.rejected_messages(messages), q_path, ["msg_seq"])
+    # The input's message ids bound the ids a rerun can collide with: two scalars
+    # from the envelope column, no decoding.
+    lo, hi = messages.agg(F.min("msg_seq"), F.max("msg_seq")).first()
+    bounds = None if lo is None else (lo, hi)
+    append_new(spark, landed, tx_path, ["msg_seq"], ["event_date"], key_bounds=bounds)
+    append_new(spark, msg.rejected_messages(messages), q_path, ["msg_seq"], key_bounds=bounds)
     return tx_path, q_path
 
 

@@ -20,11 +20,19 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None,
+               key_bounds: tuple[int, int] | None = None) -> None:
     """Creates the table at ``path`` if absent, then appends the rows whose ``key``
     is not in it yet, in one pass: an anti-join against the keys already written,
-    so a rerun or a restarted load adds nothing twice."""
+    so a rerun or a restarted load adds nothing twice.
+
+    ``key_bounds`` (lowest, highest) of a single numeric key limits the keys read
+    back to that range, so Parquet statistics skip the files of earlier loads.
+    """
     existing = read_if_exists(spark, path)
+    if existing is not None and key_bounds is not None:
+        lo, hi = key_bounds
+        existing = existing.where(F.col(key[0]).between(lo, hi))
     new = rows if existing is None else rows.join(existing.select(*key), key, "left_anti")
     w = new.write.mode("append")
     if partition_by:
