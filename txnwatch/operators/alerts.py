@@ -119,7 +119,7 @@ def deliver(outbox: DataFrame, send: Callable[[dict], None], channel: str, paylo
     """
     from txnwatch.session import ship_package
 
-    ship_package(outbox.sparkSession)
+    ship_package()
     cols = ["msg_seq", *[c for c in payload_cols if c != "msg_seq"]]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,39 +58,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Makes this package importable by the Python workers of the executors, for
-    the few steps that run Python there (alert delivery, per-customer stream state).
+def ship_package() -> None:
+    """Sends this package's functions to the Python workers inside the tasks that
+    call them, so executors need neither an installed copy nor a shared file."""
+    from pyspark import cloudpickle
 
-    Skipped when the package was already shipped to this context (for example with
-    ``--py-files``). Otherwise the package is zipped into the shared root, which
-    must then be a mounted folder, and added with ``addPyFile``.
-    """
-    import hashlib
-    import io
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    if sc.getLocalProperty("txnwatch.shipped") == "1" or getattr(sc, "_txnwatch_shipped", False):
-        return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
-        for d, _, files in os.walk(pkg):
-            for f in sorted(files):
-                if f.endswith(".py"):
-                    full = os.path.join(d, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    data = buf.getvalue()
-    root = shared_root(spark)
-    local = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local:
-        return
-    os.makedirs(f"{local}/_pyfiles", exist_ok=True)
-    path = f"{local}/_pyfiles/txnwatch-{hashlib.sha256(data).hexdigest()[:16]}.zip"
-    if not os.path.exists(path):
-        with open(path, "wb") as fh:
-            fh.write(data)
-    sc.addPyFile(path)
-    sc._txnwatch_shipped = True
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

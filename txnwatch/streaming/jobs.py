@@ -214,7 +214,7 @@ def start_risk_history(tx: DataFrame, out_dir: str, checkpoint: str, once: bool
     the running totals between micro-batches; within a batch it orders a customer's
     rows by arrival. Appended through the file sink.
     """
-    ship_package(tx.sparkSession)
+    ship_package()
     rows = tx.select("msg_seq", "ingest_ts", *risk.CUSTOMER, "amount", is_flagged("fraud_flags").cast("long").alias("_f"))
     hist = rows.groupBy(*risk.CUSTOMER).applyInPandasWithState(
         _advance_history, HISTORY_OUT, HISTORY_STATE, "append", GroupStateTimeout.NoTimeout)
