@@ -201,9 +201,9 @@ def apply_edits(docs: DataFrame, counted: DataFrame, edits: DataFrame, tokenizer
                  pa.array(list(map(len, todo)), pa.int64()), pa.array([s.encoded for s in state], pa.int64())],
                 ["doc_id", "text", "n_tokens", "tree", "n_edits", "encoded_chars"])
 
-    by_doc = edits.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.array_sort(F.collect_list(
-        F.struct(
-        "seq", *[F.col(c).cast(t).alias(c) for c, t in (("start", "long"), ("length", "long"), ("insert", "string"))]))).alias("edits"))
+    edit_columns = [F.col(c).cast(t).alias(c) for c, t in (("start", "long"), ("length", "long"), ("insert", "string"))]
+    by_doc = edits.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.array_sort(F.collect_list(F.struct("seq", *edit_columns))).alias("edits"))
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .join(counted.select("doc_id", "tree"), "doc_id").join(by_doc, "doc_id", "left")
             .mapInArrow(edit, "doc_id long, text string, n_tokens long, tree binary, n_edits long, encoded_chars long"))

@@ -4,9 +4,9 @@ Every distinct shingle set gets a signature of ``coordinates`` minima. A documen
 posted under its rarest coordinate-value pairs only: two signatures that agree in at
 least ``matches`` coordinates must share one of the ``coordinates - matches + 1``
 rarest (prefix filter), so the long posting lists of common phrases are skipped.
-Lists led by the same central document are merged into one cluster, collisions are
-counted there, and pairs above the threshold are confirmed on their full shingle
-sets. A large cluster is cut into blocks, and each task emits a spanning set of the
+Lists led by the same central document are merged into one cluster and collisions are
+counted there; documents with pairs above the threshold are confirmed on their full
+shingle sets. A large cluster is cut into blocks, and each task emits a spanning set of the
 links it finds, never all pairs.
 """
 
@@ -17,7 +17,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.llm.components import connected_components
@@ -29,7 +29,8 @@ COORDINATES = 32
 # has a probability of about 2 in 10,000.
 MATCHES = 17
 RARITY_BUCKETS = 1 << 18  # size of the table of posting-list lengths that every task holds
-BLOCK_SHINGLES = 1 << 20  # shingles of one block of a cluster
+BLOCK_ROWS = 3000  # documents of one block of a cluster when collisions are counted
+BLOCK_SHINGLES = 1 << 20  # shingles of one block when sets are compared
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
 MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * U64(2) + U64(1)
@@ -115,40 +116,76 @@ def _postings(sets: DataFrame, lengths: np.ndarray) -> DataFrame:
 
 
 def _clusters(postings: DataFrame) -> DataFrame:
-    """``(cluster, doc_id, i, j)``: the documents of all lists led by the same central
-    document, and the pairs of blocks they take part in."""
+    """``(cluster, doc_id)``: the documents of all lists led by the same central document."""
     lists = (postings.groupBy("key").agg(F.max(F.struct("centre", "doc_id")).alias("lead"), F.count("*").alias("n"))
              .where("n > 1").select("key", F.col("lead.doc_id").alias("cluster")))
-    members = postings.join(lists, "key").select("cluster", "doc_id", "n_shingles").distinct()
-    blocks = members.groupBy("cluster").agg(
-        F.ceil(F.sum(F.col("n_shingles") + 500) / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    return (members.join(blocks, "cluster").withColumn("block", block)
+    return postings.join(lists, "key").select("cluster", "doc_id", "n_shingles").distinct()
+
+
+def _in_blocks(members: DataFrame, weight: Column, capacity: int) -> DataFrame:
+    """Adds ``block``, ``i`` and ``j``: a cluster heavier than ``capacity`` is dealt over
+    blocks, and each member goes to every pair of blocks that its own is part of."""
+    blocks = members.groupBy("cluster").agg(F.ceil(F.sum(weight) / capacity).cast("int").alias("blocks"))
+    return (members.join(blocks, "cluster")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                    "block", "doc_id"))
+            .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "blocks"))
+
+
+def _by_group(df: DataFrame) -> DataFrame:
+    keys = ["cluster", "i", "j"]
+    return df.repartition(*keys).sortWithinPartitions(*keys)
+
+
+def colliding_pairs(signatures: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Which pairs of signatures agree in ``MATCHES`` coordinates or more; with two
+    ``sides``, only pairs across them."""
+    if len(sides) <= 64:
+        hits = (signatures[:, None, :] == signatures[None, :, :]).sum(axis=2)
+    else:  # one coordinate at a time, to keep the table of pairs small
+        hits = np.zeros((len(sides), len(sides)), np.uint8)
+        for c in range(COORDINATES):
+            hits += signatures[:, c, None] == signatures[None, :, c]
+    near = hits >= MATCHES
+    if (sides != sides[0]).any():
+        near &= sides[:, None] != sides[None, :]
+    np.fill_diagonal(near, False)
+    return near
+
+
+def _colliding_members(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members that collide often enough with another one of their cluster."""
+    def collide(batches):
+        def rows():
+            for batch in batches:
+                key = zip(*(batch[c].to_pylist() for c in ("cluster", "i", "j")), strict=True)
+                yield from zip(key, *(batch[c].to_pylist() for c in ("doc_id", "n_shingles", "block", "signature")), strict=True)
+
+        out = []
+        for (cluster, _, _), group in groupby(rows(), key=lambda r: r[0]):
+            _, ids, sizes, sides, signatures = zip(*group, strict=True)
+            if len(ids) > 1:
+                flat = np.frombuffer(b"".join(signatures), np.uint32).reshape(-1, COORDINATES)
+                near = colliding_pairs(flat, np.array(sides)).any(axis=1)
+                out += [(cluster, ids[x], sizes[x]) for x in np.flatnonzero(near)]
+        columns = list(zip(*out, strict=True)) or [[]] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["cluster", "doc_id", "n_shingles"])
+
+    signed = clusters.join(sets.select("doc_id", "signature"), "doc_id")
+    return _by_group(_in_blocks(signed, F.lit(1), BLOCK_ROWS)).mapInArrow(
+        collide, "cluster long, doc_id long, n_shingles long").distinct()
 
 
 def spanning_links(sets: list[np.ndarray], signatures: np.ndarray, sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect whatever the similar pairs connect, as positions. Pairs count
     when their signatures collide often enough and their sets reach the similarity;
     with two ``sides``, only pairs across them are looked at."""
-    n = len(sets)
-    if n == 2:
-        near = (signatures[0] == signatures[1]).sum() >= MATCHES
-        return [(0, 1)] if near and _similar(sets[0], sets[1], percent) else []
-    hits = np.zeros((n, n), np.uint8)
-    for c in range(COORDINATES):
-        hits += signatures[:, c, None] == signatures[None, :, c]
-    near = hits >= MATCHES
-    if len(np.unique(sides)) > 1:
-        near &= sides[:, None] != sides[None, :]
-    np.fill_diagonal(near, False)
+    near = colliding_pairs(signatures, sides)
     sizes = np.array([len(s) for s in sets])
     at = np.concatenate([[0], np.cumsum(sizes)])
     _, ids = np.unique(np.concatenate(sets), return_inverse=True)
     mark = np.zeros(ids.max() + 1, bool)
-    label, found = np.arange(n), []
+    label, found = np.arange(len(sets)), []
     for x in np.argsort(-near.sum(axis=1), kind="stable"):
         others = np.flatnonzero(near[x] & (label != label[x]))
         if not len(others):
@@ -164,12 +201,7 @@ def spanning_links(sets: list[np.ndarray], signatures: np.ndarray, sides: np.nda
     return found
 
 
-def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= percent * (len(a) + len(b) - common)
-
-
-def _links(clusters: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links ``(a, b)`` inside all clusters."""
     def link(batches):
         def rows():
@@ -190,9 +222,8 @@ def _links(clusters: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    keys = ["cluster", "i", "j"]
-    return (clusters.join(texts, "doc_id").repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(link, "a long, b long"))
+    blocks = _in_blocks(members, F.col("n_shingles") + 500, BLOCK_SHINGLES)
+    return _by_group(blocks.join(texts, "doc_id")).mapInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -215,7 +246,8 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
               .agg(F.min(F.struct("doc_id", "signature")).alias("first")))
     groups.select(*same, "first.*").write.parquet(f"{run}/sets")
     sets = spark.read.parquet(f"{run}/sets")
-    links = _links(_clusters(_postings(sets, _posting_lengths(sets))), docs, words_per_shingle, percent)
+    _colliding_members(_clusters(_postings(sets, _posting_lengths(sets))), sets).write.parquet(f"{run}/members")
+    links = _links(spark.read.parquet(f"{run}/members"), docs, words_per_shingle, percent)
     component = connected_components(links)
     class_of = (sets.select(*same, F.col("doc_id").alias("node")).join(component, "node", "left")
                 .select(*same, F.coalesce("component", "node").alias("component")))
