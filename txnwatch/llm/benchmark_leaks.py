@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.llm.text import FOLDED_VALUES, U64, slices
-from txnwatch.session import new_run_dir, ship_package
+from txnwatch.session import ship_package
 
 Q = 8
 BUDGET = 0.08  # edits allowed for each character of a passage
@@ -113,6 +113,8 @@ def aligned(passage: bytes, region: bytes, edits: int) -> tuple[int, int, int] |
 def find_passages(passages: Passages, flat: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """``(text, passage, edits, start, end)`` for a slice of texts, in bytes of the slice."""
     where = np.flatnonzero(COMPARED[flat])
+    if not len(passages.grams):
+        return
     letters = FOLD[flat[where]]
     grams = gram_hashes(letters)
     at = np.flatnonzero(passages.seen[(grams >> U64(64 - FILTER_BITS)).astype(np.int64)])
@@ -146,44 +148,43 @@ def find_passages(passages: Passages, flat: np.ndarray, bounds: np.ndarray) -> I
             yield t, i, hit[0], int(where[lo + hit[1]]), int(where[lo + hit[2] - 1]) + 1
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, budget: float = BUDGET) -> DataFrame:
-    """``(doc_id, item_id, edits, start, length)``: every occurrence of a benchmark passage
-    in a document's whole text with at most ``budget`` edits for each of its letters.
+def passages_in(text: Column, passages: Passages) -> Column:
+    """Every occurrence of a passage in each whole text: an array of ``(item_id, edits, start, length)``."""
+    ship_package()
+
+    @F.arrow_udf("array<struct<item_id: long, edits: long, start: long, length: long>>")
+    def look(texts: pa.Array) -> pa.Array:
+        found: list[list[dict]] = [[] for _ in range(len(texts))]
+        for row, flat, bounds in slices(texts):
+            for t, i, edits, begin, end in find_passages(passages, flat, bounds):
+                start, length = (int(np.count_nonzero((flat[a:b] & 0xC0) != 0x80)) for a, b in ((bounds[t], begin), (begin, end)))
+                found[row + t].append({"item_id": int(passages.ids[i]), "edits": edits, "start": start, "length": length})
+        return pa.array(found, pa.list_(pa.struct([(c, pa.int64()) for c in ("item_id", "edits", "start", "length")])))
+
+    return look(text.cast("string"))
+
 
-    ``start`` (0-based) and ``length`` are in characters of the text. Null and empty texts
-    hold nothing, and passages with fewer than ``SHORTEST`` letters and digits are not
-    looked for. The benchmark is looked for in blocks of ``BLOCK_BYTES``, each in one
-    pass over the documents; an empty benchmark gives an empty result.
+def with_leaks(docs: DataFrame, benchmark: DataFrame, budget: float = BUDGET) -> DataFrame:
+    """``docs`` with a column ``leaks``: the benchmark passages in each document's whole text
+    with at most ``budget`` edits for each of their letters, as ``(item_id, edits, start, length)``.
+
+    ``start`` (0-based) and ``length`` are in characters. Null and empty texts hold nothing,
+    and passages with fewer than ``SHORTEST`` letters and digits are not looked for. The
+    benchmark is indexed in blocks of ``BLOCK_BYTES``, each a step of its own over the texts.
     """
-    spark = docs.sparkSession
-    ship_package()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, item_id long, edits long, start long, length long"
-
-    def search(passages: Passages) -> DataFrame:
-        shared = spark.sparkContext.broadcast(passages)
-
-        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                out = []
-                for row, flat, bounds in slices(batch["text"]):
-                    for t, i, edits, start, end in find_passages(shared.value, flat, bounds):
-                        chars = [int(np.count_nonzero((flat[a:b] & 0xC0) != 0x80)) for a, b in ((bounds[t], start), (start, end))]
-                        out.append((batch["doc_id"][row + t].as_py(), int(shared.value.ids[i]), edits, *chars))
-                columns = list(zip(*out, strict=True)) or [[]] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "edits", "start", "length"])
-
-        return texts.mapInArrow(look, schema)
-
-    folder = new_run_dir(spark, "benchmark_leaks")
-    ids, block, held, passes = [], [], 0, 0
+    found, ids, texts, held = [], [], [], 0
     items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text")
     for item in items.toLocalIterator():
         ids.append(item["item_id"])
-        block.append(item["text"])
+        texts.append(item["text"])
         held += len(item["text"].encode())
         if held >= BLOCK_BYTES:
-            search(index_passages(ids, block, budget)).write.parquet(f"{folder}/pass={passes}")
-            ids, block, held, passes = [], [], 0, passes + 1
-    rest = search(index_passages(ids, block, budget)) if block else spark.createDataFrame([], schema)
-    return rest if not passes else rest.union(spark.read.parquet(folder).drop("pass"))
+            found.append(passages_in(F.col("text"), index_passages(ids, texts, budget)))
+            ids, texts, held = [], [], 0
+    found.append(passages_in(F.col("text"), index_passages(ids, texts, budget)))
+    return docs.withColumn("leaks", F.concat(*found))
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, budget: float = BUDGET) -> DataFrame:
+    """``(doc_id, item_id, edits, start, length)``: a row for each leak that :func:`with_leaks` finds."""
+    return with_leaks(docs.select("doc_id", "text"), benchmark, budget).select("doc_id", F.inline("leaks"))

@@ -135,23 +135,22 @@ class Edited:
         return True
 
 
-def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``(doc_id, n_tokens, tree)`` for every document: its count and the segment tree
-    that later edits start from. Null and empty texts have no tokens."""
+def with_token_trees(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``(doc_id, text, n_tokens, tree)`` for every document: its count, and the segment
+    tree that edits start from. Null and empty texts have no tokens."""
     ship_package()
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("struct<n_tokens: long, tree: binary>")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PretokenEncoder(vocabulary.value)
         for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
+            texts = [t or "" for t in batch.to_pylist()]
             trees = [build_tree(s, c, len(t)).nodes for t, (s, c) in zip(texts, cut_texts(encoder, texts), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([int(t[1, 1]) for t in trees], pa.int64()), _pack(trees)],
-                ["doc_id", "n_tokens", "tree"])
+            yield pa.StructArray.from_arrays([pa.array([int(t[1, 1]) for t in trees], pa.int64()), _pack(trees)], ["n_tokens", "tree"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        count, "doc_id long, n_tokens long, tree binary")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return rows.withColumn("counted", count("text")).select("doc_id", "text", "counted.*")
 
 
 def _pack(trees: list[np.ndarray]) -> pa.Array:
@@ -163,8 +162,9 @@ def _unpack(tree: bytes) -> SegmentTree:
     return SegmentTree.over(np.frombuffer(tree, "<u4").reshape(-1, 2).astype(np.int64))
 
 
-def apply_edits(docs: DataFrame, counted: DataFrame, edits: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Applies ``edits`` to the documents that ``counted`` (see :func:`count_tokens`) describes.
+def apply_edits(counted: DataFrame, edits: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Applies ``edits`` to documents with their trees, as :func:`with_token_trees` or an
+    earlier call returned them.
 
     An edit ``(doc_id, seq, start, length, insert)`` replaces ``length`` characters from
     ``start`` (0-based) by ``insert``, in the text that the edits of smaller ``seq`` left;
@@ -172,11 +172,10 @@ def apply_edits(docs: DataFrame, counted: DataFrame, edits: DataFrame, tokenizer
     insert. Edits of unknown documents change nothing.
 
     Returns ``(doc_id, text, n_tokens, tree, n_edits, encoded_chars)`` for every document;
-    ``encoded_chars`` is how much text was encoded again. ``docs`` and ``counted`` need
-    one row per ``doc_id``.
+    ``encoded_chars`` is how much text was encoded again.
     """
     ship_package()
-    vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    vocabulary = counted.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def edit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PretokenEncoder(vocabulary.value)
@@ -204,6 +203,5 @@ def apply_edits(docs: DataFrame, counted: DataFrame, edits: DataFrame, tokenizer
     edit_columns = [F.col(c).cast(t).alias(c) for c, t in (("start", "long"), ("length", "long"), ("insert", "string"))]
     by_doc = edits.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.array_sort(F.collect_list(F.struct("seq", *edit_columns))).alias("edits"))
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .join(counted.select("doc_id", "tree"), "doc_id").join(by_doc, "doc_id", "left")
-            .mapInArrow(edit, "doc_id long, text string, n_tokens long, tree binary, n_edits long, encoded_chars long"))
+    return counted.select("doc_id", "text", "tree").join(by_doc, "doc_id", "left").mapInArrow(
+        edit, "doc_id long, text string, n_tokens long, tree binary, n_edits long, encoded_chars long")

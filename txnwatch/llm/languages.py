@@ -8,12 +8,11 @@ the likelihood it adds outweighs its penalty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.llm.text import FOLDED_VALUES, U64, slices
@@ -125,31 +124,32 @@ def text_mixtures(model: LanguageModel, flat: np.ndarray, bounds: np.ndarray) ->
     return best
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score, languages)`` for every document, from its whole text.
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """``(lang_pred, score, languages)`` of each whole text.
 
     ``languages`` maps the chosen set to proportions, ``lang_pred`` is the largest (ties:
     the first by name) and ``score`` its proportion. A text that is null or has no letter,
-    or a model without languages, gives ``und``, 0 and an empty map. Only ``doc_id`` and
-    ``text`` are read.
+    or a model without languages, gives ``und``, 0 and an empty map.
     """
     ship_package()
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            found = []
-            letters = [any(c.isalpha() for c in t or "") for t in batch["text"].to_pylist()]
-            for row, flat, bounds in slices(batch["text"]) if model.languages else ():
-                for i, share in enumerate(text_mixtures(model, flat, bounds)):
-                    found.append({model.languages[k]: float(share[k]) for k in np.flatnonzero(share > 0)} if letters[row + i] else {})
-            found = found or [{}] * batch.num_rows
-            top = [max(f, key=f.get) if f else UNKNOWN for f in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(top), pa.array([f.get(t, 0.0) for f, t in zip(found, top, strict=True)]),
-                 pa.array([list(f.items()) for f in found], pa.map_(pa.string(), pa.float64()))],
-                ["doc_id", "lang_pred", "score", "languages"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        identify, "doc_id long, lang_pred string, score double, languages map<string, double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, languages: map<string, double>>")
+    def identify(texts: pa.Array) -> pa.Array:
+        found = []
+        letters = [any(c.isalpha() for c in t or "") for t in texts.to_pylist()]
+        for row, flat, bounds in slices(texts) if model.languages else ():
+            for i, share in enumerate(text_mixtures(model, flat, bounds)):
+                found.append({model.languages[k]: float(share[k]) for k in np.flatnonzero(share > 0)} if letters[row + i] else {})
+        found = found or [{}] * len(texts)
+        top = [max(f, key=f.get) if f else UNKNOWN for f in found]
+        return pa.StructArray.from_arrays(
+            [pa.array(top, pa.string()), pa.array([f.get(t, 0.0) for f, t in zip(found, top, strict=True)], pa.float64()),
+             pa.array([list(f.items()) for f in found], pa.map_(pa.string(), pa.float64()))],
+            ["lang_pred", "score", "languages"])
+
+    return identify(text.cast("string"))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``(doc_id, lang_pred, score, languages)`` for every document; see :func:`language_of`."""
+    return docs.select("doc_id", language_of(F.col("text"), model).alias("found")).select("doc_id", "found.*")

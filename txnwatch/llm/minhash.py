@@ -223,7 +223,8 @@ def _links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     blocks = _in_blocks(members, F.col("n_shingles") + 500, BLOCK_SHINGLES)
-    return _by_group(blocks.join(texts, "doc_id")).mapInArrow(link, "a long, b long")
+    # The members grow with the input, so they are never sent whole to every task.
+    return _by_group(blocks.join(texts.hint("merge"), "doc_id")).mapInArrow(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
