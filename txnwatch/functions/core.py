@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from txnwatch.config import DEFAULTS, HIGH_RISK, LOW_RISK, MODERATE_RISK, NO_FRAUD, RiskThresholds
 
 # A full date and time, optionally with 1 to 9 fraction digits; nothing else parses.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -18,12 +18,7 @@ from txnwatch.sources import messages as msg
 
 AMOUNT_KEY = "Current Transaction Amount"
 
-# Fixed texts of the alert e-mail: subject prefix, opening line, and the label of
-# each body line in order (wire key whose value follows the label).
 EMAIL_SUBJECT_PREFIX = "🚨 Blocked Customer Alert: "
-EMAIL_OPENING = "A customer has been blocked!"
-EMAIL_BODY_LINES = [("Name", "Name"), ("Account Number", "Account Number"), ("Transaction ID", "Transaction ID"),
-                    ("Amount", None), ("Reason", None), ("Time", "Transaction Time")]
 
 
 def _objects(blocked: DataFrame) -> DataFrame:
@@ -49,12 +44,9 @@ def email_outbox(blocked: DataFrame, t: RiskThresholds = DEFAULTS) -> DataFrame:
     sel = p.withColumn("_amount", amount).withColumn("_reason", reason).where(
         (F.col("_amount") > F.lit(float(t.alert_amount))) | F.col("_reason").contains(t.alert_keyword))
     amount_text = F.concat(F.lit("$"), grouped_money("_amount"))
-    parts = [F.lit(EMAIL_OPENING + "\n")]
-    for label, key in EMAIL_BODY_LINES:
-        value = (amount_text if label == "Amount" else F.col("_reason") if label == "Reason"
-                 else _text_or(key, "None", "None"))
-        parts += [F.lit(f"\n{label}: "), value]
-    body = F.concat(*parts, F.lit("\n"))
+    body = F.format_string(
+        "%s was stopped on account %s (%s).\nTransaction %s, made at %s, breaks a blocking rule: %s\n",
+        amount_text, *[_text_or(k, "None", "None") for k in ("Account Number", "Name", "Transaction ID", "Transaction Time")], F.col("_reason"))
     return sel.select(
         "msg_seq", msg.typed("Name", T.StringType()).alias("name"),
         F.concat(F.lit(EMAIL_SUBJECT_PREFIX), _text_or("Name", "Unknown", "None")).alias("subject"),
@@ -140,9 +132,12 @@ def deliver(outbox: DataFrame, send: Callable[[dict], None], channel: str, paylo
 class FolderSender:
     """A sender that drops each alert as one JSON line into a spool folder shared by
     the executors (one file per task attempt), for a mail or webhook relay to pick
-    up."""
+    up. The folder must be mounted on every executor; a remote URI is refused."""
 
     def __init__(self, folder: str):
+        folder = folder.removeprefix("file:")
+        if "://" in folder:
+            raise ValueError(f"{folder} is not a mounted folder; pass a sender that can write there")
         self.folder = folder
         self._fh = None
 

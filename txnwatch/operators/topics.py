@@ -40,25 +40,16 @@ def replayed_messages(messages: DataFrame, topic: str) -> DataFrame:
     ingest_ts, then msg_seq) with a non-null value, with the first copy's msg_seq
     and the number of copies.
 
-    The full message text is never shuffled for all messages. First a count per
-    64-bit hash of key and value (8 bytes a row, partial per task, so even a value
-    replayed for a third of the topic costs one row per task) finds the hashes that
-    repeat. Only the messages carrying such a hash, normally a small share, are then
-    grouped by their exact key and value, which also separates hash collisions.
+    Only a 256-bit digest of key and value is shuffled, never the text. Copies are
+    counted per digest with partial sums, so a value replayed for a third of the
+    topic costs one row per task; the join back meets one row per digest.
     """
-    m = (messages.where(F.col("msg_value").isNotNull())
-         .select("msg_seq", "ingest_ts", "msg_key", "msg_value", F.xxhash64("msg_key", "msg_value").alias("_h")))
-    repeated = m.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h")
-    cand = m.join(repeated, "_h", "left_semi")
-    # Non-null stand-ins for the key so that exact grouping and the join below
-    # treat null keys as equal.
-    cand = cand.withColumn("_k", F.coalesce("msg_key", F.lit(""))).withColumn("_k0", F.col("msg_key").isNull())
-    exact = ["_h", "_k", "_k0", "msg_value"]
-    groups = (cand.groupBy(*exact)
-              .agg(F.min(F.struct("ingest_ts", "msg_seq")).alias("_first"), F.count(F.lit(1)).alias("copies"))
-              .where(F.col("copies") > 1)
-              .select(*exact, F.col("_first.msg_seq").alias("first_msg_seq"), "copies"))
-    return cand.join(groups, exact).where(F.col("msg_seq") != F.col("first_msg_seq")).select(
+    # The key's length keeps (key, value) pairs apart whose texts join to the same text.
+    content = F.concat(F.coalesce(F.length("msg_key"), F.lit(-1)).cast("string"), F.lit(":"), F.coalesce("msg_key", F.lit("")), "msg_value")
+    m = messages.where(F.col("msg_value").isNotNull()).select("msg_seq", "ingest_ts", F.unhex(F.sha2(content, 256)).alias("_digest"))
+    groups = (m.groupBy("_digest").agg(F.min(F.struct("ingest_ts", "msg_seq")).alias("_first"), F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") > 1).select("_digest", F.col("_first.msg_seq").alias("first_msg_seq"), "copies"))
+    return m.join(groups, "_digest").where(F.col("msg_seq") != F.col("first_msg_seq")).select(
         F.lit(topic).alias("topic"), "msg_seq", "first_msg_seq", "copies")
 
 
@@ -96,10 +87,10 @@ def compact_changelog(changelog: DataFrame) -> DataFrame:
     p = keyed.where(F.col("account_number").isNotNull())
     p = p.where(F.col("msg_value").isNull() | msg.is_object("msg_value"))
     rest = [n for n, _, _ in RISK_FIELDS if n != "account_number"]
-    v = F.from_json("msg_value", msg.wire_schema(RISK_FIELDS))
-    wire = {n: w for n, w, _ in RISK_FIELDS}
+    v = msg.wire_values(RISK_FIELDS)
+    wire = {n: (w, t) for n, w, t in RISK_FIELDS}
     rows = p.select("account_number", "ingest_ts", "msg_seq", F.col("msg_value").isNotNull().alias("_write"),
-                    *[v[wire[c]].alias(c) for c in rest])
+                    *[msg.typed_value(v[wire[c][0]], wire[c][1]).alias(c) for c in rest])
     last = rows.groupBy("account_number").agg(
         F.max(F.struct("ingest_ts", "msg_seq", "_write", *rest)).alias("_last"))
     return last.where(F.col("_last._write")).select(

@@ -256,9 +256,8 @@ def _sql_text_or(key: str, absent: str, null: str) -> str:
 
 EMAIL_ALERT_OUTBOX_SQL = f"""
 SELECT msg_seq, name, subject, amount_text,
-  'A customer has been blocked!' || chr(10) || chr(10) || 'Name: ' || nm || chr(10) || 'Account Number: ' || acct
-  || chr(10) || 'Transaction ID: ' || tid || chr(10) || 'Amount: ' || amount_text || chr(10) || 'Reason: ' || reason
-  || chr(10) || 'Time: ' || tm || chr(10) AS body
+  amount_text || ' was stopped on account ' || acct || ' (' || nm || ').' || chr(10) || 'Transaction ' || tid
+  || ', made at ' || tm || ', breaks a blocking rule: ' || reason || chr(10) AS body
 FROM (
   SELECT msg_seq, {sql_text("Name")} AS name,
     '🚨 Blocked Customer Alert: ' || {_sql_text_or("Name", "Unknown", "None")} AS subject,
@@ -305,6 +304,8 @@ def alert_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hands every e-mail alert to a sender that drops it into a spool folder below
     the shared root, and returns one status row per alert."""
     outbox = alerts.email_outbox(_topic(spark, base_dir, "blocked_topic", ["msg_seq", "msg_value"]))
-    spool = new_run_dir(spark, "alert_delivery") + "/spool"
-    local = spool[len("file:"):] if spool.startswith("file:") else spool
-    return alerts.deliver(outbox, alerts.FolderSender(local), "email", ["name", "subject", "amount_text", "body"])
+    run = new_run_dir(spark, "alert_delivery")
+    # The statuses are stored once: reading the result again must not send again.
+    (alerts.deliver(outbox, alerts.FolderSender(f"{run}/spool"), "email", ["name", "subject", "amount_text", "body"])
+     .write.parquet(f"{run}/status"))
+    return spark.read.parquet(f"{run}/status")

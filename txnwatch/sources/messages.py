@@ -1,16 +1,13 @@
 """Decoding JSON message values into typed columns.
 
-The bulk path is ``from_json`` with an explicit schema of wire names (Jackson in
-the JVM, with partial results: a field of the wrong JSON type is null while the
-rest of the row is kept) and ``json_object_keys`` to tell objects from everything
-else and absent keys from explicit nulls. A VARIANT parse is used where the JSON
-type itself matters: classifying undecodable messages, re-encoding a payload, and
-printing a field the way a Python ``dict.get`` report would.
+``from_json`` reads the wanted keys in one pass, each as a VARIANT, so that a value
+of the wrong JSON type is null and never converted. A message counts as an object only
+if its whole text is one JSON object; repeated keys are accepted, the last one holds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,19 +28,24 @@ def parsed(value: Column | str = "msg_value") -> Column:
 
 
 def is_object(value: Column | str = "msg_value") -> Column:
-    """True when the value is a JSON object (its key list parses)."""
+    """True when the whole value is one JSON object."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.json_object_keys(v).isNotNull()
+    # Inside brackets, text after the object breaks the array or adds an element.
+    items = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
+    first = F.schema_of_variant(F.variant_get(items, "$[0]", "variant"))
+    alone = F.variant_get(items, "$[1]", "variant").isNull()
+    return F.coalesce(first.startswith("OBJECT") & alone & v.rlike(r"\}\s*\z"), F.lit(False))
 
 
 def outcome(value: str = "msg_value") -> Column:
     """One of ok, null, empty, json_null, malformed, not_object for each message.
 
-    Objects are recognised by the cheap key-list parse; only the rest are parsed
-    into a VARIANT to tell JSON null, other JSON and broken text apart.
+    JSON null and other JSON that is no object are told from broken text by a parse of
+    the same kind as for objects.
     """
     v = F.col(value)
-    p = F.try_parse_json(v)
+    items = F.try_parse_json(F.concat(F.lit("["), v, F.lit("]")))
+    p = F.when(F.variant_get(items, "$[1]", "variant").isNull(), F.variant_get(items, "$[0]", "variant"))
     return (
         F.when(v.isNull(), F.lit(NULL))
         .when(v.rlike(r"^\s*$"), F.lit(EMPTY))
@@ -56,23 +58,35 @@ def outcome(value: str = "msg_value") -> Column:
 
 def with_parsed(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """Adds the parsed VARIANT and the decode outcome of each message."""
+    accept_repeated_keys(messages.sparkSession)
     return messages.withColumn(PARSED, parsed(value)).withColumn("_outcome", outcome(value))
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """JSON objects may repeat a key."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def wire_schema(fields: list[tuple[str, str, T.DataType]]) -> T.StructType:
-    """The struct of wire names and types that ``from_json`` reads."""
-    return T.StructType([T.StructField(w, t) for _, w, t in fields])
+    """The struct of wire names that ``from_json`` reads, each value with its JSON type."""
+    return T.StructType([T.StructField(w, T.VariantType()) for _, w, _ in fields])
+
+
+def wire_values(fields: list[tuple[str, str, T.DataType]], value: str = "msg_value") -> Column:
+    """The message's fields as a struct of wire names, all VARIANT; see :func:`typed_value`."""
+    return F.from_json(F.col(value), wire_schema(fields))
 
 
 def _decoded(messages: DataFrame, fields: list[tuple[str, str, T.DataType]], value: str = "msg_value") -> DataFrame:
     """Object messages only, with the typed struct ``_v`` and the key list ``_keys``."""
-    return (messages.withColumn("_keys", F.json_object_keys(value)).where(F.col("_keys").isNotNull())
-            .withColumn("_v", F.from_json(F.col(value), wire_schema(fields))))
+    accept_repeated_keys(messages.sparkSession)
+    return (messages.where(is_object(value)).withColumn("_keys", F.json_object_keys(value))
+            .withColumn("_v", wire_values(fields, value)))
 
 
 def _value_or_default(wire: str, dtype: T.DataType, default) -> Column:
     # Absent key: the default; present key: its value, null when JSON null or mistyped.
-    return F.when(F.array_contains(F.col("_keys"), wire), F.col("_v")[wire]).otherwise(F.lit(default).cast(dtype))
+    return F.when(F.array_contains(F.col("_keys"), wire), typed_value(F.col("_v")[wire], dtype)).otherwise(F.lit(default).cast(dtype))
 
 
 def _path(key: str) -> str:
@@ -90,12 +104,16 @@ def present(key: str, j: str = PARSED) -> Column:
 
 
 def typed(key: str, dtype: T.DataType, j: str = PARSED) -> Column:
-    """The key's value as ``dtype`` when its JSON type suits, else null.
+    """The key's value as ``dtype``; see :func:`typed_value`."""
+    return typed_value(field(key, j), dtype)
+
+
+def typed_value(v: Column, dtype: T.DataType) -> Column:
+    """A VARIANT value as ``dtype`` when its JSON type suits, else null.
 
     Strings must be JSON strings; doubles take any JSON number; longs take whole
     numbers; string arrays take arrays of strings.
     """
-    v = field(key, j)
     kind = F.schema_of_variant(v)
     if isinstance(dtype, T.StringType):
         return F.when(kind == "STRING", F.variant_get(v, "$", "string"))
@@ -116,8 +134,8 @@ def decode_transactions(messages: DataFrame, keep: tuple[str, ...] = ("msg_seq",
     null; replays are kept. ``keep`` lists envelope columns to carry along.
     """
     d = _decoded(messages, TRANSACTION_FIELDS)
-    wire = {n: w for n, w, _ in TRANSACTION_FIELDS}
-    out = d.select(*[F.col(k) for k in keep], *[F.col("_v")[wire[c]].alias(c) for c in TRANSACTION_COLUMNS])
+    wire, types = {n: w for n, w, _ in TRANSACTION_FIELDS}, {n: t for n, _, t in TRANSACTION_FIELDS}
+    out = d.select(*[F.col(k) for k in keep], *[typed_value(F.col("_v")[wire[c]], types[c]).alias(c) for c in TRANSACTION_COLUMNS])
     return out.withColumn("event_ts", event_time("transaction_time"))
 
 
@@ -145,7 +163,7 @@ def decode_fields(messages: DataFrame, fields: list[tuple[str, str, T.DataType]]
     """Object messages to the given snake-case columns; absent, null or mistyped
     fields are null."""
     d = _decoded(messages, fields)
-    return d.select(*[F.col(k) for k in keep], *[F.col("_v")[w].alias(n) for n, w, _ in fields])
+    return d.select(*[F.col(k) for k in keep], *[typed_value(F.col("_v")[w], t).alias(n) for n, w, t in fields])
 
 
 def rejected_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:

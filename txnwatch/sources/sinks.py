@@ -12,12 +12,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), p
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` finished: its success marker is there."""
+    fs, marker = _hadoop_path(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def newest_version(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The highest committed ``v=<number>`` of a versioned table, from the folder names alone."""
+    fs, root = _hadoop_path(spark, folder)
+    if not fs.exists(root):
+        return None
+    names = [f.getPath().getName() for f in fs.listStatus(root)]
+    versions = sorted((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), reverse=True)
+    return next((v for v in versions if (before is None or v < before) and is_committed(spark, f"{folder}/v={v}")), None)
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    """The Parquet table at ``path``, or None when there is no data file yet. A table
+    that is there but can't be read raises."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None,
@@ -50,10 +74,9 @@ def to_wire_json(df: DataFrame, fields: list[tuple[str, str]]) -> F.Column:
 def write_batch_once(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Writes one micro-batch's rows to its own folder, once.
 
-    A batch replayed after it was committed finds its folder readable and writes
-    nothing. A batch replayed after a failed attempt finds no readable folder and
-    writes again, replacing only what its own failed attempt left there.
+    A batch replayed after its write finished finds the success marker and writes
+    nothing. Without the marker, whatever a failed attempt of this batch left in the
+    folder is replaced.
     """
-    if read_if_exists(spark, path) is not None:
-        return
-    rows.write.mode("overwrite").parquet(path)
+    if not is_committed(spark, path):
+        rows.write.mode("overwrite").parquet(path)

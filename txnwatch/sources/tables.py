@@ -18,20 +18,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str]
 
 
 def read_topic_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streams a topic table: every Parquet file in ``base_dir`` named ``<name>.parquet``
-    or ``<name>-*.parquet`` (later arrivals), with the message envelope schema."""
-    r = (
-        spark.readStream.schema(TOPIC_SCHEMA)
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
-    )
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(base_dir)
+    """Streams a topic table with the message envelope schema; see :func:`read_table_stream`."""
+    return read_table_stream(spark, base_dir, name, TOPIC_SCHEMA, max_files_per_trigger)
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streams any table of ``base_dir`` by file name, as :func:`read_topic_stream`."""
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    """Streams a table of ``base_dir``: everything named ``<name>.parquet`` or
+    ``<name>-*.parquet`` (later arrivals), each a file or a folder of part files."""
+    r = spark.readStream.schema(schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(base_dir)
+    return r.parquet(f"{base_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")

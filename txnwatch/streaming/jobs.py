@@ -25,7 +25,7 @@ from txnwatch.operators import alerts, metrics, risk, transactions
 from txnwatch.schemas import BLOCKED_FIELDS, RISK_FIELDS
 from txnwatch.session import ship_package, use_utc
 from txnwatch.sources import messages as msg
-from txnwatch.sources.sinks import read_if_exists, to_wire_json, write_batch_once
+from txnwatch.sources.sinks import newest_version, to_wire_json, write_batch_once
 from txnwatch.sources.tables import read_table_stream, read_topic_stream
 
 METRICS_SCHEMA = "win_start timestamp, metric_type string, metric_key string, metric_value double"
@@ -244,13 +244,7 @@ def start_store_monitor(spark: SparkSession, store_dir: str, store: str, schema:
 
 def latest_snapshot(spark: SparkSession, feed_dir: str, before: int | None = None) -> DataFrame | None:
     """The newest feed snapshot (optionally older than version ``before``)."""
-    snaps = read_if_exists(spark, feed_dir)
-    if snaps is None:
-        return None
-    versions = snaps.select("v").distinct()
-    if before is not None:
-        versions = versions.where(F.col("v") < before)
-    top = versions.agg(F.max("v")).first()[0]
+    top = newest_version(spark, feed_dir, before)
     if top is None:
         return None
     return spark.read.parquet(f"{feed_dir}/v={top}")

@@ -36,9 +36,6 @@ def start_landing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
     m = read_topic_stream(spark, source_dir, "txn_topic", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        done = read_if_exists(spark, f"{out_dir}/transactions")
-        if done is not None and done.where(F.col("batch_id") == batch_id).limit(1).count():
-            return  # landed before a restart: this batch id is already committed
         landed = (msg.decode_transactions(batch).select(*LANDED)
                   .withColumn("event_date", F.to_date("event_ts")).withColumn("batch_id", F.lit(batch_id)))
         (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -84,10 +81,10 @@ def merge_changelog_batch(spark: SparkSession, batch: DataFrame, table_dir: str,
                   F.variant_get(key, "$['Account Number']", "string"))
     b = batch.withColumn("account_number", acct).where(
         F.col("account_number").isNotNull() & (F.col("msg_value").isNull() | msg.is_object("msg_value")))
-    v = F.from_json("msg_value", msg.wire_schema(RISK_FIELDS))
-    wire = {n: w for n, w, _ in RISK_FIELDS}
+    v = msg.wire_values(RISK_FIELDS)
+    wire = {n: (w, t) for n, w, t in RISK_FIELDS}
     rows = b.select("account_number", "ingest_ts", "msg_seq", F.col("msg_value").isNull().alias("deleted"),
-                    *[v[wire[c]].alias(c) for c in _RISK_REST])
+                    *[msg.typed_value(v[wire[c][0]], wire[c][1]).alias(c) for c in _RISK_REST])
     prev = latest_snapshot(spark, table_dir, before=version)
     if prev is not None:
         rows = rows.unionByName(prev.select(*rows.columns))
@@ -151,8 +148,8 @@ def start_alerts(spark: SparkSession, source_dir: str, status_dir: str, checkpoi
         first = -1
         if start == "latest":
             existing = read_if_exists(spark, source_dir + "/blocked_topic*.parquet")
-            if existing is not None:
-                first = existing.agg(F.max("msg_seq")).first()[0] or -1
+            newest = None if existing is None else existing.agg(F.max("msg_seq")).first()[0]
+            first = -1 if newest is None else newest
         write_batch_once(spark, spark.createDataFrame([(first,)], "after_msg_seq long"), pos_dir)
         pos = spark.read.parquet(pos_dir)
     after = pos.first()[0]
