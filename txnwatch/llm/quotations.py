@@ -41,13 +41,14 @@ def quotation_links(messages: DataFrame) -> DataFrame:
     at each level from each original.
 
     An original is the earliest message (ties: the smallest id) that has the passage among
-    its own lines, and must be earlier than the message that quotes it.
+    its own lines, and must have been sent before the message that quotes it: messages
+    of one moment never answer one another.
     """
     passages = quote_passages(messages)
     originals = (passages.where("level = 0").groupBy("passage")
                  .agg(F.min(F.struct("sent_at", "message_id")).alias("first")))
     return (passages.where("level > 0").join(originals, "passage")
-            .where(F.col("first") < F.struct("sent_at", "message_id"))
+            .where(F.col("first.sent_at") < F.col("sent_at"))
             .groupBy("message_id", "level", F.col("first.message_id").alias("original_id"))
             .agg(F.countDistinct("passage").alias("passages")))
 
