@@ -12,8 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import groupby
-from math import ceil, sqrt
-from statistics import NormalDist
+from math import ceil, log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -148,10 +147,11 @@ def _compare(distinct: DataFrame, width: int, rows: int, threshold: float, recal
     size = int(min(MOST_CODEWORDS, max(1, ceil(sqrt(rows / CELL_ROWS)))))
     half = width // 2
     books = (codebook(points[:, :half], size), codebook(points[:, half:], size))
-    # A neighbour at the threshold is this far away; the part of it that points towards
-    # one codeword has this spread, and both halves may use their share.
+    # A neighbour at the threshold is this far away. Towards one codeword of each half it
+    # lies as far as two normal variables with this spread, whose joint length follows
+    # the Rayleigh distribution.
     away = sqrt(max(0.0, 2 - 2 * threshold))
-    reach = min(away, away / sqrt(width) * NormalDist().inv_cdf(1 - (1 - recall) / 4) * sqrt(2))
+    reach = min(away, away / sqrt(width) * sqrt(-2 * log(1 - recall)))
     shared = distinct.sparkSession.sparkContext.broadcast(books)
 
     def place(batches):
