@@ -80,6 +80,12 @@ def test_conversations_from_nested_quotes(spark):
     assert links == {(2, 1, 1): 1, (3, 1, 2): 1, (3, 2, 1): 1, (4, 1, 1): 2}
 
 
+def test_a_long_chain_of_answers_is_one_conversation(spark):
+    rows = [(i, i, f"answer {i}\n> answer {i - 1}") for i in range(1, 70)]
+    got = reply_conversations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()
+    assert [(r.conversation_id, r.depth, r.message_id) for r in got] == [(1, i, i + 1) for i in range(69)]
+
+
 def test_fixity_audit_finds_every_damaged_record(spark, scratch):
     rows = [(f, i * 70_000, f"{f}-{i}".encode()) for f in ("a.warc", "b.warc", "c.warc") for i in range(400)]
     rows += [("a.warc", 0, b"repeated offset"), (None, 5, b"no file"), ("b.warc", None, b"no offset"), ("d.warc", 0, None)]

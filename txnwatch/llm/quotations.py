@@ -68,18 +68,18 @@ def reply_conversations(messages: DataFrame) -> DataFrame:
                .groupBy("message_id")
                .agg(F.max(F.struct(-F.col("level"), "passages", "original_id")).alias("best"))
                .select("message_id", F.col("best.original_id").alias("parent_id")).checkpoint())
-    # Every answer points to its parent, then to ever farther ancestors, until all point to first messages.
-    tree = parents.select("message_id", F.col("parent_id").alias("up"), F.lit(1).alias("depth"))
+    # Every answer points to its parent, then to ever farther ancestors; those that have
+    # reached a first message are settled and only looked up by the others.
+    tree = parents.select("message_id", F.col("parent_id").alias("up"), F.lit(1).alias("depth"), F.lit(False).alias("settled"))
     while True:
-        above = tree.select(F.col("message_id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
-        tree = (tree.join(above, "up", "left")
-                .select("message_id", F.coalesce("top", "up").alias("up"),
-                        (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("top").isNotNull().alias("moved"))
-                .checkpoint())
-        if not tree.where("moved").limit(1).count():
+        above = tree.select(F.col("message_id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"), F.col("settled").alias("done"))
+        moved = tree.where("not settled").join(above, "up", "left").select(
+            "message_id", F.coalesce("top", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("done", F.lit(True)).alias("settled"))
+        tree = tree.where("settled").union(moved).checkpoint()
+        if not tree.where("not settled").limit(1).count():
             break
-        tree = tree.drop("moved")
-    placed = tree.drop("moved").join(parents, "message_id")
+    placed = tree.drop("settled").join(parents, "message_id")
     return (rows.join(placed, "message_id", "left")
             .select(F.coalesce("up", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
                     "message_id", "sent_at", "parent_id", F.coalesce(without_quotes(F.col("text")), F.lit("")).alias("text"))
