@@ -44,8 +44,7 @@ def test_exact_median_against_python(spark):
     rnd = random.Random(5)
     rows = [(f"g{rnd.randrange(7)}", float(rnd.randrange(1000))) for _ in range(3000)] + [("hot", float(v)) for v in range(2001)]
     df = spark.createDataFrame(rows, "g string, v double")
-    # hot_rows=1000: the 'hot' group takes the distributed ranking, the others the aggregate.
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", hot_rows=1000).collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", partitions=6).collect()}
     by = {}
     for g, v in rows:
         by.setdefault(g, []).append(v)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import GOLDEN, tx_frame
 from txnwatch.operators import risk
+from txnwatch.operators.running import carry_totals
 
 
 def test_customer_risk_golden(golden):
@@ -50,8 +51,8 @@ def _brute_history(rows):
     return out
 
 
-def test_running_risk_spans_chunks(spark):
-    # Made-up rows: one customer with most rows across many chunks, plus nulls,
+def test_running_risk_splits_a_dominant_customer(spark):
+    # Made-up rows: one customer with most rows across many partitions, plus nulls,
     # missing times and repeated ids that must take consecutive places.
     rnd = random.Random(7)
     rows = []
@@ -66,26 +67,55 @@ def test_running_risk_spans_chunks(spark):
     df = spark.createDataFrame(
         [(r["transaction_id"], r["name"], r["account_number"], None if r["event_ts"] is None else r["event_ts"].to_pydatetime(),
           r["amount"], r["fraud_flags"]) for r in rows], schema)
-    got = {r.transaction_id: (r.total_txns, r.fraud_txns, r.avg_amount)
-           for r in risk.running_risk(df, chunk_ms=250, id_prefix=6, hot_rows=50).collect()}
+    hist = risk.running_risk(df, partitions=8)
+    got = {r.transaction_id: (r.total_txns, r.fraud_txns, r.avg_amount) for r in hist.collect()}
     want = _brute_history(rows)
     assert got.keys() == want.keys()
     for k, (n, f, a) in want.items():
         gn, gf, ga = got[k]
         assert (gn, gf) == (n, f)
         assert (ga is None and a is None) or ga == pytest.approx(a, rel=1e-12)
+    slices, _ = carry_totals(df, risk.CUSTOMER, ["event_ts", "transaction_id"], {"amount": F.sum}, partitions=8)
+    per_slice = slices.where("name = 'Kay' AND NOT _carried").groupBy("_slice").count().collect()
+    assert len(per_slice) >= 4 and max(r["count"] for r in per_slice) <= 200
 
 
-def test_transitions_across_chunks_match_single_chunk(spark, data_dir):
+def test_history_is_the_same_for_any_partitions(spark, data_dir):
     from txnwatch.functions.core import event_time
 
     tx = spark.read.parquet(f"{data_dir}/odd/bank_txns.parquet").withColumn("event_ts", event_time("transaction_time"))
     cols = ["transaction_id", "total_txns", "fraud_txns", "risk_level", "prev_level"]
-    split = risk.running_risk(tx, with_prev=True, hot_rows=20, chunk_ms=60_000, id_prefix=9).select(*cols)
-    whole = risk.running_risk(tx, with_prev=True).select(*cols)
+    split = risk.running_risk(tx, partitions=7).select(*cols)
+    whole = risk.running_risk(tx, partitions=1).select(*cols)
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
 
 
+def test_history_continues_from_earlier_totals(golden):
+    early, late = golden.where("transaction_id < 'TRN05'"), golden.where("transaction_id >= 'TRN05'")
+    order = ("transaction_id",)
+    cols = ["transaction_id", "total_txns", "fraud_txns", "avg_amount", "risk_level", "prev_level"]
+    want = risk.running_risk(golden, order).select(*cols).where("transaction_id >= 'TRN05'").collect()
+    got = risk.running_risk(late, order, opening=risk.customer_sums(early)).select(*cols).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    assert [r.prev_level for r in got if r.transaction_id == "TRN05"] == ["Moderate Risk"]
+
+
+def test_fraud_rate_by_prior_level(golden):
+    got = {r.prior_level: (r.txns, r.fraud_txns, r.fraud_percentage) for r in risk.fraud_rate_by_prior_level(golden).collect()}
+    assert got == {None: (7, 3, 42.86), "Moderate Risk": (3, 2, 66.67), "High Risk": (1, 0, 0.0)}
+
+
+def test_transactions_after_block(spark):
+    at = "2025-01-01 00:00:0{}".format
+    rows = [dict(transaction_id=i, account_number=a, transaction_time=t, amount=m) for i, a, t, m in [
+        ("T1", "A", at(1), 10.0), ("T2", "A", at(2), 60000.0), ("T3", "A", at(2), 5.0), ("T4", "A", at(3), None),
+        ("T5", "A", at(4), 70000.0), ("T5", "A", at(4), 70000.0), ("T6", "A", "Unknown", 90000.0),
+        ("T7", "B", at(5), 50000.5), ("T8", "C", at(1), 50000.0)]]
+    got = sorted((r.account_number, r.blocked_at.second, r.later_txns, r.later_amount, r.later_blocked_txns)
+                 for r in risk.transactions_after_block(tx_frame(spark, rows)).collect())
+    assert got == [("A", 2, 2, 70000.0, 1), ("B", 5, 0, 0.0, 0)]
+
+
 def test_last_history_row_equals_current(spark, data_dir):
     tx = spark.read.parquet(f"{data_dir}/odd/bank_txns.parquet")
     hist = risk.risk_history(tx)

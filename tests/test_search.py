@@ -80,11 +80,19 @@ def test_report_lines(spark):
                      "💰 Ann | Account: ACC2 | Risk Level: High Risk | Avg Amount: $None"]
 
 
-def test_median_of_one_repeated_value_spreads_over_partitions(spark):
+def test_rank_and_median_of_one_repeated_value(spark):
     df = spark.range(0, 4000).selectExpr("'hot' as g", "0.0 as v").union(spark.range(0, 3).selectExpr("'x' as g", "cast(id as double) as v"))
     ranked = rank_within(df.withColumn("_tie", F.monotonically_increasing_id()), ["g"], [F.col("v"), F.col("_tie")], partitions=8)
     hot = ranked.where("g = 'hot'")
     assert sorted(r._rank for r in hot.collect()) == list(range(1, 4001))
     assert hot.select(F.spark_partition_id()).distinct().count() > 1
-    got = {r.g: r.median for r in exact_median(df, ["g"], "v", hot_rows=100).collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", partitions=8).collect()}
     assert got == {"hot": 0.0, "x": 1.0}
+
+
+def test_report_line_with_totals(spark):
+    df = spark.createDataFrame([("Ann", "ACC1", "High Risk", 2.675, 7, 3), ("Bo", "ACC2", "High Risk", 1.0, None, None)],
+                               "name string, account_number string, risk_level string, avg_amount double, total_txns long, fraud_txns long")
+    assert [r[0] for r in df.select(search.risk_totals_line(df)).collect()] == [
+        "💰 Ann | Account: ACC1 | Risk Level: High Risk | Avg Amount: $2.67 |  Total Txns: 7 | Fraud Txns: $3.00",
+        "💰 Bo | Account: ACC2 | Risk Level: High Risk | Avg Amount: $1.00 |  Total Txns: None | Fraud Txns: $None"]

@@ -166,3 +166,35 @@ def test_fraud_job_outputs_restart_independently(spark, scratch, data_dir):
     got = sorted((key(r), r.total_txns) for r in jobs.final_customer_risk(spark, f"{out}/customer_risk").collect())
     want = sorted((key(r), r.total_txns) for r in risk.customer_risk(decoded).collect())
     assert got == want
+
+
+def test_high_risk_alerts_once_across_restarts_and_failed_sends(spark, scratch):
+    def send(alert):
+        if alert["name"] == "Lee":
+            raise ValueError("no such address")
+
+    src = f"{scratch}/src"
+    # Made-up messages: Kay's third flag comes in the second batch, Lee's large amount in the first.
+    first = [_message(i, T0, name="Kay", amount=1.0, flags="x") for i in range(2)] + [_message(2, T0, name="Lee", amount=10001.0, flags=None)]
+    second = [_message(3 + i, T0, name=n, amount=20000.0 * i, flags="x") for i, n in enumerate(["Kay", "Kay", "Lee"])]
+    for batches in ([first], [first, second]):
+        _write_batches(src, "txn_topic", batches)
+        jobs.start_high_risk_alerts(jobs.transaction_stream(spark, src, 1), f"{scratch}/out", f"{scratch}/ck", send).wait()
+    got = sorted((r.msg_seq, r.name, r.total_txns, r.fraud_txns) for r in spark.read.parquet(f"{scratch}/out/alerts").collect())
+    assert got == [(2, "Lee", 1, 0), (3, "Kay", 3, 3)]
+    assert {(r.msg_seq, r.status) for r in spark.read.parquet(f"{scratch}/out/status").collect()} == {(2, "failed"), (3, "sent")}
+
+
+def test_fraud_job_records(spark, scratch):
+    src = f"{scratch}/src"
+    msgs = [_message(i, T0 + timedelta(minutes=i), name="Kay", amount=60000.0, flags="x") for i in range(3)]
+    _write_batches(src, "txn_topic", [msgs])
+    runs = jobs.start_fraud_job(spark, src, f"{scratch}/out")
+    for r in runs.values():
+        r.wait()
+    rows = jobs.read_fraud_job_records(spark, runs).collect()
+    by = {t: [json.loads(r.msg_value) for r in rows if r.topic == t] for t in jobs.FRAUD_JOB_OUTPUTS}
+    assert [(r["Total_Txns"], r["Risk_Level"]) for r in by["customer_risk"]] == [(3, "High Risk")]
+    assert len(by["blocked_customers"]) == 3 and len(by["fraud_dashboard"]) == 3  # the first minute has closed
+    assert set(by["fraud_dashboard"][0]) == {"win_start", "metric_type", "metric_key", "metric_value"}
+    assert {r.topic for r in rows if r.msg_key is not None} == {"customer_risk"}

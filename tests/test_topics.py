@@ -1,6 +1,7 @@
 import json
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
 
 from txnwatch.operators import alerts, topics
 from txnwatch.sources import messages as msg
@@ -133,3 +134,34 @@ def test_late_rows_follow_every_earlier_message(spark):
     df = spark.createDataFrame(rows, "msg_seq long, ingest_ts timestamp, event_ts timestamp, transaction_id string")
     got = [(r.msg_seq, r.win_start, r.watermark, r.late_in_window) for r in topics.late_rows(df).collect()]
     assert got == [(3, datetime(2025, 1, 1, 0, 0), datetime(2025, 1, 1, 0, 1, 25), 1)]
+
+
+def test_messages_since_keeps_later_offsets_that_arrived_earlier(spark):
+    rows = [(1, 0, 0, "08:00"), (2, 0, 1, "10:00"), (3, 0, 2, "09:00"), (4, 1, 0, "09:59")]
+    df = spark.createDataFrame(rows, "msg_seq long, topic_partition int, topic_offset long, t string").select(
+        "msg_seq", "topic_partition", "topic_offset", F.concat(F.lit("2026-03-02 "), "t").cast("timestamp").alias("ingest_ts"))
+    assert sorted(r.msg_seq for r in topics.messages_since(df, "2026-03-02 10:00:00").collect()) == [2, 3]
+    assert topics.messages_since(df, "earliest").count() == 4
+    assert topics.messages_since(df, "latest").count() == 0
+
+
+def test_landing_by_day(spark):
+    seen = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "null"), (5, "c")], "msg_seq long, msg_value string").withColumn(
+        "ingest_ts", F.lit("2026-03-02 10:00:00").cast("timestamp"))
+    landed = spark.createDataFrame([(1,), (2,), (9,)], "msg_seq long")
+    aside = spark.createDataFrame([(2,)], "msg_seq long")
+    got = {str(r.day): tuple(r)[1:] for r in topics.landing_by_day(seen, landed, aside).collect()}
+    assert got == {"2026-03-02": (5, 2, 1, 2, 1, 1), "None": (0, 1, 0, 0, 0, 0)}
+
+
+def test_names_overwritten(spark):
+    def write(name, level):
+        return json.dumps({"Name": name, "Risk_Level": level})
+
+    # Made-up changelog: A's high rating is hidden by another name; B's first name was deleted.
+    log = [("A", write("Ann", "High Risk")), ("A", write("Bo", "Low Risk")), ("A", "null"),
+           ("B", write("Cy", "High Risk")), ("B", None), ("B", write("Di", "Low Risk")), ("C", write(None, "odd")), ("C", write("Ed", None))]
+    df = spark.createDataFrame([(i, json.dumps({"Account Number": a}), v) for i, (a, v) in enumerate(log)],
+                               "msg_seq long, msg_key string, msg_value string").withColumn("ingest_ts", F.lit("2026-03-02").cast("timestamp"))
+    assert sorted(map(tuple, topics.names_overwritten(df).collect())) == [
+        ("A", 2, "Bo", "Low Risk", "High Risk", True), ("C", 2, "Ed", None, None, False)]

@@ -35,9 +35,6 @@ def distinct_share_with_other(df: DataFrame, level: str, key: str, slices: int =
              .select(level, key).distinct().checkpoint(eager=True))
     per = pairs.groupBy(level).agg(F.count(F.lit(1)).alias(out))
     top = per.orderBy(F.col(out).desc(), F.col(level).asc()).limit(slices)
-    if per.count() <= slices:
-        # Every level is a slice (the per-level table has a handful of rows): no 'Other'.
-        return _share(top, out).select(level, out, "share")
     other = (
         pairs.join(F.broadcast(top.select(level)), level, "left_anti")
         .agg(F.count_distinct(key).alias(out))
@@ -62,9 +59,6 @@ def median_with_other(df: DataFrame, level: str, value: str, keep: int = 5, out:
     rows = df.where(F.col(level).isNotNull()).select(level, value)
     per = exact_median(rows, [level], value, out)
     top = per.orderBy(F.col(out).desc_nulls_last(), F.col(level).asc()).limit(keep)
-    if per.count() <= keep:
-        # Every level is kept (the per-level table has a handful of rows): no 'Other'.
-        return top
     rest = rows.join(F.broadcast(top.select(level)), level, "left_anti").withColumn(level, F.lit(OTHER))
     other = exact_median(rest, [level], value, out)
     return top.unionByName(other)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnwatch.operators.running import carry_totals
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
@@ -59,32 +61,23 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, partitio
 
 
 def exact_median(df: DataFrame, group_cols: list[str], value: str, out: str = "median",
-                 hot_rows: int = 1_000_000) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Exact median of non-null ``value`` per group (mean of the two middle values
-    for an even count; null for a group without values). Group columns must be
-    non-null.
+    for an even count; null for a group without values).
 
-    Groups of at most ``hot_rows`` values use Spark's exact ``median`` aggregate,
-    which keeps a group's values in one task. Larger groups, whose list is
-    broadcast (at most rows / ``hot_rows`` of them), are ranked with
-    :func:`rank_within` so that no task holds a whole group.
+    Equal values are counted first, with partial sums; the counts then run over the
+    sorted distinct values, so no task holds a whole group whatever its size.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*group_cols, value)
-    groups = df.select(*group_cols).distinct()
-    counts = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    hot = counts.where(F.col("_cnt") > hot_rows).select(*group_cols)
-    cold = (vals.join(F.broadcast(hot), group_cols, "left_anti")
-            .groupBy(*group_cols).agg(F.median(value).alias(out)))
-    if hot.limit(1).count() == 0:
-        return groups.join(cold, group_cols, "left")
-    # A row id breaks ties among equal values, so that even a group holding a
-    # third of all rows with one repeated value spreads over many range partitions.
-    big = (vals.join(F.broadcast(hot), group_cols, "left_semi")
-           .withColumn("_tie", F.monotonically_increasing_id()))
-    ranked = rank_within(big, group_cols, [F.col(value), F.col("_tie")])
-    n = F.col("_n")
-    middle = ranked.where(
-        (F.col("_rank") == F.floor((n + 1) / 2)) | (F.col("_rank") == F.floor(n / 2) + 1)
-    )
-    med = middle.groupBy(*group_cols).agg(F.avg(value).alias(out))
-    return groups.join(cold.unionByName(med), group_cols, "left")
+    counts = df.groupBy(*group_cols, value).agg(F.count(value).alias("_n"))
+    rows, w = carry_totals(counts, group_cols, [value], {"_n": F.sum}, partitions)
+    ranked = rows.select(*group_cols, value, "_n", "_carried",
+                         F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
+                         F.first("_whole__n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_all"))
+
+    def holds(rank: Column) -> Column:
+        return ((F.col("_upto") - F.col("_n") < rank) & (rank <= F.col("_upto"))).cast("int")
+
+    # The two middle ranks are one and the same for an odd count.
+    middles = holds(F.floor((F.col("_all") + 1) / 2)) + holds(F.floor(F.col("_all") / 2) + 1)
+    return (ranked.where(~F.col("_carried")).withColumn("_middles", middles).groupBy(*group_cols)
+            .agg((F.sum(F.when(F.col("_middles") > 0, F.col(value) * F.col("_middles"))) / 2).alias(out)))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from txnwatch.config import DEFAULTS, HIGH_RISK, RiskThresholds
 from txnwatch.functions.core import event_time, is_flagged, level_rank, risk_level
+from txnwatch.operators.metrics import half_up_percentage
+from txnwatch.operators.running import carry_totals
 
 CUSTOMER = ["name", "account_number"]
 
@@ -98,108 +100,60 @@ def median_by_level(risk: DataFrame) -> DataFrame:
 # Risk after every transaction
 # ---------------------------------------------------------------------------
 
-def _chunked(tx: DataFrame, order_ts: str, order_id: str, chunk_ms: int, id_prefix: int) -> DataFrame:
-    """Adds an order-preserving chunk key (``_cnull``, ``_cnum``, ``_cstr``).
+# What a customer's totals are made of: rows, flagged rows, sum, count and maximum of the amounts.
+SUMS = {"n": F.sum, "flagged": F.sum, "amounts": F.sum, "with_amount": F.sum, "largest": F.max}
 
-    Rows are ordered by (``order_ts`` nulls last, ``order_id``). Rows with a time
-    fall in fixed time buckets (``_cnum``); rows without one follow, bucketed by a
-    prefix of their id (``_cstr``). Both are monotone in the row order, so every
-    chunk is a contiguous run of a customer's history and a huge customer spans
-    many chunks.
-    """
-    ts = F.col(order_ts)
-    return (tx.withColumn("_cnull", ts.isNull())
-            .withColumn("_cnum", F.coalesce(F.floor(F.unix_millis(ts) / F.lit(chunk_ms)), F.lit(0)).cast("long"))
-            .withColumn("_cstr", F.when(ts.isNull(), F.substring(F.coalesce(F.col(order_id), F.lit("")), 1, id_prefix))
-                        .otherwise(F.lit(""))))
+
+def _ones(tx: DataFrame, *columns: str) -> DataFrame:
+    """Each transaction as the totals of one row."""
+    return tx.select(*columns, *CUSTOMER, F.lit(1).cast("long").alias("n"), is_flagged("fraud_flags").cast("long").alias("flagged"),
+                     F.col("amount").alias("amounts"), F.col("amount").isNotNull().cast("long").alias("with_amount"),
+                     F.col("amount").alias("largest"))
+
+
+def customer_sums(tx: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+    """The :data:`SUMS` of each customer, added to those in ``opening``."""
+    rows = _ones(tx)
+    if opening is not None:
+        rows = rows.unionByName(opening)
+    return rows.groupBy(*CUSTOMER).agg(*[f(c).alias(c) for c, f in SUMS.items()])
 
 
 def running_risk(
     tx: DataFrame,
-    order_ts: str = "event_ts",
-    order_id: str = "transaction_id",
+    order: tuple[str, ...] = ("event_ts", "transaction_id"),
     keep: tuple[str, ...] = (),
     t: RiskThresholds = DEFAULTS,
-    chunk_ms: int = 1000,
-    id_prefix: int = 8,
-    with_prev: bool = False,
-    hot_rows: int = 1_000_000,
+    opening: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """One row per input row with its customer's totals and level up to and
-    including it, in order (``order_ts`` nulls last, ``order_id``).
-
-    A running window partitioned by customer alone would put a customer with a
-    third of all rows into one task. Customers with more than ``hot_rows`` rows are
-    therefore cut into contiguous chunks (see :func:`_chunked`); the others are one
-    chunk each. Chunk totals are summed into per-chunk offsets on a table of one row
-    per chunk, and the running window runs per chunk, adding the offset. The list
-    of hot customers is broadcast: at most (rows / ``hot_rows``) customers can be
-    on it. Output columns: ``keep``, name, account_number, ``order_ts``,
-    ``order_id``, total_txns, fraud_txns, avg_amount, risk_level, and with
-    ``with_prev`` also ``prev_level``, the level before the row (null for the first).
+    """One row per input row with its customer's totals and level up to and including
+    it, in ``order`` (nulls last), and ``prev_level``, the level before it.
+
+    ``opening`` holds :func:`customer_sums` of earlier transactions to continue from.
+    ``prev_level`` is null for a customer's first row. Customers of any size are split
+    over tasks; see :func:`txnwatch.operators.running.carry_totals`. Output columns:
+    name, account_number, ``order``, ``keep``, total_txns, fraud_txns, avg_amount,
+    risk_level, prev_level.
     """
-    base = tx.select(*keep, *CUSTOMER, order_ts, order_id, "amount",
-                     is_flagged("fraud_flags").cast("long").alias("_f"))
-    # Non-null stand-ins for the nullable customer columns, so that the join and the
-    # window below share one hash partitioning and need a single exchange.
-    base = (base.withColumn("_kn", F.coalesce("name", F.lit(""))).withColumn("_kn0", F.col("name").isNull())
-            .withColumn("_ka", F.coalesce("account_number", F.lit(""))).withColumn("_ka0", F.col("account_number").isNull()))
-    key = ["_kn", "_kn0", "_ka", "_ka0"]
-    chunk = [*key, "_cnull", "_cnum", "_cstr"]
-    hot = (base.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
-           .select(*key, F.lit(True).alias("_hot")))
-    base = _chunked(base.join(F.broadcast(hot), key, "left"), order_ts, order_id, chunk_ms, id_prefix)
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    base = (base.withColumn("_cnull", is_hot & F.col("_cnull"))
-            .withColumn("_cnum", F.when(is_hot, F.col("_cnum")).otherwise(F.lit(0).cast("long")))
-            .withColumn("_cstr", F.when(is_hot, F.col("_cstr")).otherwise(F.lit("")))
-            .drop("_hot")
-            # One exchange by chunk: the chunk totals below and the final window both
-            # reuse it, so the rows are read and shuffled once.
-            .repartition(*chunk))
-
-    stats = base.groupBy(*chunk).agg(
-        F.count(F.lit(1)).alias("_cn"), F.sum("_f").alias("_cf"), F.sum("amount").alias("_cs"),
-        F.count("amount").alias("_cc"), F.max("amount").alias("_cm"),
-    )
-    prior = Window.partitionBy(*key).orderBy("_cnull", "_cnum", "_cstr").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(
-        *chunk,
-        F.coalesce(F.sum("_cn").over(prior), F.lit(0)).alias("_pn"),
-        F.coalesce(F.sum("_cf").over(prior), F.lit(0)).alias("_pf"),
-        F.sum("_cs").over(prior).alias("_ps"),
-        F.coalesce(F.sum("_cc").over(prior), F.lit(0)).alias("_pc"),
-        F.max("_cm").over(prior).alias("_pm"),
-    )
+    rows = _ones(tx, *order, *keep).withColumn("_new", F.lit(True))
+    if opening is not None:
+        rows = rows.unionByName(opening.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+    rows, w = carry_totals(rows, CUSTOMER, ["_new", *order], SUMS, partitions)
+
+    def totals(last: int) -> Column:
+        frame = w.rowsBetween(Window.unboundedPreceding, last)
+        sums = {c: f(c).over(frame) for c, f in SUMS.items()}
+        return F.struct(sums["n"].alias("n"), sums["flagged"].alias("flagged"), sums["largest"].alias("largest"),
+                        F.when(sums["with_amount"] > 0, sums["amounts"] / sums["with_amount"]).alias("mean"))
+
+    def level(of: str) -> Column:
+        return F.when(F.col(f"{of}.n") > 0, risk_level(f"{of}.flagged", f"{of}.largest", f"{of}.mean", t))
 
-    w = Window.partitionBy(*chunk).orderBy(F.col(order_ts).asc_nulls_last(), F.col(order_id))
-
-    def totals(frame) -> tuple[Column, Column, Column, Column]:
-        """Totals of the chunk's rows in ``frame`` plus the chunk's offsets."""
-        n = F.col("_pn") + F.count(F.lit(1)).over(frame)
-        f = F.col("_pf") + F.coalesce(F.sum("_f").over(frame), F.lit(0))
-        part = F.sum("amount").over(frame)
-        c = F.col("_pc") + F.count("amount").over(frame)
-        s = F.when(part.isNull(), F.col("_ps")).otherwise(F.coalesce(F.col("_ps"), F.lit(0.0)) + part)
-        avg = F.when(c > 0, s / c)
-        mx = F.greatest(F.col("_pm"), F.max("amount").over(frame))
-        return n, f, avg, mx
-
-    n, f, avg, mx = totals(w.rowsBetween(Window.unboundedPreceding, 0))
-    cols = [n.alias("total_txns"), f.alias("fraud_txns"), avg.alias("avg_amount"), mx.alias("_max")]
-    if with_prev:
-        # The same window with a frame ending one row earlier: the totals before the
-        # row, computed in the same pass.
-        pn, pf, pavg, pmx = totals(w.rowsBetween(Window.unboundedPreceding, -1))
-        cols += [pn.alias("_prev_n"), pf.alias("_prev_f"), pavg.alias("_prev_avg"), pmx.alias("_prev_max")]
-    rows = base.join(offsets, chunk).select(*keep, *CUSTOMER, order_ts, order_id, *cols)
-    rows = rows.withColumn("risk_level", risk_level("fraud_txns", "_max", "avg_amount", t))
-    out = [*keep, *CUSTOMER, order_ts, order_id, "total_txns", "fraud_txns", "avg_amount", "risk_level"]
-    if with_prev:
-        rows = rows.withColumn("prev_level", F.when(
-            F.col("_prev_n") > 0, risk_level("_prev_f", "_prev_max", "_prev_avg", t)))
-        out.append("prev_level")
-    return rows.select(*out)
+    rows = rows.select(*CUSTOMER, *order, *keep, "_new", "_carried", totals(0).alias("_to"), totals(-1).alias("_before"))
+    return rows.where(F.col("_new") & ~F.col("_carried")).select(
+        *CUSTOMER, *order, *keep, F.col("_to.n").alias("total_txns"), F.col("_to.flagged").alias("fraud_txns"),
+        F.col("_to.mean").alias("avg_amount"), level("_to").alias("risk_level"), level("_before").alias("prev_level"))
 
 
 def risk_history(tx: DataFrame, t: RiskThresholds = DEFAULTS) -> DataFrame:
@@ -214,9 +168,37 @@ def risk_level_transitions(tx: DataFrame, t: RiskThresholds = DEFAULTS) -> DataF
 
     ``step`` is the 1-based position in the history, which equals the running count.
     """
-    hist = running_risk(tx.withColumn("event_ts", event_time("transaction_time")), t=t, with_prev=True)
+    hist = running_risk(tx.withColumn("event_ts", event_time("transaction_time")), t=t)
     changed = hist.where(F.col("prev_level").isNull() | (F.col("prev_level") != F.col("risk_level")))
     return changed.select(
         *CUSTOMER, F.col("total_txns").alias("step"), "transaction_id",
         F.col("prev_level").alias("from_level"), F.col("risk_level").alias("to_level"),
     )
+
+
+def fraud_rate_by_prior_level(tx: DataFrame, t: RiskThresholds = DEFAULTS) -> DataFrame:
+    """Whether the rating predicts fraud: transactions and flagged share by the level
+    the customer had just before each one (null: the customer's first)."""
+    hist = running_risk(tx.withColumn("event_ts", event_time("transaction_time")), keep=("fraud_flags",), t=t)
+    rate = hist.groupBy(F.col("prev_level").alias("prior_level")).agg(
+        F.count(F.lit(1)).alias("txns"), F.count_if(is_flagged("fraud_flags")).alias("fraud_txns"))
+    return rate.withColumn("fraud_percentage", half_up_percentage("fraud_txns", "txns"))
+
+
+def transactions_after_block(tx: DataFrame, t: RiskThresholds = DEFAULTS) -> DataFrame:
+    """What still went through after each account's first blocked transaction: rows,
+    their amount, and those that were themselves above the block amount.
+
+    Copies of a transaction count once; rows without an event time are left out.
+    """
+    once = (tx.dropDuplicates(["transaction_id"]).withColumn("event_ts", event_time("transaction_time"))
+            .where(F.col("event_ts").isNotNull()).withColumn("_blocked", F.col("amount") > F.lit(float(t.block_amount))))
+    once = once.select("account_number", "event_ts", "amount", "_blocked", F.when(F.col("_blocked"), F.col("event_ts")).alias("_at"))
+    rows, w = carry_totals(once, ["account_number"], ["event_ts"], {"_at": F.min})
+    later = F.col("event_ts") > F.col("_since")
+    return (rows.withColumn("_since", F.min("_at").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .where(~F.col("_carried") & F.col("_since").isNotNull())
+            .groupBy("account_number").agg(
+                F.min("_since").alias("blocked_at"), F.count_if(later).alias("later_txns"),
+                F.coalesce(F.sum(F.when(later, F.col("amount"))), F.lit(0.0)).alias("later_amount"),
+                F.count_if(later & F.col("_blocked")).alias("later_blocked_txns")))

@@ -100,6 +100,13 @@ def risk_line(docs: DataFrame) -> Column:
     )
 
 
+def risk_totals_line(docs: DataFrame) -> Column:
+    """:func:`risk_line` followed by the total and flagged transactions, the latter
+    printed like money, as readers of these lines expect."""
+    return F.concat(risk_line(docs), F.lit(" |  Total Txns: "), or_none("total_txns"),
+                    F.lit(" | Fraud Txns: $"), F.coalesce(fixed2("fraud_txns"), F.lit("None")))
+
+
 def blocked_line(docs: DataFrame) -> Column:
     """'doc | name | Account: a | Amount: $x.xx | Reason: r | Time: t' ('None' for nulls)."""
     return F.concat(

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from txnwatch.config import DEFAULTS
+from txnwatch.functions.core import is_flagged, risk_level
 from txnwatch.operators import profiles as ops
-from txnwatch.session import use_utc
+from txnwatch.operators.metrics import dashboard_metrics
+from txnwatch.operators.transactions import blocked_transactions, with_event_time
+from txnwatch.plans.common import SQL_RISK_LEVEL
+from txnwatch.session import new_run_dir, use_utc
 from txnwatch.sources.tables import read_table
 
 
@@ -105,3 +111,39 @@ def publish_flagged_transactions(spark: SparkSession, base_dir: str) -> DataFram
     """Card events attached to profiles, flagged, and rendered as wire messages."""
     events = ops.attach_profiles(_activity(spark, base_dir), _profiles(spark, base_dir))
     return ops.publish_messages(events)
+
+
+def rate_card_events(events: DataFrame, out_dir: str) -> DataFrame:
+    """The whole batch run over profile-attached card events: writes the flagged
+    transactions, the one-minute metrics, the blocked rows and the rated accounts to
+    folders of ``out_dir``, and returns the last."""
+    spark = events.sparkSession
+    ops.flag_transactions(events).write.parquet(f"{out_dir}/transactions")
+    tx = spark.read.parquet(f"{out_dir}/transactions")
+    dashboard_metrics(with_event_time(tx)).write.parquet(f"{out_dir}/fraud_dashboard")
+    blocked_transactions(tx).write.parquet(f"{out_dir}/blocked_customers")
+    rated = tx.groupBy("account_number").agg(
+        F.max("name").alias("name"), F.count(F.lit(1)).alias("total_txns"), F.count_if(is_flagged()).alias("fraud_txns"),
+        F.avg("amount").alias("avg_amount"), F.max("amount").alias("_largest"),
+        F.count_if(F.col("amount") > DEFAULTS.block_amount).alias("blocked_txns"))
+    rated.select("account_number", "name", "total_txns", "fraud_txns", "avg_amount",
+                 risk_level("fraud_txns", "_largest", "avg_amount").alias("risk_level"), "blocked_txns",
+                 ).write.parquet(f"{out_dir}/customer_risk")
+    return spark.read.parquet(f"{out_dir}/customer_risk")
+
+
+def risk_run_from_card_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw card events and profiles to flagged transactions, metrics, blocked rows and
+    rated accounts."""
+    events = ops.attach_profiles(_activity(spark, base_dir), _profiles(spark, base_dir))
+    return rate_card_events(events, new_run_dir(spark, "risk_run_from_card_events"))
+
+
+RISK_RUN_FROM_CARD_EVENTS_SQL = f"""
+SELECT account_number, name, total_txns, fraud_txns, avg_amount, {SQL_RISK_LEVEL} AS risk_level, blocked_txns
+FROM (
+  SELECT account_number, any_value(name) AS name, count(*)::BIGINT AS total_txns,
+    count(*) FILTER (WHERE r_country OR r_ip OR r_device OR r_type OR r_amount)::BIGINT AS fraud_txns,
+    avg(amount) AS avg_amount, max(amount) AS max_amount, count(*) FILTER (WHERE amount > 50000)::BIGINT AS blocked_txns
+  FROM (SELECT *, {_SQL_RULES} FROM ({ATTACH_PROFILES_SQL})) GROUP BY account_number)
+"""

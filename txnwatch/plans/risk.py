@@ -136,3 +136,36 @@ CURRENT_MEDIAN_BY_LEVEL_SQL = f"""
 SELECT risk_level, median(avg_amount) AS median_avg_amount
 FROM ({SQL_CUSTOMER_RISK}) GROUP BY risk_level
 """
+
+
+def fraud_rate_by_prior_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of flagged transactions by the level the customer had just before."""
+    return ops.fraud_rate_by_prior_level(transactions(spark, base_dir, _HISTORY_INPUT))
+
+
+FRAUD_RATE_BY_PRIOR_LEVEL_SQL = f"""
+SELECT prior_level, txns, fraud_txns, ((fraud_txns * 20000 + txns) // (2 * txns)) / 100.0 AS fraud_percentage FROM (
+  SELECT prior_level, count(*)::BIGINT AS txns, sum(flagged)::BIGINT AS fraud_txns FROM (
+    SELECT lag(level) OVER c AS prior_level, fraud_txns - lag(fraud_txns, 1, 0) OVER c AS flagged
+    FROM (SELECT *, {SQL_RISK_LEVEL} AS level FROM ({_SQL_RUNNING}))
+    WINDOW c AS (PARTITION BY name, account_number ORDER BY step))
+  GROUP BY prior_level)
+"""
+
+
+def transactions_after_block(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: what still went through after its first blocked transaction."""
+    return ops.transactions_after_block(transactions(spark, base_dir, ["transaction_id", "transaction_time", "account_number", "amount"]))
+
+
+TRANSACTIONS_AFTER_BLOCK_SQL = f"""
+WITH t AS (SELECT DISTINCT transaction_id, account_number, amount, {SQL_EVENT_TS} AS event_ts FROM bank_txns),
+b AS (SELECT account_number, min(event_ts) AS blocked_at FROM t WHERE amount > 50000 AND event_ts IS NOT NULL GROUP BY 1)
+SELECT account_number, blocked_at, count(t.event_ts)::BIGINT AS later_txns, coalesce(sum(amount), 0.0) AS later_amount,
+  (count(*) FILTER (WHERE amount > 50000))::BIGINT AS later_blocked_txns
+FROM b LEFT JOIN t USING (account_number)
+WHERE event_ts > blocked_at GROUP BY 1, 2
+UNION ALL
+SELECT account_number, blocked_at, 0, 0.0, 0 FROM b
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.account_number = b.account_number AND event_ts > blocked_at)
+"""

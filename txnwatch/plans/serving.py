@@ -137,6 +137,19 @@ FROM risk_index
 """
 
 
+def high_risk_search_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The High Risk documents as printed lines with their transaction counts."""
+    docs = ops.documents_at_level(_risk_docs(spark, base_dir))
+    return docs.select("doc_id", ops.risk_totals_line(docs).alias("line"))
+
+
+HIGH_RISK_SEARCH_REPORT_SQL = f"""
+SELECT doc_id, line || ' |  Total Txns: ' || coalesce(total_txns::VARCHAR, 'None')
+  || ' | Fraud Txns: $' || coalesce(fraud_txns || '.00', 'None') AS line
+FROM ({RISK_REPORT_LINES_SQL}) JOIN risk_index USING (doc_id) WHERE risk_level = 'High Risk'
+"""
+
+
 def blocked_report_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each blocked document as the one-line text of the blocked monitor."""
     docs = _blocked_docs(spark, base_dir)

@@ -75,10 +75,10 @@ FROM {sql_decoded_transactions()} WHERE amount > 50000
 
 
 def risk_history_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One risk row per streamed transaction, from keyed state."""
+    """One risk row per streamed transaction, in arrival order."""
     out, ck = _dirs(spark, "risk_history_stream")
     jobs.start_risk_history(jobs.transaction_stream(spark, base_dir), out, ck).wait()
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).drop("batch_id")
 
 
 RISK_HISTORY_STREAM_SQL = f"""
@@ -94,6 +94,23 @@ FROM (
 """
 
 
+def high_risk_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per customer, at the streamed transaction that made them high risk,
+    each handed to a spool-folder sender."""
+    out, ck = _dirs(spark, "high_risk_alert_stream")
+    jobs.start_high_risk_alerts(jobs.transaction_stream(spark, base_dir), out, ck, alerts.FolderSender(out + "_spool")).wait()
+    return spark.read.parquet(f"{out}/alerts").drop("batch_id")
+
+
+HIGH_RISK_ALERT_STREAM_SQL = f"""
+SELECT msg_seq, name, account_number, total_txns::BIGINT AS total_txns, fraud_txns::BIGINT AS fraud_txns, avg_amount
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, account_number ORDER BY total_txns) AS place
+  FROM ({RISK_HISTORY_STREAM_SQL}) WHERE risk_level = 'High Risk')
+WHERE place = 1
+"""
+
+
 def high_risk_monitor_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every High Risk document indexed into the risk store, reported once."""
     use_utc(spark)
@@ -149,6 +166,14 @@ def fraud_job_all_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "output string, path string, checkpoint string, rows long, batches int, late_rows long")
 
 
+def fraud_job_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The records that the metrics, risk and blocking jobs leave in their topics."""
+    runs = jobs.start_fraud_job(spark, base_dir, new_run_dir(spark, "fraud_job_topic_records"))
+    for r in runs.values():
+        r.wait()
+    return jobs.read_fraud_job_records(spark, runs)
+
+
 # --- streaming loaders ----------------------------------------------------------------
 
 def land_transaction_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,22 +8,19 @@ is run again after a failure replaces its own output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from txnwatch.config import DEFAULTS, RiskThresholds
+from txnwatch.config import DEFAULTS, HIGH_RISK, RiskThresholds
 from txnwatch.functions.core import is_flagged, risk_level
 from txnwatch.operators import alerts, metrics, risk, transactions
 from txnwatch.schemas import BLOCKED_FIELDS, RISK_FIELDS
-from txnwatch.session import ship_package, use_utc
+from txnwatch.session import use_utc
 from txnwatch.sources import messages as msg
 from txnwatch.sources.sinks import newest_version, to_wire_json, write_batch_once
 from txnwatch.sources.tables import read_table_stream, read_topic_stream
@@ -163,65 +160,62 @@ def read_blocked_messages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- risk history --------------------------------------------------------------------------------
 
-HISTORY_OUT = T.StructType([
-    T.StructField("msg_seq", T.LongType()), T.StructField("name", T.StringType()),
-    T.StructField("account_number", T.StringType()), T.StructField("total_txns", T.LongType()),
-    T.StructField("fraud_txns", T.LongType()), T.StructField("avg_amount", T.DoubleType()),
-    T.StructField("max_amount", T.DoubleType()),
-])
-HISTORY_STATE = T.StructType([
-    T.StructField("n", T.LongType()), T.StructField("f", T.LongType()), T.StructField("s", T.DoubleType()),
-    T.StructField("c", T.LongType()), T.StructField("m", T.DoubleType()),
-])
-
-
-def _advance_history(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per customer: continues the running totals from the state over this
-    micro-batch's rows in arrival order, emitting one row per message."""
-    n, f, s, c, m = state.get if state.exists else (0, 0, 0.0, 0, None)
-    parts = list(chunks)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    seq = pdf["msg_seq"].to_numpy()
-    order = np.lexsort((seq, pdf["ingest_ts"].to_numpy()))
-    seq = seq[order]
-    amt = pdf["amount"].to_numpy(dtype="float64", na_value=np.nan)[order]
-    flg = pdf["_f"].to_numpy(dtype="int64")[order]
-    has = ~np.isnan(amt)
-    tot = n + np.arange(1, len(seq) + 1)
-    fr = f + np.cumsum(flg)
-    cs = s + np.cumsum(np.where(has, amt, 0.0))
-    cc = c + np.cumsum(has)
-    cm = np.maximum.accumulate(np.where(has, amt, -np.inf))
-    if m is not None and not np.isnan(m):
-        cm = np.maximum(cm, m)
-    last_max = None if np.isneginf(cm[-1]) else float(cm[-1])
-    state.update((int(tot[-1]), int(fr[-1]), float(cs[-1]), int(cc[-1]), last_max))
-    with np.errstate(invalid="ignore", divide="ignore"):
-        avg = np.where(cc > 0, cs / cc, np.nan)
-    yield pd.DataFrame({
-        "msg_seq": seq, "name": [key[0]] * len(seq), "account_number": [key[1]] * len(seq),
-        "total_txns": tot, "fraud_txns": fr, "avg_amount": avg,
-        "max_amount": np.where(np.isneginf(cm), np.nan, cm),
-    }, copy=False)
+def _start_history(tx: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], once: bool, every: str,
+                   t: RiskThresholds) -> StreamingQuery:
+    """Hands ``handle`` each micro-batch as one risk row per transaction, in arrival
+    order, continuing each customer's totals from the batches before.
+
+    The totals (five numbers per customer) are a versioned table beside the checkpoint,
+    written after the batch was handled; a batch run again starts from the same version.
+    """
+    arrived = tx.select("msg_seq", "ingest_ts", *risk.CUSTOMER, "amount", "fraud_flags")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"{checkpoint}/customer_totals"
+        opening = latest_snapshot(spark, folder, before=batch_id)
+        rows = batch.persist()
+        try:
+            handle(risk.running_risk(rows, order=("ingest_ts", "msg_seq"), t=t, opening=opening), batch_id)
+            write_batch_once(spark, risk.customer_sums(rows, opening), f"{folder}/v={batch_id}")
+        finally:
+            rows.unpersist()
+
+    return _trigger(arrived.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), once, every).start()
 
 
 def start_risk_history(tx: DataFrame, out_dir: str, checkpoint: str, once: bool = True, every: str = "5 seconds",
                        t: RiskThresholds = DEFAULTS) -> StreamRun:
-    """One risk row per streamed transaction, continuing each customer's totals
-    from keyed state (count, flagged, sum, amounts, max: five numbers per customer).
+    """One risk row per streamed transaction: the customer's totals and level right
+    after it, one folder per micro-batch."""
+    columns = ["msg_seq", *risk.CUSTOMER, "total_txns", "fraud_txns", "avg_amount", "risk_level"]
+
+    def write(history: DataFrame, batch_id: int) -> None:
+        write_batch_once(history.sparkSession, history.select(*columns), f"{out_dir}/batch_id={batch_id}")
+
+    return StreamRun(_start_history(tx, checkpoint, write, once, every, t), out_dir, checkpoint)
+
 
-    A streaming job cannot run an analytic window, so the state function carries
-    the running totals between micro-batches; within a batch it orders a customer's
-    rows by arrival. Appended through the file sink.
+HIGH_RISK_ALERT = ["msg_seq", *risk.CUSTOMER, "total_txns", "fraud_txns", "avg_amount"]
+
+
+def start_high_risk_alerts(tx: DataFrame, out_dir: str, checkpoint: str, send: Callable[[dict], None], once: bool = True,
+                           every: str = "5 seconds", t: RiskThresholds = DEFAULTS) -> StreamRun:
+    """Alerts once on each customer, at the transaction that makes them high risk.
+
+    A customer never leaves that level, so the alert is due where the level before was
+    another one. Alerts go to ``<out_dir>/alerts`` and the outcome of handing each to
+    ``send`` to ``<out_dir>/status``; a failed send is recorded and the rest go on.
+    Alerts of a batch that broke off while sending are handed over again, with the same
+    msg_seq.
     """
-    ship_package()
-    rows = tx.select("msg_seq", "ingest_ts", *risk.CUSTOMER, "amount", is_flagged("fraud_flags").cast("long").alias("_f"))
-    hist = rows.groupBy(*risk.CUSTOMER).applyInPandasWithState(
-        _advance_history, HISTORY_OUT, HISTORY_STATE, "append", GroupStateTimeout.NoTimeout)
-    out = hist.withColumn("risk_level", risk_level("fraud_txns", "max_amount", "avg_amount", t)).drop("max_amount")
-    w = (out.writeStream.outputMode("append").format("parquet").option("path", out_dir)
-         .option("checkpointLocation", checkpoint))
-    return StreamRun(_trigger(w, once, every).start(), out_dir, checkpoint)
+    def alert(history: DataFrame, batch_id: int) -> None:
+        spark, path = history.sparkSession, f"{out_dir}/alerts/batch_id={batch_id}"
+        due = history.where((F.col("risk_level") == HIGH_RISK) & F.coalesce(F.col("prev_level") != HIGH_RISK, F.lit(True)))
+        write_batch_once(spark, due.select(*HIGH_RISK_ALERT), path)
+        status = alerts.deliver(spark.read.parquet(path), send, "high_risk", HIGH_RISK_ALERT)
+        write_batch_once(spark, status, f"{out_dir}/status/batch_id={batch_id}")
+
+    return StreamRun(_start_history(tx, checkpoint, alert, once, every, t), out_dir, checkpoint)
 
 
 # --- store monitors -------------------------------------------------------------------------------
@@ -289,3 +283,18 @@ def start_fraud_job(spark: SparkSession, source_dir: str, out_root: str, once: b
     return {name: starts[name](transaction_stream(spark, source_dir), f"{out_root}/{name}",
                                f"{out_root}/checkpoints/{name}", once=once, every=every, t=t)
             for name in FRAUD_JOB_OUTPUTS}
+
+
+def read_fraud_job_records(spark: SparkSession, runs: dict[str, StreamRun]) -> DataFrame:
+    """What the fraud job left in its outputs, as keyed JSON records per topic; of the
+    risk records, each customer's last."""
+    out = {name: run.output for name, run in runs.items()}
+    no_key = F.lit(None).cast("string").alias("msg_key")
+    windows = spark.read.text(out["fraud_dashboard"]).select(no_key, F.col("value").alias("msg_value"))
+    log = msg.decode_fields(spark.read.parquet(out["customer_risk"]), RISK_FIELDS, keep=("batch_id", "msg_key", "msg_value"))
+    rated = (log.groupBy(*risk.CUSTOMER).agg(F.max(F.struct("batch_id", "msg_key", "msg_value")).alias("_last"))
+             .select("_last.msg_key", "_last.msg_value"))
+    blocked = spark.read.parquet(out["blocked_customers"]).select("msg_key", "msg_value")
+    topics = {"fraud_dashboard": windows, "customer_risk": rated, "blocked_customers": blocked}
+    parts = [df.select(F.lit(name).alias("topic"), "msg_key", "msg_value") for name, df in topics.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

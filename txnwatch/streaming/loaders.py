@@ -76,11 +76,7 @@ def merge_changelog_batch(spark: SparkSession, batch: DataFrame, table_dir: str,
     msg_seq). Deletions are kept as markers so that an older message arriving
     later cannot bring a deleted account back.
     """
-    key = F.try_parse_json("msg_key")
-    acct = F.when(F.schema_of_variant(F.variant_get(key, "$['Account Number']", "variant")) == "STRING",
-                  F.variant_get(key, "$['Account Number']", "string"))
-    b = batch.withColumn("account_number", acct).where(
-        F.col("account_number").isNotNull() & (F.col("msg_value").isNull() | msg.is_object("msg_value")))
+    b = ops.keyed_by_account(batch)
     v = msg.wire_values(RISK_FIELDS)
     wire = {n: (w, t) for n, w, t in RISK_FIELDS}
     rows = b.select("account_number", "ingest_ts", "msg_seq", F.col("msg_value").isNull().alias("deleted"),
