@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from txnwatch.operators import profiles
+from txnwatch.schemas import TOPIC_SCHEMA
 from txnwatch.sources import messages as msg
 from txnwatch.streaming import loaders
 
@@ -139,3 +140,10 @@ def test_batch_landing_rerun_adds_nothing(spark, scratch, data_dir):
     assert landed.count() == landed.select("msg_seq").distinct().count() == msg.decode_transactions(topic).count()
     q = spark.read.parquet(q_path)
     assert q.count() == q.select("msg_seq").distinct().count() == msg.rejected_messages(topic).count()
+
+
+def test_loaders_take_a_stream_of_messages(spark, scratch):
+    _put(f"{scratch}/src", "other_name", 0, [(1, 1, None, '{"Name": "Ann"}'), (2, 2, None, "[1]")])
+    messages = spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{scratch}/src")
+    loaders.start_document_load(spark, messages, "blocked_topic", f"{scratch}/out", f"{scratch}/ck").wait()
+    assert [(r.msg_seq, r.name) for r in spark.read.parquet(f"{scratch}/out/documents").collect()] == [(1, "Ann")]

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from txnwatch.operators import alerts, topics
+from txnwatch.plans.topics import backfill_dashboard
 from txnwatch.sources import messages as msg
 
 ENVELOPE = "msg_seq long, topic_partition int, topic_offset long, ingest_ts timestamp, msg_key string, msg_value string"
@@ -165,3 +166,16 @@ def test_names_overwritten(spark):
                                "msg_seq long, msg_key string, msg_value string").withColumn("ingest_ts", F.lit("2026-03-02").cast("timestamp"))
     assert sorted(map(tuple, topics.names_overwritten(df).collect())) == [
         ("A", 2, "Bo", "Low Risk", "High Risk", True), ("C", 2, "Ed", None, None, False)]
+
+
+def test_backfill_replaces_only_the_replayed_span(spark, scratch):
+    def messages(*events):
+        # Made-up transactions, each (hour, amount).
+        return _topic(spark, [json.dumps({"Transaction Time": f"2026-03-02 {h:02d}:00:00", "Current Transaction Amount": a}) for h, a in events])
+
+    table = f"{scratch}/metrics"
+    backfill_dashboard(spark, messages((8, 20000.0), (10, 20000.0), (11, 20000.0), (12, 20000.0)), table)
+    backfill_dashboard(spark, messages((10, 1.0), (11, 20000.0), (11, 20000.0)), table)
+    counts = {r.win_start.hour: r.metric_value
+              for r in spark.read.parquet(table).where("metric_type = 'high_risk_txn_count'").collect()}
+    assert counts == {8: 1.0, 11: 2.0, 12: 1.0}

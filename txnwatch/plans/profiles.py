@@ -108,9 +108,12 @@ UNION ALL SELECT 'none', count(*) FILTER (WHERE NOT (r_country OR r_ip OR r_devi
 
 
 def publish_flagged_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Card events attached to profiles, flagged, and rendered as wire messages."""
+    """Card events attached to profiles, flagged, and appended as wire messages to a
+    topic folder."""
     events = ops.attach_profiles(_activity(spark, base_dir), _profiles(spark, base_dir))
-    return ops.publish_messages(events)
+    topic = new_run_dir(spark, "publish_flagged_transactions") + "/txn_topic.parquet"
+    ops.publish_messages(events).write.mode("append").parquet(topic)
+    return spark.read.parquet(topic)
 
 
 def rate_card_events(events: DataFrame, out_dir: str) -> DataFrame:

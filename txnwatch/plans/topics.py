@@ -18,9 +18,9 @@ from txnwatch.plans.common import (
 )
 from txnwatch.plans.transactions import sql_dashboard
 from txnwatch.schemas import TOPIC_SCHEMA, TRANSACTION_COLUMNS
-from txnwatch.session import new_run_dir, use_utc
+from txnwatch.session import new_run_dir, shared_root, use_utc
 from txnwatch.sources import messages as msg
-from txnwatch.sources.sinks import append_new
+from txnwatch.sources.sinks import append_new, read_if_exists
 from txnwatch.sources.tables import read_table
 
 TOPICS = ["txn_topic", "risk_changelog", "blocked_topic"]
@@ -72,13 +72,21 @@ SQL_TOPIC_WITH_TS = f"(SELECT * FROM {sql_decoded_transactions()} WHERE event_ts
 # --- dashboard backfill --------------------------------------------------------------
 
 def backfill_dashboard(spark: SparkSession, messages: DataFrame, table: str, size: str = "1 minute") -> str:
-    """Replays the transaction topic into long-form metrics over every window, with
-    no watermark, overwriting only the dates present in the replay (dynamic
-    partition overwrite), so other dates of the metric table stay."""
-    tx = msg.decode_transactions(messages)
-    out = metrics.dashboard_metrics(tx, size).withColumn("win_date", F.to_date("win_start"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("win_date").parquet(table))
+    """Replays the transaction topic into long-form metrics over every window, with no
+    watermark, and replaces the windows of the replayed span (first to last) in the
+    metric table; the table's other windows stay, as do dates without a new window."""
+    shared_root(spark)
+    new = metrics.dashboard_metrics(msg.decode_transactions(messages), size).checkpoint()
+    old = read_if_exists(spark, table)
+    if old is not None:
+        first, last = new.agg(F.min("win_start"), F.max("win_start")).first()
+        # Only whole dates can be replaced, so what the replayed dates hold outside the
+        # span is written again; stored first, since its files go.
+        rest = old.where(F.col("win_date").between(F.to_date(F.lit(first)), F.to_date(F.lit(last)))
+                         & ~F.col("win_start").between(F.lit(first), F.lit(last)))
+        new = new.unionByName(rest.select(new.columns).checkpoint())
+    (new.withColumn("win_date", F.to_date("win_start")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("win_date").parquet(table))
     return table
 
 

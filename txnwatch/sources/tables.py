@@ -22,6 +22,15 @@ def read_topic_stream(spark: SparkSession, base_dir: str, name: str, max_files_p
     return read_table_stream(spark, base_dir, name, TOPIC_SCHEMA, max_files_per_trigger)
 
 
+def topic_messages(spark: SparkSession, source: str | DataFrame, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The messages of topic ``name`` as a stream: ``source`` itself when it is one
+    already, such as :func:`txnwatch.sources.kafka.read_kafka_stream` gives, else the
+    topic's table below that folder."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_topic_stream(spark, source, name, max_files_per_trigger)
+
+
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams a table of ``base_dir``: everything named ``<name>.parquet`` or
     ``<name>-*.parquet`` (later arrivals), each a file or a folder of part files."""

@@ -23,7 +23,7 @@ from txnwatch.schemas import BLOCKED_FIELDS, RISK_FIELDS
 from txnwatch.session import use_utc
 from txnwatch.sources import messages as msg
 from txnwatch.sources.sinks import newest_version, to_wire_json, write_batch_once
-from txnwatch.sources.tables import read_table_stream, read_topic_stream
+from txnwatch.sources.tables import read_table_stream, topic_messages
 
 METRICS_SCHEMA = "win_start timestamp, metric_type string, metric_key string, metric_value double"
 
@@ -51,11 +51,11 @@ def _trigger(writer, once: bool, every: str):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
 
 
-def transaction_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def transaction_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """The transaction topic folder as a stream of decoded transactions with
     msg_seq, ingest_ts and event_ts; undecodable messages are skipped."""
     use_utc(spark)
-    m = read_topic_stream(spark, source_dir, "txn_topic", max_files_per_trigger)
+    m = topic_messages(spark, source, "txn_topic", max_files_per_trigger)
     return msg.decode_transactions(m, keep=("msg_seq", "ingest_ts"))
 
 
@@ -244,14 +244,14 @@ def latest_snapshot(spark: SparkSession, feed_dir: str, before: int | None = Non
     return spark.read.parquet(f"{feed_dir}/v={top}")
 
 
-def start_recent_feed(spark: SparkSession, source_dir: str, feed_dir: str, checkpoint: str, n: int = 10,
+def start_recent_feed(spark: SparkSession, source: str | DataFrame, feed_dir: str, checkpoint: str, n: int = 10,
                       once: bool = True, every: str = "3 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
     """Keeps the ``n``-row blocked feed current: after each trigger the snapshot is
     replaced by the newest ``n`` of the previous snapshot and the new messages.
     Snapshots are versioned by batch id, so a replayed batch rewrites its own
     version and a restart continues from the last one."""
     use_utc(spark)
-    m = read_topic_stream(spark, source_dir, "blocked_topic", max_files_per_trigger)
+    m = topic_messages(spark, source, "blocked_topic", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = alerts.feed_rows(batch)
@@ -270,7 +270,7 @@ def start_recent_feed(spark: SparkSession, source_dir: str, feed_dir: str, check
 FRAUD_JOB_OUTPUTS = ("fraud_dashboard", "customer_risk", "blocked_customers")
 
 
-def start_fraud_job(spark: SparkSession, source_dir: str, out_root: str, once: bool = True,
+def start_fraud_job(spark: SparkSession, source: str | DataFrame, out_root: str, once: bool = True,
                     every: str = "5 seconds", t: RiskThresholds = DEFAULTS) -> dict[str, StreamRun]:
     """Starts the metrics, risk and blocking jobs over one transaction source.
 
@@ -280,7 +280,7 @@ def start_fraud_job(spark: SparkSession, source_dir: str, out_root: str, once: b
     """
     starts = {"fraud_dashboard": start_dashboard, "customer_risk": start_customer_risk,
               "blocked_customers": start_blocked}
-    return {name: starts[name](transaction_stream(spark, source_dir), f"{out_root}/{name}",
+    return {name: starts[name](transaction_stream(spark, source), f"{out_root}/{name}",
                                f"{out_root}/checkpoints/{name}", once=once, every=every, t=t)
             for name in FRAUD_JOB_OUTPUTS}
 

@@ -4,7 +4,8 @@ publishing flagged transactions.
 
 Each writes per micro-batch into folders keyed by the batch id in overwrite mode
 (or through the file sink), so a batch run again after a failure replaces its own
-output, and a restart continues after the last committed batch.
+output, and a restart continues after the last committed batch. ``source`` is a folder
+of topic tables or a stream of messages, such as from a broker.
 """
 
 from __future__ import annotations
@@ -20,20 +21,20 @@ from txnwatch.schemas import CARD_ACTIVITY_COLUMNS, RISK_FIELDS, TRANSACTION_COL
 from txnwatch.session import use_utc
 from txnwatch.sources import messages as msg
 from txnwatch.sources.sinks import read_if_exists, write_batch_once
-from txnwatch.sources.tables import read_table_stream, read_topic_stream
+from txnwatch.sources.tables import read_table_stream, topic_messages
 from txnwatch.streaming.jobs import StreamRun, _trigger, latest_snapshot
 
 LANDED = ["msg_seq", "event_ts", *TRANSACTION_COLUMNS]
 
 
-def start_landing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, once: bool = True,
+def start_landing(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str, once: bool = True,
                   every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
     """Lands the transaction topic: typed rows to ``<out_dir>/transactions``
     partitioned by event date (then batch), undecodable messages to
     ``<out_dir>/quarantine``. Only the partitions of the running batch are
     overwritten, so a replayed batch lands nothing twice."""
     use_utc(spark)
-    m = read_topic_stream(spark, source_dir, "txn_topic", max_files_per_trigger)
+    m = topic_messages(spark, source, "txn_topic", max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         landed = (msg.decode_transactions(batch).select(*LANDED)
@@ -46,7 +47,7 @@ def start_landing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
     return StreamRun(_trigger(w, once, every).start(), out_dir, checkpoint)
 
 
-def start_document_load(spark: SparkSession, source_dir: str, topic: str, out_dir: str, checkpoint: str,
+def start_document_load(spark: SparkSession, source: str | DataFrame, topic: str, out_dir: str, checkpoint: str,
                         once: bool = True, every: str = "5 seconds",
                         max_files_per_trigger: int | None = None) -> StreamRun:
     """Loads ``risk_changelog`` or ``blocked_topic`` into serving documents at
@@ -55,7 +56,7 @@ def start_document_load(spark: SparkSession, source_dir: str, topic: str, out_di
     ``<out_dir>/quarantine``."""
     use_utc(spark)
     to_docs = {"risk_changelog": ops.risk_documents, "blocked_topic": ops.blocked_documents}[topic]
-    m = read_topic_stream(spark, source_dir, topic, max_files_per_trigger)
+    m = topic_messages(spark, source, topic, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.sparkSession, to_docs(batch), f"{out_dir}/documents/batch_id={batch_id}")
@@ -89,13 +90,13 @@ def merge_changelog_batch(spark: SparkSession, batch: DataFrame, table_dir: str,
     write_batch_once(spark, cur, f"{table_dir}/v={version}")
 
 
-def start_changelog_merge(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, once: bool = True,
+def start_changelog_merge(spark: SparkSession, source: str | DataFrame, table_dir: str, checkpoint: str, once: bool = True,
                           every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
     """Keeps a current risk table keyed by account from the risk changelog: last
     write wins, tombstones delete. Restarts continue after the last merged batch;
     a replayed batch rewrites its own version."""
     use_utc(spark)
-    m = read_topic_stream(spark, source_dir, "risk_changelog", max_files_per_trigger)
+    m = topic_messages(spark, source, "risk_changelog", max_files_per_trigger)
     w = m.writeStream.foreachBatch(lambda b, i: merge_changelog_batch(spark, b, table_dir, i)).option(
         "checkpointLocation", checkpoint)
     return StreamRun(_trigger(w, once, every).start(), table_dir, checkpoint)
@@ -116,15 +117,15 @@ CHANNELS = {
 }
 
 
-def start_email_alerts(spark: SparkSession, source_dir: str, status_dir: str, checkpoint: str,
+def start_email_alerts(spark: SparkSession, source: str | DataFrame, status_dir: str, checkpoint: str,
                        send: Callable[[dict], None], start: str = "latest", once: bool = True,
                        every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
     """E-mail alerts: :func:`start_alerts` on the e-mail channel."""
-    return start_alerts(spark, source_dir, status_dir, checkpoint, send, "email", start, once, every,
+    return start_alerts(spark, source, status_dir, checkpoint, send, "email", start, once, every,
                         max_files_per_trigger)
 
 
-def start_alerts(spark: SparkSession, source_dir: str, status_dir: str, checkpoint: str,
+def start_alerts(spark: SparkSession, source: str | DataFrame, status_dir: str, checkpoint: str,
                  send: Callable[[dict], None], channel: str = "email", start: str = "latest", once: bool = True,
                  every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
     """Renders alerts of ``channel`` ('email': selected messages, rendered mail;
@@ -134,7 +135,8 @@ def start_alerts(spark: SparkSession, source_dir: str, status_dir: str, checkpoi
     With ``start='latest'`` a first launch skips the messages already in the topic:
     the position it starts from is written next to the checkpoint and read back on
     restart, so a restart resumes after the last handed-over batch, not from the
-    newest message. Delivery is at least once if a batch fails halfway; msg_seq is
+    newest message. A ``source`` that is a stream starts where the stream does.
+    Delivery is at least once if a batch fails halfway; msg_seq is
     handed to the sender as an idempotency key.
     """
     use_utc(spark)
@@ -142,14 +144,14 @@ def start_alerts(spark: SparkSession, source_dir: str, status_dir: str, checkpoi
     pos = read_if_exists(spark, pos_dir)
     if pos is None:
         first = -1
-        if start == "latest":
-            existing = read_if_exists(spark, source_dir + "/blocked_topic*.parquet")
+        if start == "latest" and isinstance(source, str):
+            existing = read_if_exists(spark, source + "/blocked_topic*.parquet")
             newest = None if existing is None else existing.agg(F.max("msg_seq")).first()[0]
             first = -1 if newest is None else newest
         write_batch_once(spark, spark.createDataFrame([(first,)], "after_msg_seq long"), pos_dir)
         pos = spark.read.parquet(pos_dir)
     after = pos.first()[0]
-    m = read_topic_stream(spark, source_dir, "blocked_topic", max_files_per_trigger).where(F.col("msg_seq") > after)
+    m = topic_messages(spark, source, "blocked_topic", max_files_per_trigger).where(F.col("msg_seq") > after)
 
     build, payload = CHANNELS[channel]
 
