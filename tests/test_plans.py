@@ -47,15 +47,14 @@ def test_scans_read_only_needed_columns(spark, base):
                            ["account_number", "amount", "fraud_flags", "name"] for s in schemas)
 
 
-def test_history_windows_are_split_by_chunk(spark, base):
+def test_history_windows_are_split_by_partition(spark, base):
     plan = _plan(risk.risk_history(spark, base))
     specs = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
-    assert specs
-    # Every window over rows is partitioned by the chunk key; the only window
-    # partitioned by customer alone runs over the table of chunk totals.
-    for spec in specs:
-        assert "_kn" in spec
-    assert any("_cnum" in spec for spec in specs)
+    # The windows over rows are the ones ordered by time; each stays inside one slice of
+    # the range partitioning. The others run over one row per slice.
+    over_rows = [s for s in specs if "event_ts" in s]
+    assert over_rows and all(s.startswith("_slice#") for s in over_rows)
+    assert all("_slice#" in s for s in specs)
 
 
 def test_metrics_shuffle_once(spark, base):
