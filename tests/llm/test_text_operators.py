@@ -77,6 +77,14 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, size):
     assert all(r.kept == (r.component_id == i) for i, r in got.items())
 
 
+def test_near_duplicates_of_rows_without_and_with_repeated_ids(spark):
+    text, other = " ".join(WORDS[:30]), " ".join(WORDS[30:60])
+    rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (None, None)]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, DOCS), 5, 80).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, 0, True), (0, 0, 0, True), (1, 26, 1, True), (1, 26, 1, True), (2, 26, 1, False), (2, 26, 2, True)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], DOCS)).collect() == []
 

@@ -60,7 +60,8 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                  pa.array(np.array(b, U64).view(np.int64)), pa.array(sig, pa.binary())],
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sketch, SKETCH)
+    named = F.when(F.col("doc_id").isNotNull(), F.col("text").cast("string")).alias("text")
+    return docs.select(F.col("doc_id").cast("long"), named).mapInArrow(sketch, SKETCH)
 
 
 def _coordinate_keys(signatures: pa.Array) -> np.ndarray:
@@ -234,8 +235,10 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     shingles, runs of ``words_per_shingle`` lower-cased words (a shorter text is one
     run). ``component_id`` is the smallest ``doc_id`` reachable over links, and that
     document alone is ``kept``. Null and empty texts, and texts without words, have no
-    shingles, link with nothing and are kept. ``docs`` needs a ``doc_id`` without repeats
-    and a ``text``; other columns are ignored. An empty table gives an empty result.
+    shingles, link with nothing and are kept; so do rows without a ``doc_id``, whose
+    ``component_id`` is null. A repeated ``doc_id`` gives a row each time, judged by that
+    row's text. Columns other than ``doc_id`` and ``text`` are ignored. An empty table gives
+    an empty result.
     """
     spark = docs.sparkSession
     ship_package()
@@ -254,4 +257,4 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
                 .select(*same, F.coalesce("component", "node").alias("component")))
     return (sketch.drop("signature").join(class_of, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("component_id") == F.col("doc_id")))
+            .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))

@@ -81,7 +81,7 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     """``(vec_id, unit)``, the unit vector as bytes of doubles; null where a vector is
-    null, empty or zero, or has a null or non-finite component."""
+    null, empty or zero, has a null or non-finite component, or has no id."""
     def normalise(batches):
         for batch in batches:
             out = []
@@ -95,8 +95,8 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
                 out.append(unit)
             yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(out, pa.binary())], ["vec_id", "unit"])
 
-    return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(
-        normalise, "vec_id long, unit binary")
+    named = F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast("array<double>")).alias("embedding")
+    return vectors.select(F.col("vec_id").cast("long"), named).mapInArrow(normalise, "vec_id long, unit binary")
 
 
 def vector_links(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999) -> DataFrame:
@@ -106,7 +106,8 @@ def vector_links(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     is at least ``threshold``. ``n_links`` counts the vectors linked directly,
     ``component_id`` is the smallest ``vec_id`` reachable, and ``kept`` marks that vector.
     Null, empty and zero vectors, and those with null or non-finite components, have no
-    links; vectors of different lengths never link. Equal vectors are compared once and
+    links; nor have rows without a ``vec_id``, whose ``component_id`` is null and which are
+    kept. Vectors of different lengths never link. Equal vectors are compared once and
     counted as often as they occur. ``recall`` is the share of links that the traversal
     aims to find if close neighbours differ in no preferred direction.
     """
@@ -135,7 +136,7 @@ def vector_links(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     return (units.join(classes, "unit", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def _compare(distinct: DataFrame, width: int, rows: int, threshold: float, recall: float) -> DataFrame:
