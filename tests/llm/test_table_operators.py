@@ -36,6 +36,13 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert vectors.vector_links(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
 
 
+def test_vector_links_of_rows_without_and_with_repeated_ids(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (None, [1.0, 0.0]), (None, None)]
+    got = vectors.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, 0, True), (0, 0, 0, True), (1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
+
+
 def test_components_of_chains_stars_and_odd_links(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3), (41, 10), (10, 41)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -57,6 +64,15 @@ def test_sampled_tokens_reach_the_target_shares(spark):
     assert all(abs(kept[k] / kept.sum() - v) < 0.05 for k, v in want.items())
 
 
+def test_a_stray_source_does_not_thin_out_the_others(spark):
+    rows = [(i, "word " * 20, "web" if i % 4 else "books", "en") for i in range(2000)]
+    schema = "doc_id long, text string, source string, lang string"
+    before, after = (sampling_rates(spark.createDataFrame(r, schema), topic=F.lit("all")).toPandas()
+                     for r in (rows, [*rows, (5000, "one page", "stray", "xx")]))
+    assert after[after.source == "stray"].probability.item() == 1
+    assert after.probability.sum() > 0.95 * before.probability.sum()
+
+
 def test_mixing_odd_and_empty_tables(spark):
     schema = "doc_id long, text string, source string, lang string"
     odd = spark.createDataFrame([(1, None, None, None), (1, "", "a", "en"), (None, "x y", None, "en"), (3, "x", "a", "en"), (3, "x", "a", "en")], schema)
@@ -111,6 +127,12 @@ def test_pipeline_keeps_what_each_stage_should(spark, data_dir):
     assert corpus_pipeline.run(spark, folder).count() == before
     odd = spark.createDataFrame([(1, None, None, None, None), (2, "", "en", "a", 0), (3, "same words here", "en", "a", 1),
                                  (4, "same words here", None, None, 1)], docs.schema)
+    words = "a repeated row of more than five words"
+    odd = odd.union(spark.createDataFrame([(5, words, "en", "a", 1)] * 2 + [(None, words, "en", "a", 1)] * 2, docs.schema))
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["near-duplicates"](spark, odd, folder).select("doc_id", "text").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, words), (1, ""), (2, ""), (3, "same words here"), (5, words)]
+    assert stages["language"](spark, odd.withColumn("lang", F.lit(None).cast("string")), folder).count() == odd.count()
     for _, stage in corpus_pipeline.STAGES:
-        assert stage(spark, odd, folder).count() <= 4
+        assert stage(spark, odd, folder).count() <= odd.count()
         assert stage(spark, odd.limit(0), folder).count() == 0
