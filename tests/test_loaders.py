@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from txnwatch.operators import profiles
 from txnwatch.schemas import TOPIC_SCHEMA
@@ -50,6 +51,19 @@ def test_changelog_merge_resumes_and_reruns(spark, scratch):
     assert sorted(tuple(r) for r in loaders.current_risk_table(spark, table).collect()) == first
 
 
+def test_batch_merge_takes_only_messages_after_the_last_one(spark, scratch):
+    src, table = f"{scratch}/src", f"{scratch}/current"
+    _put(src, "risk_changelog", 0, [(1, 1, _key("A"), _risk("a", 1)), (2, 2, _key("B"), _risk("b", 1))])
+    read = lambda: spark.read.parquet(f"{src}/risk_changelog*.parquet")
+    first = loaders.merge_changelog(spark, read(), table).collect()
+    assert sorted((r.account_number, r.total_txns) for r in first) == [("A", 1), ("B", 1)]
+    _put(src, "risk_changelog", 1, [(3, 3, _key("A"), _risk("a", 2)), (4, 4, _key("B"), None)])
+    for _ in range(2):  # merging again changes nothing
+        assert [(r.account_number, r.total_txns) for r in loaders.merge_changelog(spark, read(), table).collect()] == [("A", 2)]
+    late = read().where("msg_seq = 1").withColumn("ingest_ts", F.expr("ingest_ts + interval 1 day"))
+    assert loaders.merge_changelog(spark, late, table).collect()[0].total_txns == 2  # already merged, so not read again
+
+
 def test_landing_restart_adds_no_duplicates(spark, scratch, data_dir):
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
     table = pq.read_table(f"{data_dir}/odd/txn_topic.parquet")

@@ -22,6 +22,7 @@ from txnwatch.session import new_run_dir, shared_root, use_utc
 from txnwatch.sources import messages as msg
 from txnwatch.sources.sinks import append_new, read_if_exists
 from txnwatch.sources.tables import read_table
+from txnwatch.streaming.loaders import merge_changelog
 
 TOPICS = ["txn_topic", "risk_changelog", "blocked_topic"]
 
@@ -260,9 +261,11 @@ FROM blocked_topic WHERE {SQL_IS_OBJECT}
 """
 
 
-def compact_risk_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current risk table: last write per account, tombstones delete."""
-    return ops.compact_changelog(_topic(spark, base_dir, "risk_changelog"))
+def compact_risk_changelog(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Merges the changelog into the current risk table at ``table`` (a fresh one unless
+    named) and returns it: last write per account, tombstones delete."""
+    return merge_changelog(spark, _topic(spark, base_dir, "risk_changelog"),
+                           table or new_run_dir(spark, "compact_risk_changelog"))
 
 
 COMPACT_RISK_CHANGELOG_SQL = f"""

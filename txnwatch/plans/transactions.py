@@ -39,9 +39,9 @@ def flagged_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
 FLAGGED_TRANSACTIONS_SQL = f"SELECT {_SQL_ALL_COLUMNS} FROM bank_txns WHERE {SQL_FLAGGED}"
 
 
-def high_value_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The transactions above 10,000, flagged or not."""
-    return ops.high_value_transactions(transactions(spark, base_dir, TRANSACTION_COLUMNS))
+def high_value_transactions(spark: SparkSession, base_dir: str, over: float = 10_000) -> DataFrame:
+    """The transactions above ``over``, flagged or not."""
+    return ops.high_value_transactions(transactions(spark, base_dir, TRANSACTION_COLUMNS), over)
 
 
 HIGH_VALUE_TRANSACTIONS_SQL = f"SELECT {_SQL_ALL_COLUMNS} FROM bank_txns WHERE amount > 10000"
@@ -119,9 +119,9 @@ SELECT win_start, 'fraud_percentage_by_card', card_type, {_SQL_PCT} FROM (
 DASHBOARD_METRICS_SQL = sql_dashboard("1 minute")
 
 
-def dashboard_wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per ten-minute window: device fraud counts x high-value count x card shares."""
-    return m.dashboard_wide(_with_ts(spark, base_dir, _METRIC_INPUT), "10 minutes")
+def dashboard_wide(spark: SparkSession, base_dir: str, size: str = "10 minutes") -> DataFrame:
+    """Per window of ``size``: device fraud counts x high-value count x card shares."""
+    return m.dashboard_wide(_with_ts(spark, base_dir, _METRIC_INPUT), size)
 
 
 def sql_wide(width: str, source: str = _SQL_TX_TS) -> str:

@@ -20,7 +20,7 @@ from txnwatch.operators import topics as ops
 from txnwatch.schemas import CARD_ACTIVITY_COLUMNS, RISK_FIELDS, TRANSACTION_COLUMNS
 from txnwatch.session import use_utc
 from txnwatch.sources import messages as msg
-from txnwatch.sources.sinks import read_if_exists, write_batch_once
+from txnwatch.sources.sinks import newest_version, read_if_exists, write_batch_once
 from txnwatch.sources.tables import read_table_stream, topic_messages
 from txnwatch.streaming.jobs import StreamRun, _trigger, latest_snapshot
 
@@ -90,6 +90,27 @@ def merge_changelog_batch(spark: SparkSession, batch: DataFrame, table_dir: str,
     write_batch_once(spark, cur, f"{table_dir}/v={version}")
 
 
+def merge_changelog(spark: SparkSession, messages: DataFrame, table_dir: str) -> DataFrame:
+    """Merges the messages that came after the last merge into the current risk table at
+    ``table_dir`` (created if absent), as one new version, and returns the table.
+
+    How far each partition of the topic was merged is kept in ``<table_dir>/merged``, written
+    after the table: a run that breaks off between the two merges the same messages again,
+    which changes nothing.
+    """
+    merged = latest_snapshot(spark, f"{table_dir}/merged")
+    new, offsets = messages, messages.select("topic_partition", "topic_offset")
+    if merged is not None:
+        offsets = offsets.union(merged.select(offsets.columns))
+        done = merged.withColumnRenamed("topic_offset", "done")
+        new = messages.join(done, "topic_partition", "left").where("done is null or topic_offset > done").drop("done")
+    version = (newest_version(spark, table_dir) or 0) + 1
+    merge_changelog_batch(spark, new, table_dir, version)
+    write_batch_once(spark, offsets.groupBy("topic_partition").agg(F.max("topic_offset").alias("topic_offset")),
+                     f"{table_dir}/merged/v={version}")
+    return current_risk_table(spark, table_dir)
+
+
 def start_changelog_merge(spark: SparkSession, source: str | DataFrame, table_dir: str, checkpoint: str, once: bool = True,
                           every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
     """Keeps a current risk table keyed by account from the risk changelog: last
