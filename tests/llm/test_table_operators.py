@@ -96,6 +96,17 @@ def test_conversations_from_nested_quotes(spark):
     assert links == {(2, 1, 1): 1, (3, 1, 2): 1, (3, 2, 1): 1, (4, 1, 1): 2}
 
 
+def test_common_lines_do_not_tie_answers_to_strangers(spark):
+    # Made-up mail: many messages say "ok" or "and"; every answer quotes one of them.
+    rows = [
+        (1, 10, "ok"), (2, 20, "Lunch at noon?"), (3, 30, "ok\n> Lunch at noon?"), (4, 30, "ok\n> Tea?"), (5, 40, "See you\n> ok\n>> Lunch at noon?"),
+        (6, 50, "and\nthe red boat\nok"), (7, 60, "and"), (8, 61, "ok"), (9, 70, "Sold\n> and\n> the red boat"), (10, 80, "Good\n> ok"),
+        (11, 90, "Wrapped\n> the\n> red boat sank"), (12, 85, "The red boat sank"),
+    ]
+    got = {r.message_id: r.parent_id for r in reply_conversations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()}
+    assert got == {1: None, 2: None, 3: 2, 4: None, 5: 3, 6: None, 7: None, 8: None, 9: 6, 10: 8, 11: 12, 12: None}
+
+
 def test_a_long_chain_of_answers_is_one_conversation(spark):
     rows = [(i, i, f"answer {i}\n> answer {i - 1}") for i in range(1, 70)]
     got = reply_conversations(spark.createDataFrame(rows, "message_id long, sent_at long, text string")).collect()
