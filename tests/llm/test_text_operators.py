@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from txnwatch.llm import minhash
 from txnwatch.llm.benchmark_leaks import aligned, benchmark_leaks, with_leaks
 from txnwatch.llm.edited_counts import apply_edits, with_token_trees
@@ -85,6 +86,16 @@ def test_near_duplicates_of_rows_without_and_with_repeated_ids(spark):
         (0, 0, 0, True), (0, 0, 0, True), (1, 26, 1, True), (1, 26, 1, True), (2, 26, 1, False), (2, 26, 2, True)]
 
 
+def test_near_duplicates_of_a_repeated_id_are_judged_by_text(spark):
+    text, other = " ".join(WORDS[:40]), " ".join(WORDS[40:80])
+    rows = [(1, text), (2, text + " end"), (2, other)]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, DOCS), 5, 80).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got) == [(1, 36, 1, True), (2, 36, 2, True), (2, 37, 1, False)]
+    unnamed = [(None, text), (None, text + " end"), (None, other)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(unnamed, DOCS), "").collect()
+    assert len(kept) == 2 and other in {r.text for r in kept} and all(r.doc_id is None for r in kept)
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], DOCS)).collect() == []
 

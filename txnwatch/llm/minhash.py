@@ -44,6 +44,12 @@ def text_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(h[at[i]:at[i + 1]])
 
 
+def set_hash(s: np.ndarray) -> tuple[int, int]:
+    """A 128-bit hash of a shingle set, as two signed numbers."""
+    both = np.array([np.bitwise_xor.reduce(s), np.add.reduce(s * (s | U64(1)), dtype=U64)], U64)
+    return tuple(both.view(np.int64).tolist())
+
+
 def sketches(docs: DataFrame, size: int) -> DataFrame:
     """Per document: the size of its shingle set, a 128-bit hash of the set and its signature."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,13 +57,14 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
             n, a, b, sig = [], [], [], []
             for s in text_sets(batch["text"], size):
                 n.append(len(s))
-                a.append(np.bitwise_xor.reduce(s))
-                b.append(np.add.reduce(s * (s | U64(1)), dtype=U64))
+                first, second = set_hash(s)
+                a.append(first)
+                b.append(second)
                 low = (s[:, None] * MULTIPLIERS).min(axis=0) if len(s) else np.zeros(COORDINATES, U64)
                 sig.append((low >> U64(32)).astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(np.array(a, U64).view(np.int64)),
-                 pa.array(np.array(b, U64).view(np.int64)), pa.array(sig, pa.binary())],
+                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(a, pa.int64()),
+                 pa.array(b, pa.int64()), pa.array(sig, pa.binary())],
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
     named = F.when(F.col("doc_id").isNotNull(), F.col("text").cast("string")).alias("text")
@@ -108,19 +115,19 @@ def _postings(sets: DataFrame, lengths: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.take_along_axis(keys, order, 1).ravel()[listed]),
                  pa.array(np.repeat(np.log2(n).sum(axis=1), kept)[listed]),
-                 pa.array(np.repeat(batch["doc_id"].to_numpy(), kept)[listed]),
+                 pa.array(np.repeat(batch["node"].to_numpy(), kept)[listed]),
                  pa.array(np.repeat(batch["n_shingles"].to_numpy(), kept)[listed])],
-                ["key", "centre", "doc_id", "n_shingles"])
+                ["key", "centre", "node", "n_shingles"])
 
-    return sets.select("doc_id", "n_shingles", "signature").mapInArrow(
-        post, "key long, centre double, doc_id long, n_shingles long")
+    return sets.select("node", "n_shingles", "signature").mapInArrow(
+        post, "key long, centre double, node long, n_shingles long")
 
 
 def _clusters(postings: DataFrame) -> DataFrame:
-    """``(cluster, doc_id)``: the documents of all lists led by the same central document."""
-    lists = (postings.groupBy("key").agg(F.max(F.struct("centre", "doc_id")).alias("lead"), F.count("*").alias("n"))
-             .where("n > 1").select("key", F.col("lead.doc_id").alias("cluster")))
-    return postings.join(lists, "key").select("cluster", "doc_id", "n_shingles").distinct()
+    """``(cluster, node)``: the documents of all lists led by the same central document."""
+    lists = (postings.groupBy("key").agg(F.max(F.struct("centre", "node")).alias("lead"), F.count("*").alias("n"))
+             .where("n > 1").select("key", F.col("lead.node").alias("cluster")))
+    return postings.join(lists, "key").select("cluster", "node", "n_shingles").distinct()
 
 
 def _in_blocks(members: DataFrame, weight: Column, capacity: int) -> DataFrame:
@@ -128,7 +135,7 @@ def _in_blocks(members: DataFrame, weight: Column, capacity: int) -> DataFrame:
     blocks, and each member goes to every pair of blocks that its own is part of."""
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum(weight) / capacity).cast("int").alias("blocks"))
     return (members.join(blocks, "cluster")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "blocks"))
 
@@ -160,7 +167,7 @@ def _colliding_members(clusters: DataFrame, sets: DataFrame) -> DataFrame:
         def rows():
             for batch in batches:
                 key = zip(*(batch[c].to_pylist() for c in ("cluster", "i", "j")), strict=True)
-                yield from zip(key, *(batch[c].to_pylist() for c in ("doc_id", "n_shingles", "block", "signature")), strict=True)
+                yield from zip(key, *(batch[c].to_pylist() for c in ("node", "n_shingles", "block", "signature")), strict=True)
 
         out = []
         for (cluster, _, _), group in groupby(rows(), key=lambda r: r[0]):
@@ -170,11 +177,11 @@ def _colliding_members(clusters: DataFrame, sets: DataFrame) -> DataFrame:
                 near = colliding_pairs(flat, np.array(sides)).any(axis=1)
                 out += [(cluster, ids[x], sizes[x]) for x in np.flatnonzero(near)]
         columns = list(zip(*out, strict=True)) or [[]] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["cluster", "doc_id", "n_shingles"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["cluster", "node", "n_shingles"])
 
-    signed = clusters.join(sets.select("doc_id", "signature"), "doc_id")
+    signed = clusters.join(sets.select("node", "signature"), "node")
     return _by_group(_in_blocks(signed, F.lit(1), BLOCK_ROWS)).mapInArrow(
-        collide, "cluster long, doc_id long, n_shingles long").distinct()
+        collide, "cluster long, node long, n_shingles long").distinct()
 
 
 def spanning_links(sets: list[np.ndarray], signatures: np.ndarray, sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -202,18 +209,21 @@ def spanning_links(sets: list[np.ndarray], signatures: np.ndarray, sides: np.nda
     return found
 
 
-def _links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed links ``(a, b)`` inside all clusters."""
+def _links(members: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed links ``(a, b)`` between the sets inside all clusters."""
     def link(batches):
         def rows():
             for batch in batches:
                 key = zip(*(batch[c].to_pylist() for c in ("cluster", "i", "j")), strict=True)
-                yield from zip(key, batch["doc_id"].to_pylist(), batch["block"].to_pylist(),
-                               text_sets(batch["text"], size), strict=True)
+                wanted = zip(batch["set_a"].to_pylist(), batch["set_b"].to_pylist(), strict=True)
+                for k, node, block, want, s in zip(key, batch["node"].to_pylist(), batch["block"].to_pylist(), wanted,
+                                                   text_sets(batch["text"], size), strict=True):
+                    if set_hash(s) == want:  # a repeated id also brings its other texts
+                        yield k, node, block, s
 
         a, b = [], []
         for _, group in groupby(rows(), key=lambda r: r[0]):
-            _, ids, sides, sets = zip(*group, strict=True)
+            _, ids, sides, sets = zip(*{r[1]: r for r in group}.values(), strict=True)
             if len(ids) < 2:
                 continue
             low = np.array([(s[:, None] * MULTIPLIERS).min(axis=0) for s in sets]) >> U64(32)
@@ -223,7 +233,8 @@ def _links(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = _in_blocks(members, F.col("n_shingles") + 500, BLOCK_SHINGLES)
+    named = members.join(sets.select("node", "doc_id", "set_a", "set_b"), "node")
+    blocks = _in_blocks(named, F.col("n_shingles") + 500, BLOCK_SHINGLES)
     # The members grow with the input, so they are never sent whole to every task.
     return _by_group(blocks.join(texts.hint("merge"), "doc_id")).mapInArrow(link, "a long, b long")
 
@@ -248,13 +259,15 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     same = ["n_shingles", "set_a", "set_b"]
     groups = (sketch.where("n_shingles > 0").groupBy(*same)
               .agg(F.min(F.struct("doc_id", "signature")).alias("first")))
-    groups.select(*same, "first.*").write.parquet(f"{run}/sets")
+    # Sets are numbered, as one id may stand for several texts. Stored once, so the numbers stay.
+    groups.select(*same, "first.*", F.monotonically_increasing_id().alias("node")).write.parquet(f"{run}/sets")
     sets = spark.read.parquet(f"{run}/sets")
     _colliding_members(_clusters(_postings(sets, _posting_lengths(sets))), sets).write.parquet(f"{run}/members")
-    links = _links(spark.read.parquet(f"{run}/members"), docs, words_per_shingle, percent)
+    links = _links(spark.read.parquet(f"{run}/members"), sets, docs, words_per_shingle, percent)
     component = connected_components(links)
-    class_of = (sets.select(*same, F.col("doc_id").alias("node")).join(component, "node", "left")
-                .select(*same, F.coalesce("component", "node").alias("component")))
+    placed = sets.join(component, "node", "left").select(*same, "doc_id", F.coalesce("component", "node").alias("group"))
+    names = placed.groupBy("group").agg(F.min("doc_id").alias("component"))
+    class_of = placed.join(names, "group").select(*same, "component")
     return (sketch.drop("signature").join(class_of, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
