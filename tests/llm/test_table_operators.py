@@ -9,7 +9,7 @@ import corpus_pipeline
 from txnwatch.llm import vectors
 from txnwatch.llm.components import connected_components
 from txnwatch.llm.fixity import audit_replicas, write_hash_trees
-from txnwatch.llm.mixing import sampling_rates, with_topics
+from txnwatch.llm.mixing import sampled_documents, sampling_rates
 from txnwatch.llm.quotations import quotation_links, reply_conversations
 
 
@@ -79,7 +79,7 @@ def test_topics_follow_the_whole_text_and_not_its_heading(spark):
     rng = np.random.default_rng(3)
     rows = [(i, "Introduction\n" + " ".join(rng.choice(subjects[i % 2], 30)) + " and the") for i in range(80)]
     docs = spark.createDataFrame([*rows, (100, None), (101, "")], "doc_id long, text string")
-    got = {r.doc_id: r.topic for r in with_topics(docs, topics=2).collect()}
+    got = {r.doc_id: r.topic for r in sampling_rates(docs, {"topic": 1.0}, topics=2).collect()}
     assert got[100] == got[101] == "topic-none"
     assert len({got[i] for i in range(0, 80, 2)}) == len({got[i] for i in range(1, 80, 2)}) == 1 and got[0] != got[1]
 

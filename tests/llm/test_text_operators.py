@@ -23,7 +23,7 @@ from txnwatch.llm.token_files import open_part, token_file_digests, write_token_
 DOCS = "doc_id long, text string"
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu", "re") for b in ("sa", "no", "vi", "du") for c in ("r", "n", "st", "l", "")]
 ODD_TEXTS = [None, "", " \n\t ", "x", "x", "'", "  two  spaces 's  ", "ünï çødé 漢字 ½ ٣ 😀", "don't we'll 'lless", "a\x00b \x85 \r\n",
-             "<|endoftext|> text", "word " * 20_000]
+             "<|endoftext|> text", "a <|endoftext|><|endoftext|>  's <|endoftext", "|>", "word " * 20_000]
 
 
 def prose(rng: random.Random, n: int, words=WORDS) -> str:
@@ -108,7 +108,6 @@ def test_token_files_round_trip(spark, scratch):
     vocabulary = read_tokenizer()
     index = write_token_files(spark.createDataFrame(rows, DOCS).repartition(5), f"{scratch}/tokens", vocabulary)
     library = Tokenizer.from_str(vocabulary)
-    library.encode_special_tokens = True
     want, start = [], 0
     for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]

@@ -7,7 +7,9 @@ yet is encoded by the tokenizers library and remembered.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import sys
 import unicodedata
 from itertools import chain
@@ -126,30 +128,36 @@ class HashIndex:
         self.size += len(hashes)
 
 
-class PretokenEncoder:
-    """Encodes slices of texts; what it has met stays in the worker process."""
-
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
+class PieceEncoder:
+    """Encodes slices of texts cut into pieces that no token crosses. Each distinct piece is
+    encoded once; what it has met stays in the worker process."""
 
+    def __init__(self, vocabulary: str | bytes):
         # A module of its own outlives the task, however this class reached the worker.
         store = sys.modules.setdefault("_pretokens_met", ModuleType("_pretokens_met")).__dict__
-        self.known = store.setdefault(hash(tokenizer_json), {})
+        self.known = store.setdefault(hash(vocabulary), {})
         if "tokenizer" not in self.known:
-            self.known["tokenizer"] = Tokenizer.from_str(tokenizer_json).model
+            self.known["tokenizer"] = self._load(vocabulary)
             self._forget()
 
+    def _load(self, vocabulary: str | bytes):
+        raise NotImplementedError
+
+    def _starts(self, flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Byte positions at which the pieces of a slice of texts start."""
+        raise NotImplementedError
+
+    def _ids(self, pieces: list[bytes]) -> list[list[int]]:
+        raise NotImplementedError
+
     def _forget(self) -> None:
         self.known |= {"at": HashIndex(2 * KEPT_PRETOKENS), "ids": np.zeros(1 << 16, np.uint32), "end": 0,
                        "first": np.zeros(1 << 14, np.int64), "count": np.zeros(1 << 14, np.int64)}
 
     def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
-        """Encodes new pre-tokens with the library's BPE model. Strings of special
-        tokens never reach it whole, so in a text they are ordinary text."""
         k = self.known
-        tokenize = k["tokenizer"].tokenize
         for lo in range(0, len(pieces), 10_000):
-            got = [[t.id for t in tokenize(p.decode("latin-1").translate(ALPHABET))] for p in pieces[lo:lo + 10_000]]
+            got = self._ids(pieces[lo:lo + 10_000])
             count = np.fromiter(map(len, got), np.int64, len(got))
             total, rows, seen = int(count.sum()), len(got), k["at"].size
             while k["end"] + total > len(k["ids"]):
@@ -163,12 +171,12 @@ class PretokenEncoder:
             k["at"].add(hashes[lo:lo + 10_000])
 
     def pretokens(self, flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each pre-token starts, and its number in what has been met."""
+        """Where each piece starts, and its number in what has been met."""
         if not len(flat):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         if self.known["at"].size > KEPT_PRETOKENS:
             self._forget()
-        begin = pretoken_starts(flat, bounds, self.known)
+        begin = self._starts(flat, bounds)
         end = np.append(begin[1:], len(flat))
         which, distinct = pd.factorize(span_hashes(BYTE_VALUES[flat], begin, end) | np.uint64(1))
         met = self.known["at"].find(distinct)
@@ -182,7 +190,7 @@ class PretokenEncoder:
         return begin, met[which]
 
     def counts(self, met: np.ndarray) -> np.ndarray:
-        """Number of ids of each pre-token."""
+        """Number of ids of each piece."""
         return self.known["count"][met]
 
     def encode(self, flat: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,3 +200,37 @@ class PretokenEncoder:
         ends = np.concatenate([[0], np.cumsum(count)])
         at = np.arange(ends[-1]) + np.repeat(self.known["first"][met] - ends[:-1], count)
         return self.known["ids"][at], ends[np.searchsorted(begin, bounds)]
+
+
+class PretokenEncoder(PieceEncoder):
+    """Byte-level BPE. With ``added_tokens``, the strings of the vocabulary's added tokens get
+    their ids wherever they occur, as in the library's plain call; else they are ordinary text."""
+
+    def __init__(self, tokenizer_json: str, added_tokens: bool = False):
+        super().__init__(tokenizer_json)
+        self.added = {}
+        if added_tokens:
+            self.added = {t["content"].encode(): t["id"] for t in json.loads(tokenizer_json)["added_tokens"] or ()}
+
+    def _load(self, vocabulary: str):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(vocabulary).model
+
+    def _starts(self, flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        raw = flat.tobytes() if self.added else b""
+        if not any(t in raw for t in self.added):
+            return pretoken_starts(flat, bounds, self.known)
+        # The text is cut at these tokens first, so on both sides of one a text ends and another starts.
+        longest_first = sorted(self.added, key=len, reverse=True)
+        spans = np.array([m.span() for m in re.finditer(b"|".join(map(re.escape, longest_first)), raw)], np.int64)
+        inside = np.searchsorted(bounds, spans[:, 0], "right") == np.searchsorted(bounds, spans[:, 1], "left")
+        spans = spans[inside]
+        starts = pretoken_starts(flat, np.union1d(bounds, spans), self.known)
+        before = np.searchsorted(spans[:, 0], starts, "left") - 1  # the last token that starts before
+        return starts[(before < 0) | (starts >= np.append(spans[:, 1], 0)[before])]
+
+    def _ids(self, pieces: list[bytes]) -> list[list[int]]:
+        tokenize = self.known["tokenizer"].tokenize
+        return [[self.added[p]] if p in self.added else [t.id for t in tokenize(p.decode("latin-1").translate(ALPHABET))]
+                for p in pieces]

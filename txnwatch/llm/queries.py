@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnwatch.llm.alignment import align_tokenizers, read_pieces
 from txnwatch.llm.benchmark_leaks import benchmark_leaks
+from txnwatch.llm.exact_duplicates import even_spaces, exact_duplicates
 from txnwatch.llm.languages import identify_languages, learn_languages
 from txnwatch.llm.minhash import near_duplicates
 from txnwatch.llm.mixing import sampling_rates
@@ -13,6 +15,7 @@ from txnwatch.llm.pretokens import read_tokenizer
 from txnwatch.llm.quality import learn_quality, score_quality
 from txnwatch.llm.token_files import token_file_digests, write_token_files
 from txnwatch.llm.vectors import vector_links
+from txnwatch.llm.whitening import whitened_vectors
 from txnwatch.session import new_run_dir
 from txnwatch.sources.tables import read_table
 
@@ -64,3 +67,19 @@ def vector_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates(read_table(spark, base_dir, "documents", ["doc_id", "text"]), words_per_shingle=2, percent=80)
+
+
+def tokenizer_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every document."""
+    return align_tokenizers(read_table(spark, base_dir, "documents", ["doc_id", "text"]), read_tokenizer(), read_pieces())
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's coordinates along the eight strongest components, scaled to variance 1."""
+    return whitened_vectors(read_table(spark, base_dir, "embeddings", ["vec_id", "embedding"]), components=8)
+
+
+def equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with the same text, and which of them stays; with the digest of each text."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    return exact_duplicates(docs, {"text_sha256": F.sha2(even_spaces(F.col("text")), 256)})

@@ -37,6 +37,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     """Writes the ids of every whole ``text`` in ascending ``doc_id`` order and returns
     the content of ``parts.json``.
 
+    The ids are those of the library's plain call without special tokens added: the string
+    of an added token in a text gets that token's id.
     A null text counts as empty: only its end id is written. Repeated ids keep all
     their rows; null ids come first. Each task writes files under names of its own
     attempt and reports them, so a task that is run again leaves no trace in
@@ -52,7 +54,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
         part = f"part-{task.partitionId():06d}-{task.taskAttemptId()}"
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
-        encoder = PretokenEncoder(vocabulary.value)
+        encoder = PretokenEncoder(vocabulary.value, added_tokens=True)
         ends, ids_of = [np.zeros(1, np.int64)], []
         with store.open_output_stream(f"{root}/{part}.ids") as out:
             for batch in batches:
