@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from txnwatch.llm import benchmark_leaks as leaks
 from txnwatch.llm import minhash
-from txnwatch.llm.benchmark_leaks import aligned, benchmark_leaks, with_leaks
+from txnwatch.llm.benchmark_leaks import aligned, benchmark_leaks
 from txnwatch.llm.edited_counts import apply_edits, with_token_trees
 from txnwatch.llm.languages import identify_languages, learn_languages
 from txnwatch.llm.pretokens import read_tokenizer
@@ -91,6 +92,9 @@ def test_near_duplicates_of_a_repeated_id_are_judged_by_text(spark):
     rows = [(1, text), (2, text + " end"), (2, other)]
     got = minhash.near_duplicates(spark.createDataFrame(rows, DOCS), 5, 80).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got) == [(1, 36, 1, True), (2, 36, 2, True), (2, 37, 1, False)]
+    rows = [(1, text), (2, text + " end"), (2, other), (3, other + " end")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted(tuple(r) for r in kept) == [(1, text), (2, other)]
     unnamed = [(None, text), (None, text + " end"), (None, other)]
     kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(unnamed, DOCS), "").collect()
     assert len(kept) == 2 and other in {r.text for r in kept} and all(r.doc_id is None for r in kept)
@@ -158,11 +162,38 @@ def test_leaks_survive_small_edits_and_case(spark):
          (23, passage[:100]), (24, f"{passage} {passage}"), (25, short)], DOCS).withColumn("leaks", F.lit(1))
     benchmark = spark.createDataFrame([(1, passage), (2, short), (3, None), (4, "")], "item_id long, text string")
     got = benchmark_leaks(docs, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in got) == [(20, 1), (21, 1), (24, 1), (24, 1)]
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(20, 1), (21, 1), (24, 1), (24, 1), (25, 2)]
     exact = next(r for r in got if r.doc_id == 20)
     assert (exact.edits, exact.start, exact.length) == (0, 2, len(passage))
     assert 0 < next(r for r in got if r.doc_id == 21).edits <= 8
-    assert with_leaks(docs, benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
+    assert benchmark_leaks(docs, benchmark.limit(0)).count() == benchmark_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_leaks_match_a_search_of_every_place(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "BLOCK_BYTES", 300)  # many blocks
+    rng = random.Random(8)
+    letters = lambda t: "".join(c for c in t.lower() if c.isalnum())
+    items = [prose(rng, n) for n in (1, 1, 2, 2, 3, 5, 8, 8, 9, 12, 30, 60)] + ["42", "K-2.5", "  ", "Aa"]
+    texts = [None, "", "42", "142 420", "4 2", "k25", "a a", "aa aa aa"]
+    for _ in range(150):
+        words = prose(rng, rng.randrange(1, 60)).split(" ")
+        words.insert(rng.randrange(len(words) + 1), rng.choice(items).upper() if rng.random() < 0.5 else "42")
+        texts.append(rng.choice([" ", "\n", ", "]).join(words))
+    got = benchmark_leaks(spark.createDataFrame([*enumerate(texts), (2, "42")], DOCS).repartition(3), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), budget=0.0)
+    found = {(r.doc_id, r.item_id) for r in got.collect()}
+    want = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            wanted, here = letters(item), text or ""
+            starts = [k for k in range(len(here)) if here[k].isalnum() and (len(wanted) >= 32 or not k or not here[k - 1].isalnum())]
+            for k in starts if wanted else ():
+                rest, n = "", k
+                while n < len(here) and len(rest) < len(wanted):
+                    rest += letters(here[n])
+                    n += 1
+                if rest == wanted and (len(wanted) >= 32 or n == len(here) or not here[n].isalnum()):
+                    want.add((d, i))
+    assert found == want and len(want) > 150
 
 
 def test_alignment_matches_the_full_table():
@@ -206,6 +237,26 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in identify_languages(spark.createDataFrame(odd, DOCS), nothing).collect()} == {"und"}
 
 
+def test_a_text_has_the_same_languages_beside_any_other(spark):
+    rng = random.Random(7)
+    starts = ["ka", "lo", "mi", "tu", "re", "su", "ni"]
+    tongues = {s: [s + a + b for a in "bdfgk" for b in ("o", "an", "it", "ul")] for s in starts}
+    rows = [(i, prose(rng, rng.choice([1, 60]), tongues[k]), k) for i, k in enumerate(starts * 30)]
+    model = learn_languages(spark.createDataFrame(rows, f"{DOCS}, lang string"))
+    short = [t[:n] for t in ("kabo", "lodan", "x", "mi", "tu fit") for n in (1, 2, 3, 4, 9)]
+    alone = identify_languages(spark.createDataFrame([(i, t) for i, t in enumerate(short)], DOCS).repartition(len(short)), model)
+    want = {r.doc_id: (r.lang_pred, r.score) for r in alone.collect()}
+    for other in ("renul " * 9, "bo", "é"):
+        beside = [p for i, t in enumerate(short) for p in ((i, t), (900, other))]
+        got = identify_languages(spark.createDataFrame(beside, DOCS).coalesce(1), model).where("doc_id < 900").collect()
+        assert {r.doc_id: (r.lang_pred, r.score) for r in got} == want
+    six = spark.createDataFrame([(1, " ".join(prose(rng, 60, tongues[k]) for k in starts[:6]))] * 2 + [(2, prose(rng, 40_000, tongues["ka"]))], DOCS)
+    got = identify_languages(six, model).collect()
+    assert [set(r.languages) for r in got if r.doc_id == 1] == [set(starts[:6])] * 2
+    assert [r.lang_pred for r in got if r.doc_id == 2] == ["ka"]
+    assert identify_languages(six.limit(0), model).collect() == []
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(6)
 

@@ -4,26 +4,31 @@ Texts are compared by their letters and digits alone, lower-cased. A passage of
 characters that was changed by at most ``k`` edits still shares ``n - Q + 1 - k * Q``
 runs of ``Q`` characters with the original (the q-gram lemma), all near one diagonal.
 Shared runs are counted in overlapping diagonal bands; regions that reach the bound are
-aligned with the passage inside the band.
+aligned with the passage inside the band. Short passages must occur unchanged, from the
+start of a word to the end of one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs, parquet
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.llm.text import FOLDED_VALUES, U64, slices
-from txnwatch.session import ship_package
+from txnwatch.llm.text import FOLDED_VALUES, U64, slices, span_hashes, worker_store
+from txnwatch.session import new_run_dir, ship_package
 
 Q = 8
 BUDGET = 0.08  # edits allowed for each character of a passage
-SHORTEST = 32  # passages with fewer letters and digits occur by chance and are not looked for
-BLOCK_BYTES = 4 << 20  # text of the benchmark that is looked for in one pass over the documents
+SHORTEST = 32  # passages with fewer letters and digits must occur unchanged
+BLOCK_BYTES = 2 << 20  # text of the benchmark whose index a worker holds at a time
 FILTER_BITS = 20
 
 # Bytes that are compared: letters, digits and everything outside ASCII; A-Z as a-z.
@@ -58,10 +63,19 @@ class Passages:
     item: np.ndarray
     offset: np.ndarray
     seen: np.ndarray  # filter by a hash's top bits
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by length: sorted hashes of the short passages, and their ids
 
 
 def index_passages(ids: list[int], texts: list[str], budget: float = BUDGET) -> Passages:
     letters = [FOLD[b[COMPARED[b]]].tobytes() for b in (np.frombuffer(t.encode(), np.uint8) for t in texts)]
+    short = {}
+    for size in sorted({len(x) for x in letters if 0 < len(x) < SHORTEST}):
+        mine = [i for i, x in enumerate(letters) if len(x) == size]
+        flat = FOLDED_VALUES[np.frombuffer(b"".join(letters[i] for i in mine), np.uint8)]
+        begin = np.arange(len(mine)) * size
+        hashes = span_hashes(flat, begin, begin + size)
+        order = np.argsort(hashes, kind="stable")
+        short[size] = hashes[order], np.array(ids, np.int64)[mine][order]
     keep = [i for i, x in enumerate(letters) if len(x) >= SHORTEST]
     letters = [letters[i] for i in keep]
     n = np.array([len(x) for x in letters], np.int64)
@@ -76,7 +90,7 @@ def index_passages(ids: list[int], texts: list[str], budget: float = BUDGET) ->
     offsets = np.concatenate([np.zeros(0, np.int64), *[np.arange(s) for s in sizes]])
     return Passages(np.array([ids[i] for i in keep], np.int64), letters, edits, n - Q + 1 - edits * Q,
                     np.maximum(edits + 1, 16), distinct, np.append(first, len(flat)),
-                    np.repeat(np.arange(len(sizes)), sizes)[order], offsets[order], seen)
+                    np.repeat(np.arange(len(sizes)), sizes)[order], offsets[order], seen, short)
 
 
 def aligned(passage: bytes, region: bytes, edits: int) -> tuple[int, int, int] | None:
@@ -110,8 +124,34 @@ def aligned(passage: bytes, region: bytes, edits: int) -> tuple[int, int, int] |
     return int(cost[d]), start, end
 
 
-def find_passages(passages: Passages, flat: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-    """``(text, passage, edits, start, end)`` for a slice of texts, in bytes of the slice."""
+def find_short(passages: Passages, flat: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """``(text, item_id, 0, start, end)`` of the short passages in a slice of texts."""
+    where = np.flatnonzero(COMPARED[flat])
+    if not passages.short or not len(where):
+        return
+    limits = np.searchsorted(where, bounds)
+    first = np.append(np.diff(where, prepend=-2) > 1, True)  # letters that start a word, and the end
+    first[limits] = True
+    begin = np.flatnonzero(first[:-1])
+    text = np.searchsorted(limits, begin, "right") - 1
+    letters = FOLDED_VALUES[flat[where]]
+    last: dict[tuple[int, int], int] = {}
+    for size, (hashes, ids) in passages.short.items():
+        fits = begin + size <= limits[text + 1]
+        fits[fits] = first[begin[fits] + size]
+        at, of = begin[fits], text[fits]
+        found = span_hashes(letters, at, at + size)
+        low, high = np.searchsorted(hashes, found, "left"), np.searchsorted(hashes, found, "right")
+        for i in np.flatnonzero(high > low):
+            for item in ids[low[i]:high[i]].tolist():
+                if at[i] >= last.get((of[i], item), 0):
+                    last[of[i], item] = at[i] + size  # the next occurrence starts after this one
+                    yield int(of[i]), item, 0, int(where[at[i]]), int(where[at[i] + size - 1]) + 1
+
+
+def find_long(passages: Passages, flat: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    """``(text, item_id, edits, start, end)`` of the other passages in a slice of texts, in
+    bytes of the slice."""
     where = np.flatnonzero(COMPARED[flat])
     if not len(passages.grams):
         return
@@ -145,46 +185,86 @@ def find_passages(passages: Passages, flat: np.ndarray, bounds: np.ndarray) -> I
         hit = aligned(passages.letters[i], letters[lo:hi].tobytes(), slack)
         if hit:
             last[t, i] = lo + hit[2]  # the next occurrence starts after this one
-            yield t, i, hit[0], int(where[lo + hit[1]]), int(where[lo + hit[2] - 1]) + 1
+            yield t, int(passages.ids[i]), hit[0], int(where[lo + hit[1]]), int(where[lo + hit[2] - 1]) + 1
+
+
+def store_blocks(benchmark: DataFrame, folder: str) -> list[str]:
+    """Writes the benchmark's passages to files of about ``BLOCK_BYTES`` of text each, or one
+    passage, and returns the files' names."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root)
+        held, size, names = [], 0, []
+
+        def close():
+            names.append(f"block-{task.partitionId()}-{task.taskAttemptId()}-{len(names)}.parquet")
+            with store.open_output_stream(f"{root}/{names[-1]}") as out:
+                parquet.write_table(pa.Table.from_batches(held), out)
+
+        for batch in batches:
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+            row = 0
+            while row < batch.num_rows:
+                before = ends[row - 1] if row else 0
+                stop = min(batch.num_rows, max(row + 1, int(np.searchsorted(ends, before + BLOCK_BYTES - size, "right"))))
+                held.append(batch.slice(row, stop - row))
+                size += int(ends[stop - 1] - before)
+                row = stop
+                if size >= BLOCK_BYTES or row < batch.num_rows:
+                    close()
+                    held, size = [], 0
+        if held:
+            close()
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string())], ["name"])
 
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null and item_id is not null")
+    # Names alone come back: one for each block.
+    return sorted(r["name"] for r in items.repartitionByRange("item_id").mapInArrow(write, "name string").collect())
 
-def passages_in(text: Column, passages: Passages) -> Column:
-    """Every occurrence of a passage in each whole text: an array of ``(item_id, edits, start, length)``."""
+
+def stored_passages(folder: str, name: str, budget: float) -> Passages:
+    """The index of one block. A worker keeps the last one, so a benchmark of one block is
+    indexed once."""
+    last = worker_store("benchmark_block")
+    if last.get("of") != (folder, name, budget):
+        store, root = fs.FileSystem.from_uri(folder)
+        with store.open_input_file(f"{root}/{name}") as f:
+            block = parquet.read_table(f)
+        last["passages"] = index_passages(block["item_id"].to_pylist(), block["text"].to_pylist(), budget)
+        last["of"] = folder, name, budget
+    return last["passages"]
+
+
+def leaks_in(text: Column, benchmark: DataFrame, budget: float = BUDGET) -> Column:
+    """The benchmark passages in each whole text, with at most ``budget`` edits for each of
+    their letters: an array of ``(item_id, edits, start, length)``.
+
+    ``start`` (0-based) and ``length`` are in characters. Null and empty texts hold nothing, and
+    nothing is looked for where a passage is null or has no letter or digit. Passages with fewer
+    than ``SHORTEST`` letters and digits must occur unchanged, as whole words. Repeated items are found
+    each time. The benchmark is stored in blocks, which the tasks read one at a time.
+    """
     ship_package()
+    folder = new_run_dir(benchmark.sparkSession, "benchmark_blocks")
+    names = store_blocks(benchmark, folder)
 
     @F.arrow_udf("array<struct<item_id: long, edits: long, start: long, length: long>>")
     def look(texts: pa.Array) -> pa.Array:
         found: list[list[dict]] = [[] for _ in range(len(texts))]
-        for row, flat, bounds in slices(texts):
-            for t, i, edits, begin, end in find_passages(passages, flat, bounds):
-                start, length = (int(np.count_nonzero((flat[a:b] & 0xC0) != 0x80)) for a, b in ((bounds[t], begin), (begin, end)))
-                found[row + t].append({"item_id": int(passages.ids[i]), "edits": edits, "start": start, "length": length})
+        for name in names:
+            passages = stored_passages(folder, name, budget)
+            for row, flat, bounds in slices(texts):
+                for t, item, edits, begin, end in chain(find_long(passages, flat, bounds), find_short(passages, flat, bounds)):
+                    start, length = (int(np.count_nonzero((flat[a:b] & 0xC0) != 0x80)) for a, b in ((bounds[t], begin), (begin, end)))
+                    found[row + t].append({"item_id": item, "edits": edits, "start": start, "length": length})
         return pa.array(found, pa.list_(pa.struct([(c, pa.int64()) for c in ("item_id", "edits", "start", "length")])))
 
     return look(text.cast("string"))
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, budget: float = BUDGET) -> DataFrame:
-    """``docs`` with a column ``leaks``: the benchmark passages in each document's whole text
-    with at most ``budget`` edits for each of their letters, as ``(item_id, edits, start, length)``.
-
-    ``start`` (0-based) and ``length`` are in characters. Null and empty texts hold nothing,
-    and passages with fewer than ``SHORTEST`` letters and digits are not looked for. The
-    benchmark is indexed in blocks of ``BLOCK_BYTES``, each a step of its own over the texts.
-    """
-    found, ids, texts, held = [], [], [], 0
-    items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text")
-    for item in items.toLocalIterator():
-        ids.append(item["item_id"])
-        texts.append(item["text"])
-        held += len(item["text"].encode())
-        if held >= BLOCK_BYTES:
-            found.append(passages_in(F.col("text"), index_passages(ids, texts, budget)))
-            ids, texts, held = [], [], 0
-    found.append(passages_in(F.col("text"), index_passages(ids, texts, budget)))
-    return docs.withColumn("leaks", F.concat(*found))
-
-
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, budget: float = BUDGET) -> DataFrame:
-    """``(doc_id, item_id, edits, start, length)``: a row for each leak that :func:`with_leaks` finds."""
-    return with_leaks(docs.select("doc_id", "text"), benchmark, budget).select("doc_id", F.inline("leaks"))
+    """``(doc_id, item_id, edits, start, length)``: a row for each passage that :func:`leaks_in`
+    finds in the ``text`` of a row of ``docs``. Repeated rows are searched like others, and other
+    columns are ignored."""
+    return docs.select("doc_id", leaks_in(F.col("text"), benchmark, budget).alias("leaks")).select("doc_id", F.inline("leaks"))

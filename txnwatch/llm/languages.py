@@ -3,7 +3,8 @@
 Each language has the frequencies of its hashed 4-byte n-grams. A text is read as
 short stretches, each written in one language of the text's mixture; expectation
 maximisation finds the proportions, and a further language enters the set only if
-the likelihood it adds outweighs its penalty.
+the likelihood it adds outweighs its penalty. Each text is read alone, with spaces
+after its end, in learning and in prediction.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ GRAM = 4
 BUCKETS = 1 << 16
 STRETCH = 48  # bytes of a stretch
 STEPS = 8  # EM steps for each number of languages
-MOST = 4  # languages of one text at most
 PENALTY = 6.0  # log-likelihood that a further language must add, besides its BIC term
+LANGUAGES = 200  # the most frequent labels are learned; a dirty column can hold any number
 SAMPLE = 4000  # labelled documents of a language that it is learned from, on average
 UNKNOWN = "und"
 
@@ -36,26 +37,33 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def gram_buckets(flat: np.ndarray) -> np.ndarray:
-    """The bucket of the n-gram that starts at each byte but the last few, A-Z as a-z."""
-    values = FOLDED_VALUES[flat]
-    n = len(flat) - GRAM + 1
-    if n <= 0:
+def gram_buckets(flat: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bucket of the n-gram that starts at each byte, A-Z as a-z; behind its end a text
+    goes on with spaces, whatever text comes next."""
+    if not len(flat):
         return np.zeros(0, np.int64)
+    size = np.diff(bounds)
+    at = np.arange(len(flat)) + np.repeat(np.arange(len(size)) * (GRAM - 1), size)
+    values = np.full(len(flat) + len(size) * (GRAM - 1), FOLDED_VALUES[32])
+    values[at] = FOLDED_VALUES[flat]
+    n = len(values) - GRAM + 1
     h = values[:n].copy()
     for k in range(1, GRAM):
         h *= U64(0x9E3779B97F4A7C15)
         h += values[k:k + n]
-    return (h * U64(0xD6E8FEB86659FD93) >> U64(48)).astype(np.int64)
+    return (h[at] * U64(0xD6E8FEB86659FD93) >> U64(48)).astype(np.int64)
 
 
-def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
-    """Learns every non-null ``lang`` of ``docs`` from about ``sample`` of its documents
-    (all, if there are fewer), chosen by a hash of ``doc_id``."""
+def learn_languages(docs: DataFrame, sample: int = SAMPLE, languages: int = LANGUAGES) -> LanguageModel:
+    """Learns the values of ``lang`` in ``docs`` from about ``sample`` documents of each (all,
+    if there are fewer), chosen by a hash of ``doc_id``. Null is no language; beyond
+    ``languages`` values, only the most frequent are learned (ties: the first by name)."""
     ship_package()
     known = docs.where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["n"] for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    most = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(languages)
+    sizes = {r["lang"]: r["n"] for r in most.collect()}
     languages = sorted(sizes)
+    place = {k: i for i, k in enumerate(languages)}
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))])
@@ -66,8 +74,9 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
         for batch in batches:
             lang = batch["lang"].to_pylist()
             for row, flat, bounds in slices(batch["text"]):
+                grams = gram_buckets(flat, bounds)
                 for i in range(len(bounds) - 1):
-                    total[languages.index(lang[row + i])] += np.bincount(gram_buckets(flat[bounds[i]:bounds[i + 1]]), minlength=BUCKETS)
+                    np.add.at(total[place[lang[row + i]]], grams[bounds[i]:bounds[i + 1]], 1)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel()[at])], ["cell", "n"])
 
@@ -102,7 +111,7 @@ def text_mixtures(model: LanguageModel, flat: np.ndarray, bounds: np.ndarray) ->
     at = np.concatenate([[0], np.cumsum(units)])
     text = np.repeat(np.arange(len(lengths)), units)
     begin = bounds[:-1][text] + (np.arange(at[-1]) - at[text]) * STRETCH
-    rows = gram_buckets(np.concatenate([flat, np.full(GRAM - 1, 32, np.uint8)]))
+    rows = gram_buckets(flat, bounds)
     scores = np.zeros((len(begin), len(model.languages)))
     filled = np.flatnonzero(begin < bounds[1:][text])
     if len(filled):
@@ -110,17 +119,19 @@ def text_mixtures(model: LanguageModel, flat: np.ndarray, bounds: np.ndarray) ->
             scores[filled, k] = np.add.reduceat(model.weights[:, k][rows], begin[filled])
     every = np.ones((len(lengths), len(model.languages)))
     full, _ = _mixtures(scores, text, at, every)
-    order = np.argsort(-full, axis=1, kind="stable")
-    rank = np.argsort(order, axis=1, kind="stable")
-    best, best_value = None, None
-    for m in range(1, min(MOST, len(model.languages)) + 1):
-        share, value = _mixtures(scores, text, at, (rank < m).astype(float))
-        value = value - (m - 1) * (PENALTY + 0.5 * np.log(units))
-        if best is None:
-            best, best_value = share, value
-        else:
-            better = value > best_value
-            best[better], best_value[better] = share[better], value[better]
+    rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1, kind="stable")
+    best, value = _mixtures(scores, text, at, (rank < 1).astype(float))
+    rising = np.arange(len(lengths))  # texts whose last further language was worth its penalty
+    for m in range(2, len(model.languages) + 1):
+        mine = np.isin(text, rising)
+        begins = np.concatenate([[0], np.cumsum(units[rising])])
+        share, now = _mixtures(scores[mine], np.repeat(np.arange(len(rising)), units[rising]), begins, (rank[rising] < m).astype(float))
+        now = now - (m - 1) * (PENALTY + 0.5 * np.log(units[rising]))
+        better = now > value[rising]
+        rising = rising[better]
+        best[rising], value[rising] = share[better], now[better]
+        if not len(rising):
+            break
     return best
 
 

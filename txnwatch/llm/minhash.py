@@ -32,7 +32,7 @@ RARITY_BUCKETS = 1 << 18  # size of the table of posting-list lengths that every
 BLOCK_ROWS = 3000  # documents of one block of a cluster when collisions are counted
 BLOCK_SHINGLES = 1 << 20  # shingles of one block when sets are compared
 
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature binary"
+SKETCH = "doc_id long, text_key long, n_shingles long, set_a long, set_b long, signature binary"
 MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, COORDINATES, dtype=np.uint64) * U64(2) + U64(1)
 
 
@@ -50,6 +50,11 @@ def set_hash(s: np.ndarray) -> tuple[int, int]:
     return tuple(both.view(np.int64).tolist())
 
 
+def text_key(text: Column) -> Column:
+    """Tells apart the rows of a repeated id by their texts."""
+    return F.xxhash64(text.cast("string"))
+
+
 def sketches(docs: DataFrame, size: int) -> DataFrame:
     """Per document: the size of its shingle set, a 128-bit hash of the set and its signature."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,12 +68,12 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                 low = (s[:, None] * MULTIPLIERS).min(axis=0) if len(s) else np.zeros(COORDINATES, U64)
                 sig.append((low >> U64(32)).astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(a, pa.int64()),
+                [batch["doc_id"], batch["text_key"], pa.array(n, pa.int64()), pa.array(a, pa.int64()),
                  pa.array(b, pa.int64()), pa.array(sig, pa.binary())],
-                ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
+                ["doc_id", "text_key", "n_shingles", "set_a", "set_b", "signature"])
 
     named = F.when(F.col("doc_id").isNotNull(), F.col("text").cast("string")).alias("text")
-    return docs.select(F.col("doc_id").cast("long"), named).mapInArrow(sketch, SKETCH)
+    return docs.select(F.col("doc_id").cast("long"), named, text_key(F.col("text")).alias("text_key")).mapInArrow(sketch, SKETCH)
 
 
 def _coordinate_keys(signatures: pa.Array) -> np.ndarray:
@@ -240,7 +245,7 @@ def _links(members: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for every document.
+    """``(doc_id, n_shingles, component_id, kept, text_key)`` for every document.
 
     Two documents are linked when 100 * common >= ``percent`` * all of their distinct
     shingles, runs of ``words_per_shingle`` lower-cased words (a shorter text is one
@@ -248,7 +253,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     document alone is ``kept``. Null and empty texts, and texts without words, have no
     shingles, link with nothing and are kept; so do rows without a ``doc_id``, whose
     ``component_id`` is null. A repeated ``doc_id`` gives a row each time, judged by that
-    row's text. Columns other than ``doc_id`` and ``text`` are ignored. An empty table gives
+    row's text, which :func:`text_key` names. Columns other than ``doc_id`` and ``text`` are ignored. An empty table gives
     an empty result.
     """
     spark = docs.sparkSession
@@ -269,5 +274,5 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     names = placed.groupBy("group").agg(F.min("doc_id").alias("component"))
     class_of = placed.join(names, "group").select(*same, "component")
     return (sketch.drop("signature").join(class_of, same, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
+            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "text_key")
+            .select("doc_id", "n_shingles", "component_id", F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept"), "text_key"))

@@ -10,15 +10,13 @@ from __future__ import annotations
 import json
 import os
 import re
-import sys
 import unicodedata
 from itertools import chain
-from types import ModuleType
 
 import numpy as np
 import pandas as pd
 
-from txnwatch.llm.text import BYTE_VALUES, span_hashes
+from txnwatch.llm.text import BYTE_VALUES, span_hashes, worker_store
 
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
 # Unicode white space.
@@ -133,9 +131,7 @@ class PieceEncoder:
     encoded once; what it has met stays in the worker process."""
 
     def __init__(self, vocabulary: str | bytes):
-        # A module of its own outlives the task, however this class reached the worker.
-        store = sys.modules.setdefault("_pretokens_met", ModuleType("_pretokens_met")).__dict__
-        self.known = store.setdefault(hash(vocabulary), {})
+        self.known = worker_store("pieces_met").setdefault(hash(vocabulary), {})
         if "tokenizer" not in self.known:
             self.known["tokenizer"] = self._load(vocabulary)
             self._forget()

@@ -7,7 +7,9 @@ bytes for each byte of a slice; a slice is ``SLICE_BYTES`` long, or one text.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,12 @@ FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
+def worker_store(name: str) -> dict:
+    """A dict that stays in the worker process from task to task. It lives in a module of
+    its own, which outlives the task however the caller's code reached the worker."""
+    return sys.modules.setdefault(f"_txnwatch_{name}", ModuleType(name)).__dict__
+
+
 _powers: dict[int, np.ndarray] = {}
 
 
