@@ -23,12 +23,15 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return fs.exists(marker)
 
 
+def folder_names(spark: SparkSession, folder: str) -> list[str]:
+    """What lies in a folder, by name; nothing if it isn't there."""
+    fs, root = _hadoop_path(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+
+
 def newest_version(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
     """The highest committed ``v=<number>`` of a versioned table, from the folder names alone."""
-    fs, root = _hadoop_path(spark, folder)
-    if not fs.exists(root):
-        return None
-    names = [f.getPath().getName() for f in fs.listStatus(root)]
+    names = folder_names(spark, folder)
     versions = sorted((int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit()), reverse=True)
     return next((v for v in versions if (before is None or v < before) and is_committed(spark, f"{folder}/v={v}")), None)
 

@@ -22,6 +22,7 @@ from txnwatch.operators import alerts, metrics, risk, transactions
 from txnwatch.schemas import BLOCKED_FIELDS, RISK_FIELDS
 from txnwatch.session import use_utc
 from txnwatch.sources import messages as msg
+from txnwatch.sources.keyed_table import KeyedTable
 from txnwatch.sources.sinks import newest_version, to_wire_json, write_batch_once
 from txnwatch.sources.tables import read_table_stream, topic_messages
 
@@ -160,23 +161,29 @@ def read_blocked_messages(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- risk history --------------------------------------------------------------------------------
 
+def customer_totals_table(spark: SparkSession, checkpoint: str) -> KeyedTable:
+    """The running totals that a history stream keeps beside its checkpoint."""
+    return KeyedTable(spark, f"{checkpoint}/customer_totals", risk.CUSTOMER)
+
+
 def _start_history(tx: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], once: bool, every: str,
                    t: RiskThresholds) -> StreamingQuery:
     """Hands ``handle`` each micro-batch as one risk row per transaction, in arrival
     order, continuing each customer's totals from the batches before.
 
-    The totals (five numbers per customer) are a versioned table beside the checkpoint,
-    written after the batch was handled; a batch run again starts from the same version.
+    The totals (five numbers per customer) are a keyed table beside the checkpoint. A batch
+    reads and writes those of its own customers, after it was handled; a batch run again
+    starts from the same totals.
     """
     arrived = tx.select("msg_seq", "ingest_ts", *risk.CUSTOMER, "amount", "fraud_flags")
+    totals = customer_totals_table(tx.sparkSession, checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark, folder = batch.sparkSession, f"{checkpoint}/customer_totals"
-        opening = latest_snapshot(spark, folder, before=batch_id)
         rows = batch.persist()
         try:
+            opening = totals.lookup(rows, before=batch_id)
             handle(risk.running_risk(rows, order=("ingest_ts", "msg_seq"), t=t, opening=opening), batch_id)
-            write_batch_once(spark, risk.customer_sums(rows, opening), f"{folder}/v={batch_id}")
+            totals.write(risk.customer_sums(rows, opening), batch_id)
         finally:
             rows.unpersist()
 

@@ -20,7 +20,8 @@ from txnwatch.operators import topics as ops
 from txnwatch.schemas import CARD_ACTIVITY_COLUMNS, RISK_FIELDS, TRANSACTION_COLUMNS
 from txnwatch.session import use_utc
 from txnwatch.sources import messages as msg
-from txnwatch.sources.sinks import newest_version, read_if_exists, write_batch_once
+from txnwatch.sources.keyed_table import KeyedTable
+from txnwatch.sources.sinks import read_if_exists, write_batch_once
 from txnwatch.sources.tables import read_table_stream, topic_messages
 from txnwatch.streaming.jobs import StreamRun, _trigger, latest_snapshot
 
@@ -69,25 +70,28 @@ def start_document_load(spark: SparkSession, source: str | DataFrame, topic: str
 _RISK_REST = [n for n, _, _ in RISK_FIELDS if n != "account_number"]
 
 
-def merge_changelog_batch(spark: SparkSession, batch: DataFrame, table_dir: str, version: int) -> None:
-    """Merges one batch of changelog messages into the current risk table.
+def risk_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The current risk row of each account, and markers of deleted ones."""
+    return KeyedTable(spark, table_dir, ["account_number"])
 
-    The table is versioned (``v=<batch id>``): the new version is the previous one
-    plus the batch, keeping per account the message latest by (ingest_ts,
-    msg_seq). Deletions are kept as markers so that an older message arriving
-    later cannot bring a deleted account back.
+
+def merge_changelog_batch(batch: DataFrame, table: KeyedTable, version: int) -> None:
+    """Merges one batch of changelog messages into :func:`risk_table`, as one version that
+    holds the accounts of the batch.
+
+    Per account the message latest by (ingest_ts, msg_seq) is kept. Deletions are kept as
+    markers so that an older message arriving later cannot bring a deleted account back.
     """
     b = ops.keyed_by_account(batch)
     v = msg.wire_values(RISK_FIELDS)
     wire = {n: (w, t) for n, w, t in RISK_FIELDS}
     rows = b.select("account_number", "ingest_ts", "msg_seq", F.col("msg_value").isNull().alias("deleted"),
                     *[msg.typed_value(v[wire[c][0]], wire[c][1]).alias(c) for c in _RISK_REST])
-    prev = latest_snapshot(spark, table_dir, before=version)
+    prev = table.lookup(rows, before=version)
     if prev is not None:
-        rows = rows.unionByName(prev.select(*rows.columns))
+        rows = rows.unionByName(prev)
     last = rows.groupBy("account_number").agg(F.max(F.struct("ingest_ts", "msg_seq", "deleted", *_RISK_REST)).alias("_l"))
-    cur = last.select("account_number", *[F.col(f"_l.{c}").alias(c) for c in ["ingest_ts", "msg_seq", "deleted", *_RISK_REST]])
-    write_batch_once(spark, cur, f"{table_dir}/v={version}")
+    table.write(last.select("account_number", *[F.col(f"_l.{c}").alias(c) for c in ["ingest_ts", "msg_seq", "deleted", *_RISK_REST]]), version)
 
 
 def merge_changelog(spark: SparkSession, messages: DataFrame, table_dir: str) -> DataFrame:
@@ -104,8 +108,11 @@ def merge_changelog(spark: SparkSession, messages: DataFrame, table_dir: str) ->
         offsets = offsets.union(merged.select(offsets.columns))
         done = merged.withColumnRenamed("topic_offset", "done")
         new = messages.join(done, "topic_partition", "left").where("done is null or topic_offset > done").drop("done")
-    version = (newest_version(spark, table_dir) or 0) + 1
-    merge_changelog_batch(spark, new, table_dir, version)
+    table = risk_table(spark, table_dir)
+    newest = table.newest()
+    version = 0 if newest is None else newest + 1
+    merge_changelog_batch(new, table, version)
+    table.wait()
     write_batch_once(spark, offsets.groupBy("topic_partition").agg(F.max("topic_offset").alias("topic_offset")),
                      f"{table_dir}/merged/v={version}")
     return current_risk_table(spark, table_dir)
@@ -118,14 +125,15 @@ def start_changelog_merge(spark: SparkSession, source: str | DataFrame, table_di
     a replayed batch rewrites its own version."""
     use_utc(spark)
     m = topic_messages(spark, source, "risk_changelog", max_files_per_trigger)
-    w = m.writeStream.foreachBatch(lambda b, i: merge_changelog_batch(spark, b, table_dir, i)).option(
+    table = risk_table(spark, table_dir)
+    w = m.writeStream.foreachBatch(lambda b, i: merge_changelog_batch(b, table, i)).option(
         "checkpointLocation", checkpoint)
     return StreamRun(_trigger(w, once, every).start(), table_dir, checkpoint)
 
 
 def current_risk_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest version of the merged table, without deleted accounts."""
-    snap = latest_snapshot(spark, table_dir)
+    """The merged table, without deleted accounts."""
+    snap = risk_table(spark, table_dir).read()
     if snap is None:
         return None
     return snap.where(~F.col("deleted")).select("account_number", "msg_seq", *_RISK_REST)
