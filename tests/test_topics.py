@@ -26,7 +26,7 @@ def test_decode_outcomes(spark):
     report = {(r.outcome): (r.messages, r.share) for r in topics.decode_outcomes({"t": df}).collect()}
     assert report["ok"] == (2, 0.2)
     rejected = sorted(r.raw_value for r in msg.rejected_messages(df).collect())
-    assert rejected == ['"s"', "[1,2]", "{bad"]
+    assert rejected == ["  ", " null ", '"s"', "[1,2]", "{bad"]  # all but null, the empty text and exactly null
 
 
 def test_risk_document_defaults(spark):
@@ -99,13 +99,13 @@ def test_recent_feed_oldest_first(spark):
     assert by[4].name == "Unknown" and by[5].amount_text == "0.13" and by[2].amount_text == "3.00"
 
 
-def test_delivery_records_failures(spark):
+def test_delivery_records_failures(spark, scratch):
     def picky_sender(rec):
         if rec["body"] == "boom":
             raise RuntimeError("boom")
 
     outbox = spark.createDataFrame([(1, "a"), (2, "boom"), (3, "c")], "msg_seq long, body string")
-    status = {r.msg_seq: (r.status, r.error) for r in alerts.deliver(outbox, picky_sender, "email", ["body"]).collect()}
+    status = {r.msg_seq: (r.status, r.error) for r in alerts.deliver(outbox, picky_sender, "email", ["body"], scratch).collect()}
     assert status[1] == ("sent", None) and status[3] == ("sent", None)
     assert status[2][0] == "failed" and "boom" in status[2][1]
 

@@ -6,8 +6,10 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from time import time
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,11 +105,41 @@ def recent_feed(blocked: DataFrame, n: int = 10) -> DataFrame:
 DELIVERY_SCHEMA = "msg_seq long, channel string, status string, error string, attempted_at timestamp"
 
 
-def deliver(outbox: DataFrame, send: Callable[[dict], None], channel: str, payload_cols: list[str]) -> DataFrame:
+class Claims:
+    """Which alerts of one batch were handed over, on storage that all executors reach.
+
+    An alert is claimed before it is sent, and its outcome noted afterwards. If a task or the
+    whole job breaks off, the next attempt takes the noted outcomes over instead of sending
+    again. An alert whose attempt broke off in the very act of sending is 'unconfirmed': it is
+    not sent twice. Each alert takes a small file, so this is for alerts, not for bulk data.
+    Speculative execution would claim an alert from two tasks at once; leave it off here.
+    """
+
+    def __init__(self, folder: str):
+        self.store, self.root = fs.FileSystem.from_uri(folder)
+        self.store.create_dir(self.root)
+        self.found = {f.base_name for f in self.store.get_file_info(fs.FileSelector(self.root))}
+
+    def earlier(self, name: str) -> list | None:
+        """Status, error and time of an earlier attempt, or None if there was none."""
+        if f"{name}.done" in self.found:
+            with self.store.open_input_stream(f"{self.root}/{name}.done") as f:
+                return json.loads(f.readall())
+        return ["unconfirmed", "an earlier attempt broke off while sending", time()] if f"{name}.claimed" in self.found else None
+
+    def note(self, name: str, what: list | None = None) -> None:
+        with self.store.open_output_stream(f"{self.root}/{name}.{'claimed' if what is None else 'done'}") as f:
+            f.write(json.dumps(what).encode())
+
+
+def deliver(outbox: DataFrame, send: Callable[[dict], None], channel: str, payload_cols: list[str], claims: str) -> DataFrame:
     """Hands each outbox row to ``send`` once, on the executors, and returns one
     status row per alert: 'sent', or 'failed' with the error text. A failure does
     not stop the rest and is not retried. ``send`` must be picklable; it receives a
     dict of ``payload_cols`` plus msg_seq, which doubles as an idempotency key.
+
+    ``claims`` is a folder of this batch's own, on shared storage: what was handed over before a
+    crash is not handed over again (see :class:`Claims`).
     """
     from txnwatch.session import ship_package
 
@@ -115,41 +147,37 @@ def deliver(outbox: DataFrame, send: Callable[[dict], None], channel: str, paylo
     cols = ["msg_seq", *[c for c in payload_cols if c != "msg_seq"]]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        log = Claims(claims)
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
-                status, error = "sent", None
-                try:
-                    send(rec)
-                except Exception as e:  # a failed send is recorded, never raised
-                    status, error = "failed", f"{type(e).__name__}: {e}"
-                out.append((int(rec["msg_seq"]), channel, status, error, datetime.now(timezone.utc)))
+                name = str(int(rec["msg_seq"]))
+                outcome = log.earlier(name)
+                if outcome is None:
+                    log.note(name)
+                    try:
+                        send(rec)
+                        outcome = ["sent", None, time()]
+                    except Exception as e:  # a failed send is recorded, never raised
+                        outcome = ["failed", f"{type(e).__name__}: {e}", time()]
+                    log.note(name, outcome)
+                status, error, at = outcome
+                out.append((int(rec["msg_seq"]), channel, status, error, datetime.fromtimestamp(at, timezone.utc)))
             yield pd.DataFrame(out, columns=["msg_seq", "channel", "status", "error", "attempted_at"])
 
     return outbox.select(*cols).mapInPandas(run, DELIVERY_SCHEMA)
 
 
 class FolderSender:
-    """A sender that drops each alert as one JSON line into a spool folder shared by
-    the executors (one file per task attempt), for a mail or webhook relay to pick
-    up. The folder must be mounted on every executor; a remote URI is refused."""
+    """A sender that puts each alert into a spool folder as a JSON file of its own, for a
+    mail or webhook relay to pick up. The folder can be mounted or in a remote store that
+    all executors reach. An alert sent again replaces its file."""
 
     def __init__(self, folder: str):
-        folder = folder.removeprefix("file:")
-        if "://" in folder:
-            raise ValueError(f"{folder} is not a mounted folder; pass a sender that can write there")
         self.folder = folder
-        self._fh = None
-
-    def __getstate__(self):
-        return {"folder": self.folder, "_fh": None}
 
     def __call__(self, rec: dict) -> None:
-        if self._fh is None:
-            import os
-            import uuid
-
-            os.makedirs(self.folder, exist_ok=True)
-            self._fh = open(f"{self.folder}/alerts-{uuid.uuid4().hex}.jsonl", "a", encoding="utf-8")
-        self._fh.write(json.dumps(rec, default=str, ensure_ascii=False) + "\n")
-        self._fh.flush()
+        store, root = fs.FileSystem.from_uri(self.folder)
+        store.create_dir(root)
+        with store.open_output_stream(f"{root}/alert-{int(rec['msg_seq'])}.json") as f:
+            f.write(json.dumps(rec, default=str, ensure_ascii=False).encode())

@@ -3,6 +3,8 @@ loads, changelog compaction and alert outboxes."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def decoded_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.decode_transactions(_topic(spark, base_dir, "txn_topic"), keep=("msg_seq", "ingest_ts"))
 
 
+def _id_bounds(messages: DataFrame) -> tuple[int, int] | None:
+    lo, hi = messages.agg(F.min("msg_seq"), F.max("msg_seq")).first()
+    return None if lo is None else (lo, hi)
+
+
 # --- landing ----------------------------------------------------------------------
 
 LANDED_COLUMNS = ["msg_seq", "event_ts", *TRANSACTION_COLUMNS]
@@ -51,8 +58,7 @@ def land_transactions(spark: SparkSession, messages: DataFrame, out_dir: str) ->
     tx_path, q_path = f"{out_dir}/transactions", f"{out_dir}/quarantine"
     # The input's message ids bound the ids a rerun can collide with: two scalars
     # from the envelope column, no decoding.
-    lo, hi = messages.agg(F.min("msg_seq"), F.max("msg_seq")).first()
-    bounds = None if lo is None else (lo, hi)
+    bounds = _id_bounds(messages)
     append_new(spark, landed, tx_path, ["msg_seq"], ["event_date"], key_bounds=bounds)
     append_new(spark, msg.rejected_messages(messages), q_path, ["msg_seq"], key_bounds=bounds)
     return tx_path, q_path
@@ -210,27 +216,28 @@ FROM m FULL JOIN s USING (msg_seq) GROUP BY day
 
 # --- serving-document loads -----------------------------------------------------------------
 
-def load_documents(spark: SparkSession, docs: DataFrame, rejected: DataFrame, out_dir: str) -> tuple[str, str]:
+def load_documents(spark: SparkSession, messages: DataFrame, to_docs: Callable[[DataFrame], DataFrame], out_dir: str) -> tuple[str, str]:
     """Appends new documents to ``<out_dir>/documents`` (created if absent) and
     rejected messages to ``<out_dir>/quarantine``; both keyed by msg_seq, so a rerun
     adds no duplicates. Returns both paths."""
     d_path, q_path = f"{out_dir}/documents", f"{out_dir}/quarantine"
-    append_new(spark, docs, d_path, ["msg_seq"])
-    append_new(spark, rejected, q_path, ["msg_seq"])
+    bounds = _id_bounds(messages)
+    append_new(spark, to_docs(messages), d_path, ["msg_seq"], key_bounds=bounds)
+    append_new(spark, msg.rejected_messages(messages), q_path, ["msg_seq"], key_bounds=bounds)
     return d_path, q_path
 
 
 def load_risk_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loads the risk changelog into a serving table of risk documents."""
     m = _topic(spark, base_dir, "risk_changelog")
-    path, _ = load_documents(spark, ops.risk_documents(m), msg.rejected_messages(m), new_run_dir(spark, "load_risk_index"))
+    path, _ = load_documents(spark, m, ops.risk_documents, new_run_dir(spark, "load_risk_index"))
     return spark.read.parquet(path)
 
 
 def load_blocked_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loads the blocked topic into a serving table of blocked documents."""
     m = _topic(spark, base_dir, "blocked_topic")
-    path, _ = load_documents(spark, ops.blocked_documents(m), msg.rejected_messages(m), new_run_dir(spark, "load_blocked_index"))
+    path, _ = load_documents(spark, m, ops.blocked_documents, new_run_dir(spark, "load_blocked_index"))
     return spark.read.parquet(path)
 
 
@@ -375,6 +382,6 @@ def alert_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     outbox = alerts.email_outbox(_topic(spark, base_dir, "blocked_topic", ["msg_seq", "msg_value"]))
     run = new_run_dir(spark, "alert_delivery")
     # The statuses are stored once: reading the result again must not send again.
-    (alerts.deliver(outbox, alerts.FolderSender(f"{run}/spool"), "email", ["name", "subject", "amount_text", "body"])
+    (alerts.deliver(outbox, alerts.FolderSender(f"{run}/spool"), "email", ["name", "subject", "amount_text", "body"], f"{run}/claims")
      .write.parquet(f"{run}/status"))
     return spark.read.parquet(f"{run}/status")

@@ -8,6 +8,8 @@ not bundled.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,13 +20,16 @@ _OFFSET_BITS = 40
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "earliest") -> DataFrame:
-    """A Kafka topic as a stream of envelope rows; ``starting_offsets='latest'``
-    skips what is already in the topic (as the e-mail alerts do when launched)."""
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
+    """A Kafka topic as a stream of envelope rows, from 'earliest', 'latest' (which skips
+    what is already in the topic) or a UTC time. A restart goes on from the checkpoint."""
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("subscribe", topic)
+    if starting_offsets in ("earliest", "latest"):
+        reader = reader.option("startingOffsets", starting_offsets)
+    else:
+        moment = datetime.fromisoformat(starting_offsets).replace(tzinfo=timezone.utc)
+        reader = (reader.option("startingTimestamp", str(int(moment.timestamp() * 1000)))
+                  .option("startingOffsetsByTimestampStrategy", "latest"))
+    raw = reader.load()
     return envelope(raw)
 
 

@@ -167,10 +167,9 @@ def decode_fields(messages: DataFrame, fields: list[tuple[str, str, T.DataType]]
 
 
 def rejected_messages(messages: DataFrame, topic: str | None = None) -> DataFrame:
-    """Messages that cannot be decoded to an object although they carry a value:
-    malformed JSON or JSON that is not an object. Null, blank and 'null' values are
-    skipped, not rejected."""
-    p = messages.withColumn("_outcome", outcome("msg_value")).where(F.col("_outcome").isin(MALFORMED, NOT_OBJECT))
+    """Messages that carry a value but no JSON object. Null, the empty text and exactly
+    'null' are no values and are skipped."""
+    p = messages.where("msg_value not in ('', 'null')").withColumn("_outcome", outcome("msg_value")).where(F.col("_outcome") != OK)
     cols = [F.col("msg_seq"), F.col("_outcome").alias("outcome"), F.col("msg_value").alias("raw_value")]
     if topic is not None:
         cols.insert(0, F.lit(topic).alias("topic"))

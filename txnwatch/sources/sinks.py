@@ -36,11 +36,11 @@ def newest_version(spark: SparkSession, folder: str, before: int | None = None)
     return next((v for v in versions if (before is None or v < before) and is_committed(spark, f"{folder}/v={v}")), None)
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when there is no data file yet. A table
     that is there but can't be read raises."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as e:
         if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None

@@ -14,7 +14,7 @@ from txnwatch.plans.topics import SQL_TOPIC_WITH_TS
 from txnwatch.plans.transactions import sql_dashboard, sql_wide
 from txnwatch.schemas import BLOCKED_DOC_COLUMNS, RISK_DOC_COLUMNS
 from txnwatch.session import new_run_dir, use_utc
-from txnwatch.streaming import jobs
+from txnwatch.streaming import corrections, jobs
 
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -38,6 +38,31 @@ FRAUD_DASHBOARD_STREAM_SQL = (
 )
 
 
+def correct_dashboard_for_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The metrics that the streamed dashboard published without late transactions, with
+    their published and their right value."""
+    out, ck = _dirs(spark, "correct_dashboard_for_late_rows")
+    corrections.start_dashboard_corrections(jobs.transaction_stream(spark, base_dir), out, ck).wait()
+    return corrections.final_corrections(spark, out)
+
+
+_SQL_MARKED = f"""(SELECT *, coalesce(seen >= time_bucket(INTERVAL 1 MINUTE, event_ts) + INTERVAL 65 SECOND, false) AS late FROM (
+  SELECT *, max(event_ts) OVER (ORDER BY ingest_ts, msg_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM {sql_decoded_transactions()}) WHERE event_ts IS NOT NULL)"""
+
+CORRECT_DASHBOARD_FOR_LATE_ROWS_SQL = f"""
+WITH marked AS {_SQL_MARKED},
+published AS ({sql_dashboard("1 minute", "(SELECT * FROM marked WHERE NOT late)")}),
+corrected AS ({sql_dashboard("1 minute", "marked")}),
+late AS (SELECT time_bucket(INTERVAL 1 MINUTE, event_ts) AS win_start, count(*)::BIGINT AS late_txns FROM marked WHERE late GROUP BY 1)
+SELECT c.win_start, c.metric_type, c.metric_key, p.metric_value AS published_value, c.metric_value AS corrected_value, late_txns
+FROM corrected c LEFT JOIN published p
+  ON c.win_start = p.win_start AND c.metric_type = p.metric_type AND c.metric_key IS NOT DISTINCT FROM p.metric_key
+JOIN late ON late.win_start = c.win_start
+WHERE c.metric_value IS DISTINCT FROM p.metric_value
+"""
+
+
 def dashboard_wide_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide dashboard over the transaction stream: closed ten-minute windows."""
     out, ck = _dirs(spark, "dashboard_wide_stream")
@@ -218,9 +243,7 @@ def email_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from txnwatch.streaming import loaders
 
     out, ck = _dirs(spark, "email_alert_stream")
-    spool = out + "_spool"
-    local = spool[len("file:"):] if spool.startswith("file:") else spool
-    loaders.start_email_alerts(spark, base_dir, out, ck, alerts.FolderSender(local), start="earliest").wait()
+    loaders.start_email_alerts(spark, base_dir, out, ck, alerts.FolderSender(out + "_spool"), start="earliest").wait()
     return spark.read.parquet(out).drop("batch_id")
 
 
@@ -247,7 +270,5 @@ def webhook_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from txnwatch.streaming import loaders
 
     out, ck = _dirs(spark, "webhook_alert_stream")
-    spool = out + "_spool"
-    local = spool[len("file:"):] if spool.startswith("file:") else spool
-    loaders.start_alerts(spark, base_dir, out, ck, alerts.FolderSender(local), channel="webhook", start="earliest").wait()
+    loaders.start_alerts(spark, base_dir, out, ck, alerts.FolderSender(out + "_spool"), channel="webhook", start="earliest").wait()
     return spark.read.parquet(out).drop("batch_id")

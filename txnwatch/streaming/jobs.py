@@ -23,6 +23,7 @@ from txnwatch.schemas import BLOCKED_FIELDS, RISK_FIELDS
 from txnwatch.session import use_utc
 from txnwatch.sources import messages as msg
 from txnwatch.sources.keyed_table import KeyedTable
+from txnwatch.sources.positions import messages_from
 from txnwatch.sources.sinks import newest_version, to_wire_json, write_batch_once
 from txnwatch.sources.tables import read_table_stream, topic_messages
 
@@ -53,8 +54,9 @@ def _trigger(writer, once: bool, every: str):
 
 
 def transaction_stream(spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The transaction topic folder as a stream of decoded transactions with
-    msg_seq, ingest_ts and event_ts; undecodable messages are skipped."""
+    """The transaction topic as a stream of decoded transactions with msg_seq, ingest_ts and
+    event_ts; undecodable messages are skipped. To start at a chosen position, pass the
+    stream of :func:`txnwatch.sources.positions.messages_from` as ``source``."""
     use_utc(spark)
     m = topic_messages(spark, source, "txn_topic", max_files_per_trigger)
     return msg.decode_transactions(m, keep=("msg_seq", "ingest_ts"))
@@ -212,14 +214,13 @@ def start_high_risk_alerts(tx: DataFrame, out_dir: str, checkpoint: str, send: C
     A customer never leaves that level, so the alert is due where the level before was
     another one. Alerts go to ``<out_dir>/alerts`` and the outcome of handing each to
     ``send`` to ``<out_dir>/status``; a failed send is recorded and the rest go on.
-    Alerts of a batch that broke off while sending are handed over again, with the same
-    msg_seq.
+    A batch that broke off while sending goes on with the alerts not yet handed over.
     """
     def alert(history: DataFrame, batch_id: int) -> None:
         spark, path = history.sparkSession, f"{out_dir}/alerts/batch_id={batch_id}"
         due = history.where((F.col("risk_level") == HIGH_RISK) & F.coalesce(F.col("prev_level") != HIGH_RISK, F.lit(True)))
         write_batch_once(spark, due.select(*HIGH_RISK_ALERT), path)
-        status = alerts.deliver(spark.read.parquet(path), send, "high_risk", HIGH_RISK_ALERT)
+        status = alerts.deliver(spark.read.parquet(path), send, "high_risk", HIGH_RISK_ALERT, f"{checkpoint}/claims/batch_id={batch_id}")
         write_batch_once(spark, status, f"{out_dir}/status/batch_id={batch_id}")
 
     return StreamRun(_start_history(tx, checkpoint, alert, once, every, t), out_dir, checkpoint)
@@ -252,13 +253,15 @@ def latest_snapshot(spark: SparkSession, feed_dir: str, before: int | None = Non
 
 
 def start_recent_feed(spark: SparkSession, source: str | DataFrame, feed_dir: str, checkpoint: str, n: int = 10,
-                      once: bool = True, every: str = "3 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
+                      once: bool = True, every: str = "3 seconds", max_files_per_trigger: int | None = None,
+                      start: str = "earliest") -> StreamRun:
     """Keeps the ``n``-row blocked feed current: after each trigger the snapshot is
     replaced by the newest ``n`` of the previous snapshot and the new messages.
     Snapshots are versioned by batch id, so a replayed batch rewrites its own
-    version and a restart continues from the last one."""
+    version and a restart continues from the last one. ``start`` is where the first
+    launch begins: see :func:`txnwatch.sources.positions.messages_from`."""
     use_utc(spark)
-    m = topic_messages(spark, source, "blocked_topic", max_files_per_trigger)
+    m = messages_from(spark, source, "blocked_topic", start, checkpoint, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = alerts.feed_rows(batch)

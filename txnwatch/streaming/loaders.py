@@ -5,7 +5,8 @@ publishing flagged transactions.
 Each writes per micro-batch into folders keyed by the batch id in overwrite mode
 (or through the file sink), so a batch run again after a failure replaces its own
 output, and a restart continues after the last committed batch. ``source`` is a folder
-of topic tables or a stream of messages, such as from a broker.
+of topic tables or a stream of messages, such as from a broker; ``start`` is the position in
+the topic at which a first launch begins.
 """
 
 from __future__ import annotations
@@ -21,21 +22,22 @@ from txnwatch.schemas import CARD_ACTIVITY_COLUMNS, RISK_FIELDS, TRANSACTION_COL
 from txnwatch.session import use_utc
 from txnwatch.sources import messages as msg
 from txnwatch.sources.keyed_table import KeyedTable
-from txnwatch.sources.sinks import read_if_exists, write_batch_once
-from txnwatch.sources.tables import read_table_stream, topic_messages
+from txnwatch.sources.positions import messages_from
+from txnwatch.sources.sinks import write_batch_once
+from txnwatch.sources.tables import read_table_stream
 from txnwatch.streaming.jobs import StreamRun, _trigger, latest_snapshot
 
 LANDED = ["msg_seq", "event_ts", *TRANSACTION_COLUMNS]
 
 
 def start_landing(spark: SparkSession, source: str | DataFrame, out_dir: str, checkpoint: str, once: bool = True,
-                  every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
+                  every: str = "5 seconds", max_files_per_trigger: int | None = None, start: str = "earliest") -> StreamRun:
     """Lands the transaction topic: typed rows to ``<out_dir>/transactions``
     partitioned by event date (then batch), undecodable messages to
     ``<out_dir>/quarantine``. Only the partitions of the running batch are
     overwritten, so a replayed batch lands nothing twice."""
     use_utc(spark)
-    m = topic_messages(spark, source, "txn_topic", max_files_per_trigger)
+    m = messages_from(spark, source, "txn_topic", start, checkpoint, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         landed = (msg.decode_transactions(batch).select(*LANDED)
@@ -50,14 +52,14 @@ def start_landing(spark: SparkSession, source: str | DataFrame, out_dir: str, ch
 
 def start_document_load(spark: SparkSession, source: str | DataFrame, topic: str, out_dir: str, checkpoint: str,
                         once: bool = True, every: str = "5 seconds",
-                        max_files_per_trigger: int | None = None) -> StreamRun:
+                        max_files_per_trigger: int | None = None, start: str = "earliest") -> StreamRun:
     """Loads ``risk_changelog`` or ``blocked_topic`` into serving documents at
     ``<out_dir>/documents`` (one per object message, defaults for absent keys,
     doc ids derived from the message) and rejected messages at
     ``<out_dir>/quarantine``."""
     use_utc(spark)
     to_docs = {"risk_changelog": ops.risk_documents, "blocked_topic": ops.blocked_documents}[topic]
-    m = topic_messages(spark, source, topic, max_files_per_trigger)
+    m = messages_from(spark, source, topic, start, checkpoint, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch.sparkSession, to_docs(batch), f"{out_dir}/documents/batch_id={batch_id}")
@@ -119,12 +121,12 @@ def merge_changelog(spark: SparkSession, messages: DataFrame, table_dir: str) ->
 
 
 def start_changelog_merge(spark: SparkSession, source: str | DataFrame, table_dir: str, checkpoint: str, once: bool = True,
-                          every: str = "5 seconds", max_files_per_trigger: int | None = None) -> StreamRun:
+                          every: str = "5 seconds", max_files_per_trigger: int | None = None, start: str = "earliest") -> StreamRun:
     """Keeps a current risk table keyed by account from the risk changelog: last
     write wins, tombstones delete. Restarts continue after the last merged batch;
     a replayed batch rewrites its own version."""
     use_utc(spark)
-    m = topic_messages(spark, source, "risk_changelog", max_files_per_trigger)
+    m = messages_from(spark, source, "risk_changelog", start, checkpoint, max_files_per_trigger)
     table = risk_table(spark, table_dir)
     w = m.writeStream.foreachBatch(lambda b, i: merge_changelog_batch(b, table, i)).option(
         "checkpointLocation", checkpoint)
@@ -161,31 +163,17 @@ def start_alerts(spark: SparkSession, source: str | DataFrame, status_dir: str,
     'webhook': every object message, its JSON payload) from the blocked topic and
     hands each to ``send`` once, recording every outcome in ``status_dir``.
 
-    With ``start='latest'`` a first launch skips the messages already in the topic:
-    the position it starts from is written next to the checkpoint and read back on
-    restart, so a restart resumes after the last handed-over batch, not from the
-    newest message. A ``source`` that is a stream starts where the stream does.
-    Delivery is at least once if a batch fails halfway; msg_seq is
-    handed to the sender as an idempotency key.
+    ``start`` is where the first launch begins: see
+    :func:`txnwatch.sources.positions.messages_from`. A batch that broke off while sending
+    goes on with the alerts not yet handed over.
     """
     use_utc(spark)
-    pos_dir = f"{checkpoint}/start_position"
-    pos = read_if_exists(spark, pos_dir)
-    if pos is None:
-        first = -1
-        if start == "latest" and isinstance(source, str):
-            existing = read_if_exists(spark, source + "/blocked_topic*.parquet")
-            newest = None if existing is None else existing.agg(F.max("msg_seq")).first()[0]
-            first = -1 if newest is None else newest
-        write_batch_once(spark, spark.createDataFrame([(first,)], "after_msg_seq long"), pos_dir)
-        pos = spark.read.parquet(pos_dir)
-    after = pos.first()[0]
-    m = topic_messages(spark, source, "blocked_topic", max_files_per_trigger).where(F.col("msg_seq") > after)
+    m = messages_from(spark, source, "blocked_topic", start, checkpoint, max_files_per_trigger)
 
     build, payload = CHANNELS[channel]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        status = alerts.deliver(build(batch), send, channel, payload)
+        status = alerts.deliver(build(batch), send, channel, payload, f"{checkpoint}/claims/batch_id={batch_id}")
         write_batch_once(batch.sparkSession, status, f"{status_dir}/batch_id={batch_id}")
 
     w = m.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
