@@ -9,7 +9,7 @@ import corpus_pipeline
 from txnwatch.llm import vectors
 from txnwatch.llm.components import connected_components
 from txnwatch.llm.fixity import audit_replicas, write_hash_trees
-from txnwatch.llm.mixing import sampled_documents, sampling_rates
+from txnwatch.llm.mixing import raked_cells, sampled_documents, sampling_rates
 from txnwatch.llm.quotations import quotation_links, reply_conversations
 
 
@@ -64,6 +64,37 @@ def test_sampled_tokens_reach_the_target_shares(spark):
     assert all(abs(kept[k] / kept.sum() - v) < 0.05 for k, v in want.items())
 
 
+def test_raked_weights_match_plain_proportional_fitting(spark):
+    rng = np.random.default_rng(5)
+    tokens = rng.integers(0, 900, (5, 4, 3)) * (rng.random((5, 4, 3)) < 0.8)
+    rows = [(f"s{i}", f"l{j}", f"t{k}", int(tokens[i, j, k])) for i, j, k in np.ndindex(5, 4, 3) if tokens[i, j, k]]
+    wanted = {"source": {f"s{i}": float(i + 1) for i in range(5)}, "lang": 0.5, "topic": 1.0}
+    got = raked_cells(spark.createDataFrame(rows, "source string, lang string, topic string, tokens long"), wanted).collect()
+    w, goals = tokens / tokens.sum(), []
+    others = [(1, 2), (0, 2), (0, 1)]
+    for axes, shape, target in zip(others, [(5, 1, 1), (1, 4, 1), (1, 1, 3)], wanted.values(), strict=True):
+        share = w.sum(axis=axes)
+        goal = np.arange(1.0, 6) if isinstance(target, dict) else share if target == 1 else (tokens / tokens.sum()).sum(axis=axes) ** target
+        goals.append((goal / goal.sum()).reshape(shape))
+        w = w * (goals[-1] / share.reshape(shape))
+    for _ in range(500):
+        for axes, goal in zip(others, goals, strict=True):
+            w = w * goal / w.sum(axis=axes, keepdims=True)
+    assert all(abs(r.weight - w[int(r.source[1]), int(r.lang[1]), int(r.topic[1])]) < 1e-4 for r in got)
+    assert abs(sum(r.weight for r in got) - 1) < 1e-9
+
+
+def test_sampled_documents_keep_their_own_columns(spark):
+    # Made-up columns with the names that the operator uses itself.
+    rows = [(i, "a few words here", "web", "en", i, "mine", 0.5, "x", "y") for i in range(50)] + [(99, "word " * 60_000, "web", "en", 1, "mine", 0.5, "x", "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, tokens long, topic string, probability double, id string, words string")
+    got = sampled_documents(docs)
+    assert got.columns == docs.columns and got.count() > 0 and got.exceptAll(docs).count() == 0
+    assert sampling_rates(docs).where("doc_id = 99").first().tokens == 60_000
+    spaced = spark.createDataFrame([(1, "漢字 かな, ok", None, None), (2, "don't stop—now", None, None)], "doc_id long, text string, source string, lang string")
+    assert {r.doc_id: r.tokens for r in sampling_rates(spaced).collect()} == {1: 5, 2: 4}
+
+
 def test_a_stray_source_does_not_thin_out_the_others(spark):
     rows = [(i, "word " * 20, "web" if i % 4 else "books", "en") for i in range(2000)]
     schema = "doc_id long, text string, source string, lang string"

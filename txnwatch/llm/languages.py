@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -147,7 +148,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang_pred: string, score: double, languages: map<string, double>>")
     def identify(texts: pa.Array) -> pa.Array:
         found = []
-        letters = [any(c.isalpha() for c in t or "") for t in texts.to_pylist()]
+        letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_pylist()
         for row, flat, bounds in slices(texts) if model.languages else ():
             for i, share in enumerate(text_mixtures(model, flat, bounds)):
                 found.append({model.languages[k]: float(share[k]) for k in np.flatnonzero(share > 0)} if letters[row + i] else {})

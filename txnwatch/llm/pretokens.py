@@ -94,12 +94,13 @@ ALPHABET = byte_alphabet()
 
 
 class HashIndex:
-    """Numbers 64-bit hashes in the order they are added; an open-addressed array."""
+    """Numbers 64-bit hashes in the order they are added; an open-addressed array that
+    doubles when it is half full."""
 
-    def __init__(self, room: int):
-        self.mask = (1 << (4 * room - 1).bit_length()) - 1
-        self.keys = np.zeros(self.mask + 1, np.uint64)  # 0: free
-        self.numbers = np.zeros(self.mask + 1, np.int32)
+    def __init__(self, slots: int = 1 << 16):
+        self.mask = slots - 1
+        self.keys = np.zeros(slots, np.uint64)  # 0: free
+        self.numbers = np.zeros(slots, np.int32)
         self.size = 0
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
@@ -116,14 +117,20 @@ class HashIndex:
 
     def add(self, hashes: np.ndarray) -> None:
         """Adds distinct hashes that aren't in it."""
+        numbers = np.arange(self.size, self.size + len(hashes), dtype=np.int32)
+        self.size += len(hashes)
+        if 2 * self.size > len(self.keys):
+            held = self.keys != 0
+            hashes, numbers = np.append(self.keys[held], hashes), np.append(self.numbers[held], numbers)
+            slots = 1 << (4 * self.size - 1).bit_length()
+            self.mask, self.keys, self.numbers = slots - 1, np.zeros(slots, np.uint64), np.zeros(slots, np.int32)
         left, slot = np.arange(len(hashes)), (hashes & np.uint64(self.mask)).astype(np.int64)
         while len(left):
             free = self.keys[slot] == 0
             self.keys[slot[free]] = hashes[left[free]]
             won = free & (self.keys[slot] == hashes[left])
-            self.numbers[slot[won]] = self.size + left[won]
+            self.numbers[slot[won]] = numbers[left[won]]
             left, slot = left[~won], slot[~won] + 1 & self.mask
-        self.size += len(hashes)
 
 
 class PieceEncoder:
@@ -147,7 +154,7 @@ class PieceEncoder:
         raise NotImplementedError
 
     def _forget(self) -> None:
-        self.known |= {"at": HashIndex(2 * KEPT_PRETOKENS), "ids": np.zeros(1 << 16, np.uint32), "end": 0,
+        self.known |= {"at": HashIndex(), "ids": np.zeros(1 << 16, np.uint32), "end": 0,
                        "first": np.zeros(1 << 14, np.int64), "count": np.zeros(1 << 14, np.int64)}
 
     def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
