@@ -10,10 +10,10 @@ import os
 import duckdb
 import pytest
 
-from txnwatch.plans import profiles, risk, serving, topics, transactions
+from txnwatch.plans import history, profiles, risk, serving, topics, transactions
 from txnwatch.streaming import entry as streams
 
-MODULES = [risk, profiles, transactions, serving, topics, streams]
+MODULES = [history, risk, profiles, transactions, serving, topics, streams]
 PAIRS = [(m, name[:-4].lower()) for m in MODULES for name in dir(m) if name.endswith("_SQL") and not name.startswith("_")]
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from txnwatch.plans import profiles, risk, serving, topics, transactions
+from txnwatch.plans import history, profiles, risk, serving, topics, transactions
 from txnwatch.streaming import entry as streams
 
-MODULES = [risk, transactions, profiles, serving, topics, streams]
+MODULES = [history, risk, transactions, profiles, serving, topics, streams]
 
 
 def jobs() -> dict:
