@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.config import HIGH_RISK
 from txnwatch.operators import alerts
-from txnwatch.plans.common import SQL_FLAGGED, SQL_RISK_LEVEL, sql_customer_risk, sql_decoded_transactions
+from txnwatch.plans.common import (
+    SQL_FLAGGED,
+    SQL_IS_OBJECT,
+    SQL_RISK_LEVEL,
+    sql_customer_risk,
+    sql_decoded_transactions,
+    sql_double,
+    sql_long,
+    sql_text,
+)
 from txnwatch.plans import topics as topic_jobs
 from txnwatch.plans.topics import SQL_TOPIC_WITH_TS
 from txnwatch.plans.transactions import sql_dashboard, sql_wide
 from txnwatch.schemas import BLOCKED_DOC_COLUMNS, RISK_DOC_COLUMNS
 from txnwatch.session import new_run_dir, use_utc
-from txnwatch.streaming import corrections, jobs
+from txnwatch.streaming import corrections, jobs, triage
 
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -272,3 +281,26 @@ def webhook_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "webhook_alert_stream")
     loaders.start_alerts(spark, base_dir, out, ck, alerts.FolderSender(out + "_spool"), channel="webhook", start="earliest").wait()
     return spark.read.parquet(out).drop("batch_id")
+
+
+def triage_blocked_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every blocked transaction with the customer's risk rating as it stood at that moment."""
+    out, ck = _dirs(spark, "triage_blocked_transactions")
+    return triage.read_triage(spark, triage.start_triage(spark, base_dir, out, ck).wait())
+
+
+TRIAGE_BLOCKED_TRANSACTIONS_SQL = f"""
+WITH blocked AS (
+  SELECT msg_seq, ingest_ts, {sql_text("Account Number")} AS account_number, {sql_double("Current Transaction Amount")} AS amount
+  FROM blocked_topic WHERE {SQL_IS_OBJECT}),
+entries AS (
+  SELECT msg_seq AS seq, ingest_ts AS ts, {sql_text("Account Number", "msg_key")} AS account, msg_value FROM risk_changelog
+  WHERE json_valid(msg_key) AND (msg_value IS NULL OR {SQL_IS_OBJECT})),
+rated AS (
+  SELECT b.msg_seq, b.account_number, b.amount, e.seq, e.msg_value,
+    row_number() OVER (PARTITION BY b.msg_seq ORDER BY e.ts DESC NULLS LAST, e.seq DESC NULLS LAST) AS newest
+  FROM blocked b LEFT JOIN entries e ON e.account = b.account_number AND e.ts <= b.ingest_ts)
+SELECT msg_seq, account_number, amount, CASE WHEN msg_value IS NOT NULL THEN seq END AS risk_msg_seq,
+  {sql_text("Risk_Level")} AS risk_level, {sql_long("Total_Txns")} AS total_txns, {sql_long("Fraud_Txns")} AS fraud_txns
+FROM rated WHERE newest = 1
+"""
