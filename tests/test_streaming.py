@@ -6,10 +6,13 @@ from datetime import datetime, timedelta
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from txnwatch.operators import risk
-from txnwatch.streaming import jobs
+from txnwatch.sources import kafka
+from txnwatch.streaming import jobs, publishing
 
 T0 = datetime(2025, 1, 1)
 ARROW_ENVELOPE = pa.schema([("msg_seq", pa.int64()), ("topic_partition", pa.int32()), ("topic_offset", pa.int64()),
@@ -185,16 +188,37 @@ def test_high_risk_alerts_once_across_restarts_and_failed_sends(spark, scratch):
     assert {(r.msg_seq, r.status) for r in spark.read.parquet(f"{scratch}/out/status").collect()} == {(2, "failed"), (3, "sent")}
 
 
-def test_fraud_job_records(spark, scratch):
-    src = f"{scratch}/src"
+@pytest.mark.parametrize("sink", ["folder", "broker"])
+def test_fraud_job_records(spark, scratch, sink):
+    src, out = f"{scratch}/src", f"{scratch}/out"
     msgs = [_message(i, T0 + timedelta(minutes=i), name="Kay", amount=60000.0, flags="x") for i in range(3)]
-    _write_batches(src, "txn_topic", [msgs])
-    runs = jobs.start_fraud_job(spark, src, f"{scratch}/out")
-    for r in runs.values():
-        r.wait()
-    rows = jobs.read_fraud_job_records(spark, runs).collect()
+    broken = set()
+
+    def append(records, topic, batch_id):
+        """Stands in for a broker: keeps all it is sent, and breaks off once after each topic's first batch."""
+        records.write.mode("append").parquet(f"{out}/topic={topic}/batch_id={batch_id}")
+        if topic not in broken:
+            broken.add(topic)
+            raise ConnectionError("made up for the test")
+
+    write = publishing.folder_writer(out) if sink == "folder" else append
+    for batches in ([msgs[:2]], [msgs[:2], msgs[2:]], [msgs[:2], msgs[2:]]):
+        _write_batches(src, "txn_topic", batches)
+        for run in publishing.start_publishing(spark, src, write, f"{scratch}/ck").values():
+            try:
+                run.wait()
+            except StreamingQueryException:
+                assert sink == "broker"
+    written = spark.read.parquet(out)
+    rows = publishing.current_records(written).collect()
     by = {t: [json.loads(r.msg_value) for r in rows if r.topic == t] for t in jobs.FRAUD_JOB_OUTPUTS}
     assert [(r["Total_Txns"], r["Risk_Level"]) for r in by["customer_risk"]] == [(3, "High Risk")]
     assert len(by["blocked_customers"]) == 3 and len(by["fraud_dashboard"]) == 3  # the first minute has closed
     assert set(by["fraud_dashboard"][0]) == {"win_start", "metric_type", "metric_key", "metric_value"}
     assert {r.topic for r in rows if r.msg_key is not None} == {"customer_risk"}
+    assert (written.count() > written.select("topic", "record_id").distinct().count()) == (sink == "broker")
+
+
+def test_record_id_travels_as_a_header(spark):
+    records = spark.createDataFrame([("r1", None, "{}")], "record_id string, msg_key string, msg_value string")
+    assert kafka.kafka_records(records).select("key", "value", kafka.record_id()).first() == (None, "{}", "r1")

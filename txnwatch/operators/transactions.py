@@ -29,13 +29,13 @@ def high_value_transactions(tx: DataFrame, over: float = DEFAULTS.high_value_amo
     return tx.where(F.col("amount") > F.lit(float(over)))
 
 
-def blocked_transactions(tx: DataFrame, t: RiskThresholds = DEFAULTS) -> DataFrame:
+def blocked_transactions(tx: DataFrame, t: RiskThresholds = DEFAULTS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every transaction above the block amount as a blocked row with its reason.
 
     A report: flags are ignored, accounts repeat, and later transactions are not
-    suppressed.
+    suppressed. ``keep`` lists further columns to carry along.
     """
     return tx.where(F.col("amount") > F.lit(float(t.block_amount))).select(
-        "name", "account_number", "amount", "transaction_id", "transaction_time",
+        *keep, "name", "account_number", "amount", "transaction_id", "transaction_time",
         F.lit(t.block_reason).alias("reason"),
     )

@@ -8,9 +8,10 @@ not bundled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,3 +57,24 @@ def write_kafka_stream(messages: DataFrame, bootstrap_servers: str, topic: str,
             .option("checkpointLocation", checkpoint)
             .trigger(processingTime=every)
             .start())
+
+
+def kafka_records(records: DataFrame) -> DataFrame:
+    """Published records as Kafka rows, with the record id as a header."""
+    header = F.struct(F.lit("record_id").alias("key"), F.col("record_id").cast("binary").alias("value"))
+    return records.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.array(header).alias("headers"))
+
+
+def record_id(headers: str = "headers") -> Column:
+    """The record id among the headers of a Kafka row read with ``includeHeaders``."""
+    return F.filter(headers, lambda h: h["key"] == "record_id")[0]["value"].cast("string")
+
+
+def kafka_writer(bootstrap_servers: str, prefix: str = "") -> Callable[[DataFrame, str, int], None]:
+    """Writes each batch of records to the Kafka topic of that name, for
+    :func:`txnwatch.streaming.publishing.start_publishing`. A batch that is written again
+    leaves repeats; readers drop them by :func:`record_id`."""
+    def write(records: DataFrame, topic: str, batch_id: int) -> None:
+        (kafka_records(records).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+         .option("topic", prefix + topic).save())
+    return write

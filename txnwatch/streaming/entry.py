@@ -23,7 +23,7 @@ from txnwatch.plans.topics import SQL_TOPIC_WITH_TS
 from txnwatch.plans.transactions import sql_dashboard, sql_wide
 from txnwatch.schemas import BLOCKED_DOC_COLUMNS, RISK_DOC_COLUMNS
 from txnwatch.session import new_run_dir, use_utc
-from txnwatch.streaming import corrections, jobs, triage
+from txnwatch.streaming import corrections, jobs, publishing, triage
 
 
 def _dirs(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -202,10 +202,10 @@ def fraud_job_all_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fraud_job_topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The records that the metrics, risk and blocking jobs leave in their topics."""
-    runs = jobs.start_fraud_job(spark, base_dir, new_run_dir(spark, "fraud_job_topic_records"))
-    for r in runs.values():
-        r.wait()
-    return jobs.read_fraud_job_records(spark, runs)
+    out, ck = _dirs(spark, "fraud_job_topic_records")
+    for run in publishing.start_publishing(spark, base_dir, publishing.folder_writer(out), ck).values():
+        run.wait()
+    return publishing.current_records(spark.read.parquet(out))
 
 
 # --- streaming loaders ----------------------------------------------------------------

@@ -293,18 +293,3 @@ def start_fraud_job(spark: SparkSession, source: str | DataFrame, out_root: str,
     return {name: starts[name](transaction_stream(spark, source), f"{out_root}/{name}",
                                f"{out_root}/checkpoints/{name}", once=once, every=every, t=t)
             for name in FRAUD_JOB_OUTPUTS}
-
-
-def read_fraud_job_records(spark: SparkSession, runs: dict[str, StreamRun]) -> DataFrame:
-    """What the fraud job left in its outputs, as keyed JSON records per topic; of the
-    risk records, each customer's last."""
-    out = {name: run.output for name, run in runs.items()}
-    no_key = F.lit(None).cast("string").alias("msg_key")
-    windows = spark.read.text(out["fraud_dashboard"]).select(no_key, F.col("value").alias("msg_value"))
-    log = msg.decode_fields(spark.read.parquet(out["customer_risk"]), RISK_FIELDS, keep=("batch_id", "msg_key", "msg_value"))
-    rated = (log.groupBy(*risk.CUSTOMER).agg(F.max(F.struct("batch_id", "msg_key", "msg_value")).alias("_last"))
-             .select("_last.msg_key", "_last.msg_value"))
-    blocked = spark.read.parquet(out["blocked_customers"]).select("msg_key", "msg_value")
-    topics = {"fraud_dashboard": windows, "customer_risk": rated, "blocked_customers": blocked}
-    parts = [df.select(F.lit(name).alias("topic"), "msg_key", "msg_value") for name, df in topics.items()]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
