@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from txnwatch.operators import risk
-from txnwatch.sources import kafka
+from txnwatch.sources import kafka, messages
 from txnwatch.streaming import jobs, publishing
 
 T0 = datetime(2025, 1, 1)
@@ -222,3 +222,13 @@ def test_fraud_job_records(spark, scratch, sink):
 def test_record_id_travels_as_a_header(spark):
     records = spark.createDataFrame([("r1", None, "{}")], "record_id string, msg_key string, msg_value string")
     assert kafka.kafka_records(records).select("key", "value", kafka.record_id()).first() == (None, "{}", "r1")
+
+
+def test_stored_state_equals_the_batch_result(spark, scratch, data_dir):
+    folder = f"{data_dir}/odd"
+    jobs.start_customer_risk(jobs.transaction_stream(spark, folder), f"{scratch}/out", f"{scratch}/ck").wait()
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    columns = [*risk.CUSTOMER, "total_txns", "fraud_txns", F.round("avg_amount", 6), "risk_level"]
+    state = jobs.customer_risk_state(spark, f"{scratch}/ck").select(*columns).collect()
+    batch = risk.customer_risk(messages.decode_transactions(spark.read.parquet(f"{folder}/txn_topic.parquet"))).select(*columns).collect()
+    assert sorted(state, key=repr) == sorted(batch, key=repr)

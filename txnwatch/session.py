@@ -32,6 +32,14 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Streaming state that never expires goes to RocksDB on the executors' disks, of which
+    only changes are checkpointed. A restarted stream keeps the store it began with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``: checkpoints, serving
     tables and stream state of the jobs live below it.

@@ -20,7 +20,7 @@ from txnwatch.config import DEFAULTS, HIGH_RISK, RiskThresholds
 from txnwatch.functions.core import is_flagged, risk_level
 from txnwatch.operators import alerts, metrics, risk, transactions
 from txnwatch.schemas import BLOCKED_FIELDS, RISK_FIELDS
-from txnwatch.session import use_utc
+from txnwatch.session import keep_state_on_disk, use_utc
 from txnwatch.sources import messages as msg
 from txnwatch.sources.keyed_table import KeyedTable
 from txnwatch.sources.positions import messages_from
@@ -114,6 +114,7 @@ def start_customer_risk(tx: DataFrame, out_dir: str, checkpoint: str, once: bool
     """Running totals and level per (name, account), no watermark and no expiry,
     written as an upsert changelog: JSON key {"Account Number"} and the full row as
     JSON value, one folder per micro-batch holding the groups it changed."""
+    keep_state_on_disk(tx.sparkSession)
     totals = tx.groupBy(*risk.CUSTOMER).agg(
         F.count(F.lit(1)).alias("total_txns"), F.count_if(is_flagged("fraud_flags")).alias("fraud_txns"),
         F.avg("amount").alias("avg_amount"), F.max("amount").alias("max_amount"))
@@ -134,6 +135,15 @@ def read_risk_changelog(spark: SparkSession, out_dir: str) -> DataFrame:
     return msg.decode_fields(spark.read.parquet(out_dir), RISK_FIELDS, keep=("batch_id", "msg_key"))
 
 
+def customer_risk_state(spark: SparkSession, checkpoint: str, t: RiskThresholds = DEFAULTS) -> DataFrame:
+    """Every customer's risk row from the stored state of a risk job that has stopped, to
+    compare with a batch result or to look into a doubtful rating."""
+    totals = "struct<total_txns: long, fraud_txns: long, amounts: double, with_amount: long, largest: double>"
+    state = spark.read.format("statestore").load(checkpoint).select("key.*", F.col("value").cast(totals).alias("v")).select(*risk.CUSTOMER, "v.*")
+    mean = F.when(F.col("with_amount") > 0, F.col("amounts") / F.col("with_amount"))
+    return state.select(*risk.CUSTOMER, "total_txns", "fraud_txns", mean.alias("avg_amount"), risk_level("fraud_txns", "largest", mean, t).alias("risk_level"))
+
+
 def final_customer_risk(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per (name, account) from its last changelog entry."""
     log = read_risk_changelog(spark, out_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from txnwatch.config import DEFAULTS, RiskThresholds
 from txnwatch.operators import metrics, risk, transactions
 from txnwatch.schemas import BLOCKED_FIELDS, RISK_FIELDS
+from txnwatch.session import keep_state_on_disk
 from txnwatch.sources import messages as msg
 from txnwatch.sources.sinks import to_wire_json, write_batch_once
 from txnwatch.streaming.jobs import StreamRun, transaction_stream
@@ -44,6 +45,8 @@ def start_publishing(spark: SparkSession, source: str | DataFrame, write: Writer
     Windows are published once they close, risk rows whenever a customer's totals change, and
     every blocked transaction once. Returns the runs by topic.
     """
+    keep_state_on_disk(spark)
+
     def tx() -> DataFrame:
         return transaction_stream(spark, source)
 
