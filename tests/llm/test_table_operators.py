@@ -36,6 +36,28 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert vectors.vector_links(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
 
 
+def test_visited_cells_are_all_in_reach_nearest_first():
+    rng = np.random.default_rng(3)
+    x, books = rng.normal(size=(50, 8)), (rng.normal(size=(12, 4)), rng.normal(size=(9, 4)))
+    who, cell = vectors.visited_cells(x, books, 0.9)
+    first, second = vectors.margins(x[:, :4], books[0]), vectors.margins(x[:, 4:], books[1])
+    joint = (first[:, :, None] ** 2 + second[:, None, :] ** 2).reshape(len(x), -1)
+    assert set(zip(who.tolist(), cell.tolist(), strict=True)) == set(zip(*(a.tolist() for a in np.nonzero(joint <= 0.81)), strict=True))
+    assert all((np.diff(joint[i, cell[who == i]]) >= 0).all() for i in range(len(x)))
+
+
+def test_both_ends_of_a_link_count_it_when_one_finds_it(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 5)
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(300, 16))
+    x = np.stack([base, base + rng.normal(scale=0.25, size=base.shape)], axis=1).reshape(-1, 16)
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    # So low a recall leaves many cells unvisited from one end.
+    got = vectors.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), recall=0.3).collect()
+    links = np.array([r.n_links for r in sorted(got)])
+    assert (links[::2] == links[1::2]).all() and links.sum() > 200
+
+
 def test_vector_links_of_rows_without_and_with_repeated_ids(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (None, [1.0, 0.0]), (None, None)]
     got = vectors.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()

@@ -16,6 +16,7 @@ from math import ceil, log, sqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,6 @@ from txnwatch.session import new_run_dir, ship_package
 
 SAMPLE = 20_000  # vectors that the codebooks are fitted on, on average at most
 CELL_ROWS = 400  # vectors of a cell on average, from which the number of codewords follows
-MOST_CODEWORDS = 1024
 BLOCK_ROWS = 2000  # vectors of a cell that one task compares at a time
 
 
@@ -61,17 +61,29 @@ def margins(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.where(apart > 0, gap / np.maximum(2 * apart, 1e-12), 0)
 
 
+def in_reach(cost: np.ndarray, limit: float) -> np.ndarray:
+    """The codewords that cost at most ``limit``, cheapest first."""
+    near = np.flatnonzero(cost <= limit)
+    return near[np.argsort(cost[near], kind="stable")]
+
+
 def visited_cells(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], reach: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (vector's position, cell): the cells in ascending order of the two halves'
-    joint margin, up to ``reach``."""
+    joint margin, up to ``reach``.
+
+    The codewords of each half are a sequence in order of their margins. Next to each
+    codeword of the first, the cells in reach are a beginning of the second, so cells
+    further away are never looked at.
+    """
     half = vectors.shape[1] // 2
-    first, second = margins(vectors[:, :half], books[0]), margins(vectors[:, half:], books[1])
+    first, second = margins(vectors[:, :half], books[0]) ** 2, margins(vectors[:, half:], books[1]) ** 2
     out = []
     for i in range(len(vectors)):
-        a, b = np.argsort(first[i]), np.argsort(second[i])
-        joint = first[i][a][:, None] ** 2 + second[i][b][None, :] ** 2
-        x, y = np.nonzero(joint <= reach ** 2)
-        out.append(a[x[order := np.argsort(joint[x, y], kind="stable")]] * len(books[1]) + b[y[order]])
+        a, b = in_reach(first[i], reach ** 2), in_reach(second[i], reach ** 2)
+        many = np.searchsorted(second[i][b], reach ** 2 - first[i][a], side="right")
+        x = np.repeat(a, many)
+        y = b[np.arange(len(x)) - np.repeat(np.cumsum(many) - many, many)]
+        out.append((x * len(books[1]) + y)[np.argsort(first[i][x] + second[i][y], kind="stable")])
     return np.repeat(np.arange(len(vectors)), list(map(len, out))), np.concatenate(out or [np.zeros(0, np.int64)])
 
 
@@ -105,6 +117,7 @@ def vector_links(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     Two vectors are linked when the cosine of their ``embedding``, in double precision,
     is at least ``threshold``. ``n_links`` counts the vectors linked directly,
     ``component_id`` is the smallest ``vec_id`` reachable, and ``kept`` marks that vector.
+    A link found from either end counts for both.
     Null, empty and zero vectors, and those with null or non-finite components, have no
     links; nor have rows without a ``vec_id``, whose ``component_id`` is null and which are
     kept. Vectors of different lengths never link. Equal vectors are compared once and
@@ -145,7 +158,7 @@ def _compare(distinct: DataFrame, width: int, rows: int, threshold: float, recal
     share = min(1.0, SAMPLE / rows)
     sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < max(1, int(share * (1 << 20)))).select("unit").toPandas()
     points = _matrix(pa.array(sample["unit"]), width) if len(sample) else np.zeros((1, width))
-    size = int(min(MOST_CODEWORDS, max(1, ceil(sqrt(rows / CELL_ROWS)))))
+    size = max(1, ceil(sqrt(rows / CELL_ROWS)))
     half = width // 2
     books = (codebook(points[:, :half], size), codebook(points[:, half:], size))
     # A neighbour at the threshold is this far away. Towards one codeword of each half it
@@ -167,9 +180,10 @@ def _compare(distinct: DataFrame, width: int, rows: int, threshold: float, recal
                 taken = part.take(pa.array(order))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([home, cell[visits]])), pa.array(np.arange(len(order)) < len(x)),
-                     taken["node"], taken["copies"], taken["unit"]], ["cell", "home", "node", "copies", "unit"])
+                     pa.array(home[order]), taken["node"], taken["copies"], taken["unit"]],
+                    ["cell", "home", "own", "node", "copies", "unit"])
 
-    placed = distinct.mapInArrow(place, "cell long, home boolean, node long, copies long, unit binary")
+    placed = distinct.mapInArrow(place, "cell long, home boolean, own long, node long, copies long, unit binary")
     filed = distinct.mapInArrow(_only_home(place), "cell long").groupBy("cell").agg(
         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     # A crowded cell is dealt over blocks: each of its vectors lies in one, and each
@@ -177,12 +191,12 @@ def _compare(distinct: DataFrame, width: int, rows: int, threshold: float, recal
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     lies = placed.where("home").join(filed, "cell").select(
-        "cell", block.alias("i"), F.explode(every).alias("j"), F.lit(True).alias("home"), "node", "copies", "unit")
+        "cell", block.alias("i"), F.explode(every).alias("j"), F.lit(True).alias("home"), "own", "node", "copies", "unit")
     looks = placed.join(filed, "cell").select(
-        "cell", F.explode(every).alias("i"), block.alias("j"), F.lit(False).alias("home"), "node", "copies", "unit")
+        "cell", F.explode(every).alias("i"), block.alias("j"), F.lit(False).alias("home"), "own", "node", "copies", "unit")
     keys = ["cell", "i", "j"]
     return (lies.union(looks).repartition(*keys).sortWithinPartitions(*keys, "home")
-            .mapInArrow(_link_blocks(width, threshold), "a long, b long, n long"))
+            .mapInArrow(_link_blocks(width, threshold, shared, reach), "a long, b long, n long"))
 
 
 def _only_home(place):
@@ -203,32 +217,50 @@ def _joint_labels(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         column = lower
 
 
-def _link_blocks(width: int, threshold: float):
+def _link_blocks(width: int, threshold: float, shared: Broadcast, reach: float):
+    half = width // 2
+
+    def unseen(x: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each vector does not visit the cell beside it."""
+        first, second = shared.value
+        row = np.arange(len(x))
+        return (margins(x[:, :half], first)[row, cells // len(second)] ** 2
+                + margins(x[:, half:], second)[row, cells % len(second)] ** 2) > reach ** 2
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for batch in batches:
-                yield from zip(*(batch[c].to_pylist() for c in ("cell", "i", "j", "home", "node", "copies", "unit")), strict=True)
+                yield from zip(*(batch[c].to_pylist() for c in ("cell", "i", "j", "home", "own", "node", "copies", "unit")), strict=True)
 
-        for _, group in groupby(rows(), key=lambda r: r[:3]):
+        for (cell, _, _), group in groupby(rows(), key=lambda r: r[:3]):
             lie, look = [], []
             for r in group:
                 (lie if r[3] else look).append(r[4:])
             if not lie or not look:
                 continue
-            (ids, copies, x), (seekers, _, y) = (
-                (np.array([r[0] for r in side]), np.array([r[1] for r in side]),
-                 np.frombuffer(b"".join(r[2] for r in side), np.float64).reshape(-1, width)) for side in (lie, look))
+            (_, ids, copies, x), (own, seekers, weights, y) = (
+                (*(np.array([r[k] for r in side]) for k in range(3)),
+                 np.frombuffer(b"".join(r[3] for r in side), np.float64).reshape(-1, width)) for side in (lie, look))
             for lo in range(0, len(y), BLOCK_ROWS):
-                near = y[lo:lo + BLOCK_ROWS] @ x.T >= threshold
-                mine = seekers[lo:lo + BLOCK_ROWS]
+                part = slice(lo, lo + BLOCK_ROWS)
+                near = y[part] @ x.T >= threshold
+                mine = seekers[part]
                 near &= mine[:, None] != ids
                 n = near @ copies
                 some, met = np.flatnonzero(n), np.flatnonzero(near.any(axis=0))
                 if not len(some):
                     continue
+                # A vector that doesn't visit its visitor's own cell is told of the link here.
+                told = np.zeros(len(ids), np.int64)
+                for home in np.unique(own[part][some]):
+                    if home != cell:
+                        guests = near[own[part] == home]
+                        hosts = np.flatnonzero(guests.any(axis=0))
+                        hosts = hosts[unseen(x[hosts], np.full(len(hosts), home))]
+                        told[hosts] += weights[part][own[part] == home] @ guests[:, hosts]
                 row, column = _joint_labels(near[np.ix_(some, met)])
                 # Each vector is tied to one of its group: enough to connect the group.
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([mine[some], ids[met]])), pa.array(ids[met][np.concatenate([row, column])]),
-                     pa.array(np.concatenate([n[some], np.zeros(len(met), n.dtype)]).astype(np.int64))], ["a", "b", "n"])
+                     pa.array(np.concatenate([n[some], told[met]]).astype(np.int64))], ["a", "b", "n"])
     return link
