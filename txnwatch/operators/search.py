@@ -23,49 +23,58 @@ def documents_at_level(docs: DataFrame, level: str = HIGH_RISK) -> DataFrame:
     return docs.where(F.col("risk_level") == F.lit(level))
 
 
-def _order(value: str) -> list[Column]:
+def search_order(value: str) -> list[Column]:
+    """By ``value`` descending, nulls last, then by document id."""
     return [F.col(value).desc_nulls_last(), F.col("doc_id").asc()]
 
 
 def top_documents(docs: DataFrame, value: str, size: int = 10) -> DataFrame:
     """The first ``size`` documents by ``value`` descending (nulls last), then
     doc_id, with rank 1..size."""
-    order = _order(value)
+    order = search_order(value)
     top = docs.orderBy(*order).limit(size)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *docs.columns)
 
 
+def documents_from(docs: DataFrame, value: str, start: int, size: int) -> DataFrame:
+    """``size`` documents from position ``start`` (from 0) of the search order."""
+    return docs.orderBy(*search_order(value)).offset(start).limit(size)
+
+
 def page_at(docs: DataFrame, value: str, page: int, size: int = 5) -> DataFrame:
     """Page ``page`` (from 0) of ``size`` documents in the search order."""
-    return docs.orderBy(*_order(value)).offset(page * size).limit(size)
+    return documents_from(docs, value, page * size, size)
 
 
-def page_after(docs: DataFrame, value: str, cursor: tuple[Any, str] | None = None, size: int = 5) -> DataFrame:
-    """The first ``size`` documents strictly after ``cursor`` = (value, doc_id) of the
-    previous page's last row, in the search order; the first page without one.
+def comes_after(value: str, cursor: tuple[Any, str] | None) -> Column:
+    """Whether a row lies strictly after ``cursor`` = (value, doc_id) in the search order;
+    every row does without one.
 
     In descending order with nulls last, 'after (v, id)' means a smaller value, the
     same value with a larger id, or a null value; after a null value only nulls with
     a larger id remain.
     """
-    v, i = F.col(value), F.col("doc_id")
     if cursor is None:
-        rest = docs
-    else:
-        cv, cid = cursor
-        if cv is None:
-            rest = docs.where(v.isNull() & (i > F.lit(cid)))
-        else:
-            c = F.lit(cv)
-            rest = docs.where((v < c) | ((v == c) & (i > F.lit(cid))) | v.isNull())
-    return rest.orderBy(*_order(value)).limit(size)
+        return F.lit(True)
+    v, i = F.col(value), F.col("doc_id")
+    cv, cid = cursor
+    if cv is None:
+        return v.isNull() & (i > F.lit(cid))
+    c = F.lit(cv)
+    return (v < c) | ((v == c) & (i > F.lit(cid))) | v.isNull()
+
+
+def page_after(docs: DataFrame, value: str, cursor: tuple[Any, str] | None = None, size: int = 5) -> DataFrame:
+    """The first ``size`` documents strictly after ``cursor`` = (value, doc_id) of the
+    previous page's last row, in the search order; the first page without one."""
+    return docs.where(comes_after(value, cursor)).orderBy(*search_order(value)).limit(size)
 
 
 def all_pages(docs: DataFrame, value: str, size: int = 5) -> DataFrame:
     """Every document with its page (from 0) and position (1..size) in the search
     order: what walking the pages until the first empty one returns, computed as
     one distributed ranking."""
-    ranked = rank_within(docs, [], _order(value))
+    ranked = rank_within(docs, [], search_order(value))
     r = F.col("_rank") - 1
     return ranked.select(
         F.floor(r / size).cast("int").alias("page"), (F.pmod(r, F.lit(size)) + 1).cast("int").alias("position"),

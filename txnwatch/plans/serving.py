@@ -10,7 +10,8 @@ from txnwatch.config import HIGH_RISK
 from txnwatch.operators import panels
 from txnwatch.operators import search as ops
 from txnwatch.schemas import BLOCKED_DOC_COLUMNS, RISK_DOC_COLUMNS
-from txnwatch.session import use_utc
+from txnwatch.session import new_run_dir, use_utc
+from txnwatch.sources.page_store import stored_documents, stored_page_at, write_page_store
 from txnwatch.sources.tables import read_table
 
 
@@ -69,6 +70,22 @@ HIGH_RISK_OFFSET_PAGES_SQL = _SQL_HIGH_PAGES
 HIGH_RISK_KEYSET_PAGES_SQL = _SQL_HIGH_PAGES
 
 
+def high_risk_last_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last page of High Risk documents, those with the smallest average amounts,
+    out of a store that keeps them in search order: no earlier page is read for it."""
+    folder = new_run_dir(spark, "high_risk_pages")
+    write_page_store(ops.documents_at_level(_risk_docs(spark, base_dir)), folder, "avg_amount")
+    page = max(0, stored_documents(spark, folder) - 1) // 5
+    position = F.row_number().over(Window.orderBy(*ops.search_order("avg_amount")))
+    return stored_page_at(spark, folder, "avg_amount", page, 5).select(
+        F.lit(page).cast("int").alias("page"), position.alias("position"), *RISK_DOC_COLUMNS)
+
+
+HIGH_RISK_LAST_PAGE_SQL = f"""
+WITH pages AS ({_SQL_HIGH_PAGES}) SELECT * FROM pages WHERE page = (SELECT max(page) FROM pages)
+"""
+
+
 def blocked_keyset_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """All blocked documents in pages of five by amount, largest first."""
     return ops.all_pages(_blocked_docs(spark, base_dir), "amount", 5)
