@@ -1,3 +1,5 @@
+from statistics import median
+
 from txnwatch.operators import panels
 
 
@@ -40,3 +42,20 @@ def test_approx_distinct_close(spark):
     df = spark.range(0, 20000).selectExpr("cast(id % 2 as string) as risk_level", "cast(id as string) as account_number")
     got = {r.risk_level: r.accounts for r in panels.approx_distinct_share(df, "risk_level", "account_number").collect()}
     assert all(abs(v - 10000) / 10000 < 0.05 for v in got.values())
+
+
+def test_only_accounts_that_can_reach_the_top_medians_are_ranked(spark):
+    # Made-up amounts: ties at the edge of the top, nulls, one account far larger than the others.
+    rows = [(f"A{i:03d}", float(v)) for i in range(200) for v in (i // 2, i // 2 + 1, 500 if i % 7 else 0)]
+    rows += [("big", float(i % 300)) for i in range(5000)] + [("none", None), ("A199", None), ("pair", 90.0), ("pair", 400.0)]
+    df = spark.createDataFrame(rows, "account_number string, avg_amount double")
+    values = {}
+    for account, v in rows:
+        values.setdefault(account, []).extend([] if v is None else [v])
+    want = sorted(((-median(v), a) for a, v in values.items() if v))[:7]
+    got = panels.top_accounts_by_median(df).orderBy("rank").collect()
+    assert [(-r.median_avg_amount, r.bucket) for r in got[:7]] == want
+    left = panels.rows_in_contention(df, "account_number", "avg_amount", 7).select("account_number").distinct().count()
+    assert 7 <= left < 20
+    few = df.where("account_number in ('none', 'pair')")
+    assert [r.bucket for r in panels.top_accounts_by_median(few).orderBy("rank").collect()] == ["pair", "none"]

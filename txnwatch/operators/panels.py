@@ -64,12 +64,30 @@ def median_with_other(df: DataFrame, level: str, value: str, keep: int = 5, out:
     return top.unionByName(other)
 
 
+def rows_in_contention(rows: DataFrame, key: str, value: str, n: int) -> DataFrame:
+    """``rows`` without the keys whose median ``value`` can't be among the ``n`` highest.
+
+    The exact medians of ``n`` keys that a quantile sketch puts on top give a bound that
+    the ``n`` highest reach. A key whose median reaches it has at least half of its values
+    there, which a count tells; so a poor sketch keeps more keys, but never loses one.
+    """
+    sketched = rows.groupBy(key).agg(F.percentile_approx(value, 0.5, 100).alias("m"))
+    likely = [r[key] for r in sketched.orderBy(F.col("m").desc_nulls_last(), key).limit(n).collect()]
+    medians = exact_median(rows.where(F.col(key).isin(likely)), [key], value, "m")
+    reached, bound = medians.agg(F.count("m"), F.min("m")).first()
+    if reached < n:
+        return rows
+    able = (rows.groupBy(key).agg(F.count(value).alias("all"), F.count_if(F.col(value) >= F.lit(bound)).alias("high"))
+            .where((F.col("high") > 0) & (2 * F.col("high") >= F.col("all"))).select(key))
+    return rows.join(able, key, "left_semi")
+
+
 def top_accounts_by_median(docs: DataFrame, n: int = 7, value: str = "avg_amount") -> DataFrame:
     """The ``n`` accounts with the highest exact median ``value`` (nulls last, ties by
     account) ranked 1..n, and an 'Other' row (rank n + 1) with the median over all
     remaining accounts' rows pooled. Null accounts are dropped; no level filter."""
     rows = docs.where(F.col("account_number").isNotNull()).select("account_number", value)
-    per = exact_median(rows, ["account_number"], value, "median_avg_amount")
+    per = exact_median(rows_in_contention(rows, "account_number", value, n), ["account_number"], value, "median_avg_amount")
     order = [F.col("median_avg_amount").desc_nulls_last(), F.col("account_number").asc()]
     top = per.orderBy(*order).limit(n)
     top = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
