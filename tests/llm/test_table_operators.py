@@ -58,6 +58,16 @@ def test_both_ends_of_a_link_count_it_when_one_finds_it(spark, monkeypatch):
     assert (links[::2] == links[1::2]).all() and links.sum() > 200
 
 
+def test_vectors_of_a_large_table_visit_few_cells():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    index = vectors.fit_index(x, 10_000_000, 0.95, 0.999)
+    who, _ = vectors.visited_cells(x, index.books, index.reach)
+    assert len(who) < 20 * len(x)  # of some 2,000 cells
+    assert vectors.SKETCH * 20 < 4 * x[0].nbytes  # and only sketches travel
+
+
 def test_vector_links_of_rows_without_and_with_repeated_ids(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (None, [1.0, 0.0]), (None, None)]
     got = vectors.vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()

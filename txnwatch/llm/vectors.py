@@ -3,20 +3,22 @@
 Each half of a unit vector has a codebook of its own; the pairs of codewords form a
 grid of cells, and every vector is filed in the cell of its two nearest codewords. A
 vector visits cells in the order of how far it is, at least, from their regions (the
-multi-sequence traversal), and stops where the target recall is reached: a close
-neighbour that lies further away is then less likely than the recall leaves open. All
-vectors of the visited cells are compared exactly.
+multi-sequence traversal), as far as two close neighbours need to meet.
+
+Only short sketches travel to the cells. They tell which vectors may be close, and tie
+those into groups; whole vectors are then sent once, to their group, and compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-from math import ceil, log, sqrt
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
+from itertools import pairwise
+from math import ceil, sqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ from txnwatch.llm.components import connected_components
 from txnwatch.session import new_run_dir, ship_package
 
 SAMPLE = 20_000  # vectors that the codebooks are fitted on, on average at most
-CELL_ROWS = 400  # vectors of a cell on average, from which the number of codewords follows
-BLOCK_ROWS = 2000  # vectors of a cell that one task compares at a time
+CELL_ROWS = 5000  # vectors of a cell on average, from which the number of codewords follows
+BLOCK_ROWS = 20_000  # vectors of a cell or group that one task compares with others at a time
+SKETCH = 32  # bytes that stand for a vector in the cells
+PAIRS = 1 << 22  # pairs compared in one step
 
 
 def codebook(points: np.ndarray, size: int, steps: int = 12) -> np.ndarray:
@@ -87,28 +91,96 @@ def visited_cells(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], rea
     return np.repeat(np.arange(len(vectors)), list(map(len, out))), np.concatenate(out or [np.zeros(0, np.int64)])
 
 
-def _matrix(column: pa.Array, width: int) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(-1, width)
+class Index(NamedTuple):
+    """What places unit vectors of one length: see :func:`fit_index`."""
+
+    books: tuple[np.ndarray, np.ndarray]
+    reach: float
+    axes: np.ndarray
+    limit: float
+
 
+def fit_index(points: np.ndarray, rows: int, threshold: float, recall: float) -> Index:
+    """An index for ``rows`` unit vectors like ``points``.
 
-def _distinct_vectors(vectors: DataFrame) -> DataFrame:
-    """``(vec_id, unit)``, the unit vector as bytes of doubles; null where a vector is
-    null, empty or zero, has a null or non-finite component, or has no id."""
-    def normalise(batches):
+    The reach is measured: neighbours at the threshold are made for the points, in random
+    directions, and in a share ``recall`` of the pairs one end visits the cell of the other.
+    """
+    width = points.shape[1]
+    half, size = width // 2, max(1, ceil(sqrt(rows / CELL_ROWS)))
+    books = (codebook(points[:, :half], size), codebook(points[:, half:], size))
+    rng = np.random.default_rng(0)
+    x = points[rng.integers(len(points), size=10_000)]
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(1)[:, None] * x
+    y = threshold * x + sqrt(max(0.0, 1 - threshold ** 2)) * aside / np.maximum(np.linalg.norm(aside, axis=1), 1e-12)[:, None]
+    row = np.arange(len(x))
+    need = [sum(margins(a[:, part], book)[row, nearest(b[:, part], book)] ** 2
+                for part, book in ((slice(half), books[0]), (slice(half, None), books[1]))) for a, b in ((x, y), (y, x))]
+    reach = sqrt(np.quantile(np.minimum(*need), recall, method="higher")) + 1e-9
+    # A sketch holds a vector's coordinates along random axes, each rounded to a byte. Along some
+    # of the axes lies a share of a squared distance that follows the beta distribution.
+    kept = min(SKETCH, width)
+    axes = np.linalg.qr(rng.normal(size=(width, width)))[0][:, :kept] * 127 / min(1.0, 5 / sqrt(width))
+    share = kept / width
+    most = min(1.0, share + 5 * sqrt(2 * share * (1 - share) / (width + 2)))
+    scale = np.linalg.norm(axes[:, 0])
+    return Index(books, reach, axes, (scale * sqrt(max(0.0, 2 - 2 * threshold) * most) + sqrt(kept)) ** 2)
+
+
+def unit_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``(positions, unit vectors)`` for each length of vectors in a column of lists, without
+    those that are null, empty or zero or have a null or non-finite component."""
+    sizes = np.array(column.value_lengths().fill_null(0))
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)  # null becomes NaN
+    starts = np.cumsum(sizes) - sizes
+    for width in np.unique(sizes[sizes > 0]):
+        at = np.flatnonzero(sizes == width)
+        x = values[starts[at][:, None] + np.arange(width)]
+        top = np.abs(x).max(axis=1)
+        fine = np.isfinite(top) & (top > 0)
+        if fine.any():
+            x = x[fine] / top[fine][:, None]
+            yield at[fine], x / np.linalg.norm(x, axis=1)[:, None]
+
+
+def digest(unit: np.ndarray) -> bytes:
+    return blake2b(unit.tobytes(), digest_size=16).digest()
+
+
+def _placed(vectors: DataFrame, indexes: dict[int, Index]) -> DataFrame:
+    """``(vec_id, digest, sketch, cells)``: the cells that each vector visits, its own first.
+    All but the id are null where a vector links with nothing."""
+    shared = vectors.sparkSession.sparkContext.broadcast(indexes)
+
+    def place(batches):
+        for batch in batches:
+            digests, sketches, cells = ([None] * batch.num_rows for _ in range(3))
+            for at, x in unit_vectors(batch["embedding"]):
+                index = shared.value[x.shape[1]]
+                codes = np.clip(np.rint(x @ index.axes), -127, 127).astype(np.int8)
+                who, cell = visited_cells(x, index.books, index.reach)
+                visits = np.split(cell + (x.shape[1] << 32), np.flatnonzero(np.diff(who)) + 1)
+                for i, unit, code, visited in zip(at, x, codes, visits, strict=True):
+                    digests[i], sketches[i], cells[i] = digest(unit), code.tobytes(), visited
+            yield pa.RecordBatch.from_arrays(
+                [batch["vec_id"], pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()), pa.array(cells, pa.list_(pa.int64()))],
+                ["vec_id", "digest", "sketch", "cells"])
+
+    return vectors.mapInArrow(place, "vec_id long, digest binary, sketch binary, cells array<long>")
+
+
+def _digests(vectors: DataFrame) -> DataFrame:
+    """``(vec_id, digest)`` for every row."""
+    def read(batches):
         for batch in batches:
-            out = []
-            for v in batch["embedding"].to_pylist():
-                unit = None
-                if v and None not in v:
-                    x = np.array(v, np.float64)
-                    top = np.abs(x).max()
-                    if np.isfinite(x).all() and top > 0:
-                        unit = (x / top / np.linalg.norm(x / top)).tobytes()
-                out.append(unit)
-            yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(out, pa.binary())], ["vec_id", "unit"])
+            digests = [None] * batch.num_rows
+            for at, x in unit_vectors(batch["embedding"]):
+                for i, unit in zip(at, x, strict=True):
+                    digests[i] = digest(unit)
+            yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(digests, pa.binary())], ["vec_id", "digest"])
 
-    named = F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast("array<double>")).alias("embedding")
-    return vectors.select(F.col("vec_id").cast("long"), named).mapInArrow(normalise, "vec_id long, unit binary")
+    return vectors.mapInArrow(read, "vec_id long, digest binary")
 
 
 def vector_links(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.999) -> DataFrame:
@@ -117,7 +189,7 @@ def vector_links(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     Two vectors are linked when the cosine of their ``embedding``, in double precision,
     is at least ``threshold``. ``n_links`` counts the vectors linked directly,
     ``component_id`` is the smallest ``vec_id`` reachable, and ``kept`` marks that vector.
-    A link found from either end counts for both.
+    A link counts for both ends.
     Null, empty and zero vectors, and those with null or non-finite components, have no
     links; nor have rows without a ``vec_id``, whose ``component_id`` is null and which are
     kept. Vectors of different lengths never link. Equal vectors are compared once and
@@ -127,140 +199,149 @@ def vector_links(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
     spark = vectors.sparkSession
     ship_package()
     run = new_run_dir(spark, "vector_links")
-    _distinct_vectors(vectors).write.parquet(f"{run}/units")
-    units = spark.read.parquet(f"{run}/units")
-    (units.where("unit is not null").groupBy("unit")
-     .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).write.parquet(f"{run}/distinct"))
-    distinct = spark.read.parquet(f"{run}/distinct")
-    counts = None
+    given = vectors.schema["embedding"].dataType.simpleString()
+    named = F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast(given if given == "array<float>" else "array<double>"))
+    vectors = vectors.select(F.col("vec_id").cast("long"), named.alias("embedding"))
+    indexes = {}
     # Lengths of vectors: nearly always one.
-    for row in distinct.groupBy(F.length("unit").alias("bytes")).agg(F.count("*").alias("n")).orderBy("bytes").toLocalIterator():
-        part = _compare(distinct.where(F.length("unit") == row["bytes"]), row["bytes"] // 8, row["n"], threshold, recall)
-        counts = part if counts is None else counts.union(part)
-    if counts is None:
-        return units.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    counts.write.parquet(f"{run}/found")
+    for width, rows in vectors.groupBy(F.size("embedding")).count().where("`size(embedding)` > 0").toLocalIterator():
+        share = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < max(1, int(min(1.0, SAMPLE / rows) * (1 << 20)))
+        sample = vectors.where((F.size("embedding") == width) & share).select("embedding").toArrow()["embedding"].combine_chunks()
+        points = [x for _, x in unit_vectors(sample)] if len(sample) else []
+        indexes[width] = fit_index(points[0] if points else np.eye(1, width), rows, threshold, recall)
+    (_placed(vectors, indexes).where("digest is not null").groupBy("digest")
+     .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first(F.struct("sketch", "cells")).alias("place"))
+     .select("digest", "node", "copies", "place.*").write.parquet(f"{run}/distinct"))
+    distinct = spark.read.parquet(f"{run}/distinct")
+    group = connected_components(_likely_links(distinct, {w: i.limit for w, i in indexes.items()}))
+    distinct.select("node", "digest", "copies").join(group, "node").write.parquet(f"{run}/grouped")
+    _exact_links(vectors, spark.read.parquet(f"{run}/grouped"), threshold).write.parquet(f"{run}/found")
     found = spark.read.parquet(f"{run}/found")
-    component = connected_components(found.where("b is not null"), "a", "b")
+    component = connected_components(found.where("not whole")).union(found.where("whole").select("a", "b").distinct())
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("others"))
-    classes = (distinct.join(links, "node", "left").join(component, "node", "left")
-               .select("unit", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                       F.coalesce("component", "node").alias("component")))
-    return (units.join(classes, "unit", "left")
+    (distinct.select("digest", "node", "copies").join(links.join(component, "node"), "node", "left")
+     .where("copies > 1 or others > 0")
+     .select("digest", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+             F.coalesce("component", "node").alias("component")).write.parquet(f"{run}/linked"))
+    return (_digests(vectors).join(spark.read.parquet(f"{run}/linked"), "digest", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
-def _compare(distinct: DataFrame, width: int, rows: int, threshold: float, recall: float) -> DataFrame:
-    """``(a, b, n)``: ``n`` vectors linked to ``a`` in one comparison of blocks, and one
-    of the spanning links ``b`` found there (or null)."""
-    share = min(1.0, SAMPLE / rows)
-    sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) < max(1, int(share * (1 << 20)))).select("unit").toPandas()
-    points = _matrix(pa.array(sample["unit"]), width) if len(sample) else np.zeros((1, width))
-    size = max(1, ceil(sqrt(rows / CELL_ROWS)))
-    half = width // 2
-    books = (codebook(points[:, :half], size), codebook(points[:, half:], size))
-    # A neighbour at the threshold is this far away. Towards one codeword of each half it
-    # lies as far as two normal variables with this spread, whose joint length follows
-    # the Rayleigh distribution.
-    away = sqrt(max(0.0, 2 - 2 * threshold))
-    reach = min(away, away / sqrt(width) * sqrt(-2 * log(1 - recall)))
-    shared = distinct.sparkSession.sparkContext.broadcast(books)
-
-    def place(batches):
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 2048):
-                part = batch.slice(lo, 2048)
-                x = _matrix(part["unit"], width)
-                home = nearest(x[:, :half], shared.value[0]) * len(shared.value[1]) + nearest(x[:, half:], shared.value[1])
-                who, cell = visited_cells(x, shared.value, reach)
-                visits = cell != home[who]
-                order = np.concatenate([np.arange(len(x)), who[visits]])
-                taken = part.take(pa.array(order))
+def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple[int, ...], dict[str, pa.Array]]]:
+    """The key and the columns of each run of rows with equal values in the first ``keys`` columns."""
+    last, pieces = None, []
+
+    def whole():
+        table = pa.Table.from_batches(pieces)
+        return last, {n: table[n].combine_chunks() for n in table.column_names}
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        key = np.stack([batch.column(k).to_numpy() for k in range(keys)], axis=1)
+        for lo, hi in pairwise([0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist(), len(key)]):
+            if pieces and tuple(key[lo].tolist()) != last:
+                yield whole()
+                pieces = []
+            last = tuple(key[lo].tolist())
+            pieces.append(batch.slice(lo, hi - lo))
+    if pieces:
+        yield whole()
+
+
+def tied(rows: int, columns: int, near: Callable[[slice], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Groups of rows and columns that are near one another: for each row and each column, a
+    column of its group (-1 for rows near none). ``near`` gives the matrix of some rows."""
+    label, first = np.arange(columns), np.full(rows, -1)
+    step = max(1, PAIRS // max(1, columns))
+    for lo in range(0, rows, step):
+        close = near(slice(lo, lo + step))
+        some, met = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        if not len(some):
+            continue
+        close = close[np.ix_(some, met)]
+        first[lo + some] = met[close.argmax(axis=1)]
+        while True:
+            row = np.where(close, label[met], columns).min(axis=1)
+            low = np.where(close, row[:, None], columns).min(axis=0)
+            if (low == label[met]).all():
+                break
+            lower = np.arange(columns)
+            np.minimum.at(lower, label[met], low)
+            label = lower[label]
+    return np.where(first < 0, -1, label[first]), label
+
+
+def _likely_links(distinct: DataFrame, limits: dict[int, float]) -> DataFrame:
+    """``(a, b)``: links that tie all vectors whose sketches are close in a cell where one of
+    them lies and the other visits."""
+    filed = distinct.groupBy(F.col("cells")[0].alias("cell")).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    # The vectors that lie in a crowded cell are dealt over blocks; visitors go to all of them.
+    visits = (distinct.select("node", "sketch", F.posexplode("cells").alias("turn", "cell")).join(F.broadcast(filed), "cell")
+              .select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "node", "sketch",
+                      ((F.col("turn") == 0) & (F.pmod(F.xxhash64("node"), F.col("blocks")) == F.col("block"))).alias("lies")))
+
+    def tie(batches):
+        for (cell, _), group in _runs(batches, 2):
+            limit = limits[cell >> 32]
+            ids, lies = group["node"].to_numpy(), group["lies"].to_numpy(zero_copy_only=False)
+            code = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.int8).reshape(len(ids), -1).astype(np.float32)
+            norm, one = (code ** 2).sum(axis=1, keepdims=True) / 2, np.ones((len(ids), 1), np.float32)
+            # The product of a row and a column is half their squared distance, below zero.
+            y, x = np.hstack([code, -norm, one]), np.hstack([code, one, -norm])[lies].T
+            row, column = tied(len(ids), x.shape[1], lambda part, y=y, x=x, limit=limit: y[part] @ x >= -limit / 2)
+            home = ids[lies]
+            a, b = np.concatenate([ids[row >= 0], home]), np.concatenate([home[row[row >= 0]], home[column]])
+            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
+
+    return visits.repartition("cell", "block").sortWithinPartitions("cell", "block").mapInArrow(tie, "a long, b long")
+
+
+def _exact_links(vectors: DataFrame, grouped: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b, n, whole)``: ``n`` vectors linked to ``a`` in one comparison of blocks of a group,
+    and one vector ``b`` that links found there lead to: the smallest, if that is the ``whole`` group."""
+    blocks = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int").alias("own")
+    dealt = grouped.join(blocks, "component").select("component", own, "blocks", "node", "copies", "digest")
+    # Every block of a large group meets every other once.
+    pairs = (vectors.join(dealt, F.col("vec_id") == F.col("node"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                     "own", "blocks", "node", "copies", "digest", "embedding"))
+
+    def compare(batches):
+        for (_, i, j), group in _runs(batches, 3):
+            parts = list(unit_vectors(group["embedding"]))
+            whole = len(parts) == 1 and group["blocks"][0].as_py() == 1
+            for at, x in parts:
+                ids, copies, own = (group[c].to_numpy()[at] for c in ("node", "copies", "own"))
+                # An id may stand for several vectors and a row may be repeated: each vector counts once.
+                marks = group["digest"].take(pa.array(at)).to_pylist()
+                once = {(k, m): p for p, (k, m) in enumerate(zip(ids.tolist(), marks, strict=True)) if digest(x[p]) == m}
+                once = np.array([p for _, p in sorted(once.items())], np.int64)
+                left, right = once[own[once] == i], once[own[once] == j]
+                n, weight = np.zeros(len(x)), copies.astype(np.float64)
+
+                def near(part, x=x, ids=ids, left=left, right=right, n=n, weight=weight, apart=i != j):
+                    mine = left[part]
+                    close, same = x[mine] @ x[right].T >= threshold, ids[mine][:, None] == ids[right]
+                    others = close & ~same
+                    n[mine] += others @ weight[right]
+                    if apart:
+                        n[right] += weight[mine] @ others
+                    return close | same
+
+                row, column = tied(len(left), len(right), near)
+                ends = np.concatenate([left[row >= 0], right])
+                to = np.concatenate([right[row[row >= 0]], right[column]])
+                if i == j:
+                    ends, to = right, right[column]
+                some = n[ends] > 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([home, cell[visits]])), pa.array(np.arange(len(order)) < len(x)),
-                     pa.array(home[order]), taken["node"], taken["copies"], taken["unit"]],
-                    ["cell", "home", "own", "node", "copies", "unit"])
-
-    placed = distinct.mapInArrow(place, "cell long, home boolean, own long, node long, copies long, unit binary")
-    filed = distinct.mapInArrow(_only_home(place), "cell long").groupBy("cell").agg(
-        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    # A crowded cell is dealt over blocks: each of its vectors lies in one, and each
-    # vector that looks for neighbours there goes to all, in as many turns.
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    lies = placed.where("home").join(filed, "cell").select(
-        "cell", block.alias("i"), F.explode(every).alias("j"), F.lit(True).alias("home"), "own", "node", "copies", "unit")
-    looks = placed.join(filed, "cell").select(
-        "cell", F.explode(every).alias("i"), block.alias("j"), F.lit(False).alias("home"), "own", "node", "copies", "unit")
-    keys = ["cell", "i", "j"]
-    return (lies.union(looks).repartition(*keys).sortWithinPartitions(*keys, "home")
-            .mapInArrow(_link_blocks(width, threshold, shared, reach), "a long, b long, n long"))
-
-
-def _only_home(place):
-    def cells(batches):
-        for batch in place(batches):
-            yield batch.filter(batch["home"]).select(["cell"])
-    return cells
-
-
-def _joint_labels(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the rows and the columns of a link matrix without empty ones: the first column of their group."""
-    column = np.arange(near.shape[1])
-    while True:
-        row = np.where(near, column, near.shape[1]).min(axis=1)
-        lower = np.minimum(column, np.where(near, row[:, None], near.shape[1]).min(axis=0))
-        if (lower == column).all():
-            return row, column
-        column = lower
-
-
-def _link_blocks(width: int, threshold: float, shared: Broadcast, reach: float):
-    half = width // 2
-
-    def unseen(x: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """Whether each vector does not visit the cell beside it."""
-        first, second = shared.value
-        row = np.arange(len(x))
-        return (margins(x[:, :half], first)[row, cells // len(second)] ** 2
-                + margins(x[:, half:], second)[row, cells % len(second)] ** 2) > reach ** 2
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
-            for batch in batches:
-                yield from zip(*(batch[c].to_pylist() for c in ("cell", "i", "j", "home", "own", "node", "copies", "unit")), strict=True)
-
-        for (cell, _, _), group in groupby(rows(), key=lambda r: r[:3]):
-            lie, look = [], []
-            for r in group:
-                (lie if r[3] else look).append(r[4:])
-            if not lie or not look:
-                continue
-            (_, ids, copies, x), (own, seekers, weights, y) = (
-                (*(np.array([r[k] for r in side]) for k in range(3)),
-                 np.frombuffer(b"".join(r[3] for r in side), np.float64).reshape(-1, width)) for side in (lie, look))
-            for lo in range(0, len(y), BLOCK_ROWS):
-                part = slice(lo, lo + BLOCK_ROWS)
-                near = y[part] @ x.T >= threshold
-                mine = seekers[part]
-                near &= mine[:, None] != ids
-                n = near @ copies
-                some, met = np.flatnonzero(n), np.flatnonzero(near.any(axis=0))
-                if not len(some):
-                    continue
-                # A vector that doesn't visit its visitor's own cell is told of the link here.
-                told = np.zeros(len(ids), np.int64)
-                for home in np.unique(own[part][some]):
-                    if home != cell:
-                        guests = near[own[part] == home]
-                        hosts = np.flatnonzero(guests.any(axis=0))
-                        hosts = hosts[unseen(x[hosts], np.full(len(hosts), home))]
-                        told[hosts] += weights[part][own[part] == home] @ guests[:, hosts]
-                row, column = _joint_labels(near[np.ix_(some, met)])
-                # Each vector is tied to one of its group: enough to connect the group.
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([mine[some], ids[met]])), pa.array(ids[met][np.concatenate([row, column])]),
-                     pa.array(np.concatenate([n[some], told[met]]).astype(np.int64))], ["a", "b", "n"])
-    return link
+                    [pa.array(ids[ends[some]]), pa.array(ids[to[some]]), pa.array(n[ends[some]].astype(np.int64)),
+                     pa.array(np.full(some.sum(), whole))], ["a", "b", "n", "whole"])
+
+    keys = ["component", "i", "j"]
+    return pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long, n long, whole boolean")
