@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from txnwatch.llm import vectors
+from txnwatch.llm import mixing, vectors
 from txnwatch.llm.components import connected_components
 from txnwatch.llm.fixity import audit_replicas, write_hash_trees
 from txnwatch.llm.mixing import raked_cells, sampled_documents, sampling_rates
@@ -147,6 +148,15 @@ def test_topics_follow_the_whole_text_and_not_its_heading(spark):
     assert len({got[i] for i in range(0, 80, 2)}) == len({got[i] for i in range(1, 80, 2)}) == 1 and got[0] != got[1]
 
 
+def test_topics_are_fitted_on_all_texts(spark, monkeypatch):
+    rows = spark.range(45_000).selectExpr("id", "1L as tokens", "array(concat('word', id % 5)) as words")
+    counted = HashingTF(numFeatures=64, inputCol="words", outputCol="counts").transform(rows).drop("words")
+    fitted, fit = [], mixing.KMeans.fit
+    monkeypatch.setattr(mixing.KMeans, "fit", lambda self, texts: fitted.append(texts.count()) or fit(self, texts))
+    assert mixing.topic_of(counted, topics=3).select("topic").distinct().count() == 3
+    assert fitted == [45_000]
+
+
 def test_mixing_odd_and_empty_tables(spark):
     schema = "doc_id long, text string, source string, lang string"
     odd = spark.createDataFrame([(1, None, None, None), (1, "", "a", "en"), (None, "x y", None, "en"), (3, "x", "a", "en"), (3, "x", "a", "en")], schema)

@@ -24,7 +24,6 @@ SPENT = 0.01  # share of the wanted tokens that may lie in combinations too smal
 SEED = 17
 TOPICS = 12
 TERMS = 1 << 13  # words are counted in so many buckets
-SAMPLE = 20_000  # texts that the topics' centres are fitted on, on average at most
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 CHARACTER_OR_WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 # Letters beyond the alphabets of Europe and the Near East: a quick look that finds all of UNSPACED, and more.
@@ -46,24 +45,20 @@ def text_words(text: Column) -> Column:
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
-def topic_of(counted: DataFrame, topics: int = TOPICS, seed: int = SEED, sample: int = SAMPLE) -> DataFrame:
+def topic_of(counted: DataFrame, topics: int = TOPICS, seed: int = SEED) -> DataFrame:
     """Adds ``topic`` to a stored table with the texts' word counts in ``counts``: groups of
     texts that use the same words, found by k-means.
 
     All words of all texts count, each for less the more texts have it. The groups' centres
-    are fitted on about ``sample`` texts (all, if there are fewer), and every text goes to its
-    nearest centre. Texts without words have the topic ``topic-none``.
+    are fitted on all texts with words, and every text goes to its nearest centre. Texts
+    without words have the topic ``topic-none``.
     """
     worded = counted.where("tokens > 0")
-    rows = worded.count()
-    if not rows:
+    if worded.isEmpty():
         return counted.drop("counts").withColumn("topic", F.lit("topic-none"))
     weigh = IDF(inputCol="counts", outputCol="weights").fit(worded)
     scale = Normalizer(inputCol="weights", outputCol="terms")
-    chosen = F.pmod(F.xxhash64("id", "tokens"), F.lit(1 << 20)) < F.ceil(F.lit(sample / rows * (1 << 20)))
-    fitted_on = scale.transform(weigh.transform(worded.where(chosen).select("counts")))
-    if fitted_on.isEmpty():  # few texts, and none of them chosen
-        fitted_on = scale.transform(weigh.transform(worded.select("counts")))
+    fitted_on = scale.transform(weigh.transform(worded.select("counts"))).select("terms")
     # The row solver also takes tables with fewer different texts than topics.
     group = KMeans(k=topics, seed=seed, solver="row", featuresCol="terms", predictionCol="group").fit(fitted_on)
     found = group.transform(scale.transform(weigh.transform(counted)))
