@@ -7,7 +7,7 @@ import datetime as dt
 import math
 
 import pytest
-from conftest import tx_frame
+from tests.conftest import tx_frame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.core import event_time, is_flagged
