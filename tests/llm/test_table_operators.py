@@ -157,6 +157,17 @@ def test_topics_are_fitted_on_all_texts(spark, monkeypatch):
     assert fitted == [45_000]
 
 
+def test_topics_keep_their_vectors_on_disk_and_only_while_they_are_fitted(spark, monkeypatch):
+    rows = spark.range(100).selectExpr("id", "1L as tokens", "array(concat('word', id % 5)) as words")
+    counted = HashingTF(numFeatures=64, inputCol="words", outputCol="counts").transform(rows).drop("words")
+    seen, fit = [], mixing.KMeans.fit
+    monkeypatch.setattr(mixing.KMeans, "fit", lambda self, texts: seen.append((texts, texts.storageLevel)) or fit(self, texts))
+    mixing.topic_of(counted, topics=3)
+    (texts, level), = seen
+    assert level.useDisk and not level.useMemory
+    assert not texts.storageLevel.useDisk
+
+
 def test_mixing_odd_and_empty_tables(spark):
     schema = "doc_id long, text string, source string, lang string"
     odd = spark.createDataFrame([(1, None, None, None), (1, "", "a", "en"), (None, "x y", None, "en"), (3, "x", "a", "en"), (3, "x", "a", "en")], schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import warnings
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame, Window
@@ -58,9 +59,12 @@ def topic_of(counted: DataFrame, topics: int = TOPICS, seed: int = SEED) -> Data
         return counted.drop("counts").withColumn("topic", F.lit("topic-none"))
     weigh = IDF(inputCol="counts", outputCol="weights").fit(worded)
     scale = Normalizer(inputCol="weights", outputCol="terms")
-    fitted_on = scale.transform(weigh.transform(worded.select("counts"))).select("terms")
+    # Every step of the fit reads all vectors. Kept on disk, they take no memory that grows with the
+    # table; by itself k-means would keep them in the executors' heaps.
+    fitted_on = scale.transform(weigh.transform(worded.select("counts"))).select("terms").persist(StorageLevel.DISK_ONLY)
     # The row solver also takes tables with fewer different texts than topics.
     group = KMeans(k=topics, seed=seed, solver="row", featuresCol="terms", predictionCol="group").fit(fitted_on)
+    fitted_on.unpersist()
     found = group.transform(scale.transform(weigh.transform(counted)))
     name = F.when(F.col("tokens") > 0, F.concat(F.lit("topic-"), F.col("group").cast("string"))).otherwise("topic-none")
     return found.withColumn("topic", name).drop("counts", "weights", "terms", "group")
