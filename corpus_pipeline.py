@@ -36,11 +36,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     equal rows one. Each text of a repeated id is judged by itself. Documents without an id
     are compared with one another alone."""
     def kept_of(rows: DataFrame) -> DataFrame:
-        kept = near_duplicates(rows, words_per_shingle=5, percent=80).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text"))
-        same = (rows["doc_id"] == kept["kept_id"]) & (text_key(rows["text"]) == kept["kept_text"])
-        return rows.hint("merge").join(kept, same, "left_semi")
+        kept = near_duplicates(rows, words_per_shingle=5, percent=80).where("kept").select("doc_id", "text_key")
+        keyed = rows.withColumn("text_key", text_key(F.col("text")))
+        # The join brings equal rows together, so that texts need not move again to leave one of them.
+        joined = keyed.hint("merge").join(kept, ["doc_id", "text_key"], "left_semi")
+        return joined.dropDuplicates(["doc_id", "text_key", "text"]).drop("text_key")
 
-    named = kept_of(docs.where("doc_id is not null")).dropDuplicates(["doc_id", "text"])
+    named = kept_of(docs.where("doc_id is not null"))
     # Numbered for the comparison; stored, so the numbers stay.
     folder = new_run_dir(spark, "unnamed_documents")
     docs.where("doc_id is null").dropDuplicates(["text"]).withColumn("doc_id", F.monotonically_increasing_id()).write.parquet(folder)

@@ -117,6 +117,21 @@ def test_raked_weights_match_plain_proportional_fitting(spark):
     assert abs(sum(r.weight for r in got) - 1) < 1e-9
 
 
+def test_raking_plans_few_windows_at_a_time(spark, monkeypatch, capsys):
+    cells = spark.createDataFrame([("a", "x", 5), ("a", "y", 1), ("b", "x", 2), ("b", "y", 9)], "source string, lang string, tokens long")
+    windows, checkpoint = [], type(cells).checkpoint
+
+    def counted(self):
+        capsys.readouterr()
+        self.explain()
+        windows.append(capsys.readouterr().out.count(" Window ["))
+        return checkpoint(self)
+
+    monkeypatch.setattr(type(cells), "checkpoint", counted)
+    raked_cells(cells, {"source": 0.5, "lang": 0.5})
+    assert 0 < max(windows) <= 2
+
+
 def test_sampled_documents_keep_their_own_columns(spark):
     # Made-up columns with the names that the operator uses itself.
     rows = [(i, "a few words here", "web", "en", i, "mine", 0.5, "x", "y") for i in range(50)] + [(99, "word " * 60_000, "web", "en", 1, "mine", 0.5, "x", "y")]

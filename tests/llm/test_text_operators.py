@@ -4,6 +4,7 @@ rows. All texts are made up for the tests."""
 from __future__ import annotations
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -100,6 +101,17 @@ def test_near_duplicates_of_a_repeated_id_are_judged_by_text(spark):
     assert len(kept) == 2 and other in {r.text for r in kept} and all(r.doc_id is None for r in kept)
 
 
+def test_equal_rows_are_reduced_to_one_without_moving_texts_again(spark, capsys):
+    text, other = " ".join(WORDS[:40]), " ".join(WORDS[40:80])
+    rows = [(1, text), (1, text), (2, other), (2, text), (2, other), (3, None), (3, None), (3, "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, DOCS), "")
+    capsys.readouterr()
+    kept.explain()
+    assert not re.search(r"Exchange hashpartitioning\([^)]*\btext#", capsys.readouterr().out)
+    assert sorted((r.doc_id, r.text or "", r.text is None) for r in kept.collect()) == [
+        (1, text, False), (2, other, False), (3, "", False), (3, "", True)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], DOCS)).collect() == []
 

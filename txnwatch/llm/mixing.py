@@ -105,6 +105,7 @@ def raked_cells(cells: DataFrame, targets: Targets) -> DataFrame:
             for name in targets:
                 now = _over(name, weight)
                 cells = cells.withColumn("weight", F.when(now > 0, weight * F.col(f"goal_{name}") / now).otherwise(0.0))
+            cells = cells.checkpoint()  # one plan for all steps would take much of the driver's time and memory
         off = [F.when(F.col(f"goal_{n}") > 0, F.abs(_over(n, weight) / F.col(f"goal_{n}") - 1)).otherwise(0.0) for n in targets]
         cells = cells.withColumn("off", F.greatest(*off, F.lit(0.0))).checkpoint()
         error = cells.agg(F.max("off")).first()[0] or 0.0
