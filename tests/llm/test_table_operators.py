@@ -11,6 +11,7 @@ from txnwatch.llm import mixing, vectors
 from txnwatch.llm.components import connected_components
 from txnwatch.llm.fixity import audit_replicas, write_hash_trees
 from txnwatch.llm.mixing import raked_cells, sampled_documents, sampling_rates
+from txnwatch.llm.queries import source_mix
 from txnwatch.llm.quotations import quotation_links, reply_conversations
 
 
@@ -132,6 +133,17 @@ def test_raking_plans_few_windows_at_a_time(spark, monkeypatch, capsys):
     assert 0 < max(windows) <= 2
 
 
+def test_source_mix_stores_no_texts(spark, monkeypatch, scratch):
+    docs = spark.createDataFrame([(1, "a few words", "en", "web"), (2, None, None, "books")], "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    monkeypatch.setattr(mixing, "new_run_dir", lambda spark, job: f"{scratch}/{job}")
+    got = source_mix(spark, scratch)
+    assert got.columns == ["doc_id", "source", "lang", "topic", "tokens", "probability", "sampled"]
+    assert {(r.doc_id, r.source, r.lang, r.tokens) for r in got.collect()} == {(1, "web", "en", 3), (2, "books", None, 0)}
+    stored = spark.read.parquet(f"{scratch}/mixing/counted")
+    assert "a few words" not in {value for row in stored.collect() for value in row if isinstance(value, str)}
+
+
 def test_sampled_documents_keep_their_own_columns(spark):
     # Made-up columns with the names that the operator uses itself.
     rows = [(i, "a few words here", "web", "en", i, "mine", 0.5, "x", "y") for i in range(50)] + [(99, "word " * 60_000, "web", "en", 1, "mine", 0.5, "x", "y")]

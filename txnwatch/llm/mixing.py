@@ -28,9 +28,11 @@ TERMS = 1 << 13  # words are counted in so many buckets
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 CHARACTER_OR_WORD = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
 # Letters beyond the alphabets of Europe and the Near East: a quick look that finds all of UNSPACED, and more.
+# None of them takes fewer than three bytes.
 DISTANT = r"[\u0e00-\u1fff\u2c00-\x{10ffff}]"
-# White space and punctuation of scripts that put spaces between words.
-BETWEEN_WORDS = r"[\x00-/:-@\[-`{-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7\u2000-\u206f]+"
+# White space and punctuation of scripts that put spaces between words. Those below U+0100 are listed one by
+# one: a regular expression looks such a list up in a table, but tries ranges one after another.
+BETWEEN_WORDS = "[" + "".join(rf"\x{c:02x}" for c in range(256) if not chr(c).isalnum()) + r"\u2000-\u206f]+"
 
 Targets = dict[str, float | dict[str, float]]
 #: Exponents of the observed shares: below 1 they lift small categories.
@@ -42,7 +44,8 @@ def text_words(text: Column) -> Column:
     Null and empty texts have none."""
     low = F.lower(text)
     spaced = F.array_remove(F.split(low, BETWEEN_WORDS), "")
-    found = F.when(text.rlike(DISTANT), F.regexp_extract_all(low, F.lit(CHARACTER_OR_WORD), F.lit(0))).otherwise(spaced)
+    distant = (F.octet_length(text) > F.length(text) + 1) & text.rlike(DISTANT)
+    found = F.when(distant, F.regexp_extract_all(low, F.lit(CHARACTER_OR_WORD), F.lit(0))).otherwise(spaced)
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
@@ -131,8 +134,9 @@ def _full_rate(raked: DataFrame) -> float:
 
 
 def sampling_rates(docs: DataFrame, targets: Targets = TEMPERED, tokens: Column | None = None,
-                   topic: Column | None = None, topics: int = TOPICS, seed: int = SEED) -> DataFrame:
-    """``docs`` with ``tokens``, ``topic``, ``probability`` and ``sampled`` for every row.
+                   topic: Column | None = None, topics: int = TOPICS, seed: int = SEED,
+                   columns: list[str] | None = None) -> DataFrame:
+    """``docs``, or its ``columns`` alone, with ``tokens``, ``topic``, ``probability`` and ``sampled`` for every row.
 
     The combinations that must grow most are kept whole (probability 1), all others in
     proportion, so the sampled tokens have the target shares, to within ``SPENT``. The draw is a hash of
@@ -140,10 +144,11 @@ def sampling_rates(docs: DataFrame, targets: Targets = TEMPERED, tokens: Column
     form one of their own. Documents without tokens carry no weight and are all kept where
     their combination is unknown. Tokens are the text's words unless ``tokens`` is given.
     Columns of ``docs`` with the names added here are replaced; :func:`sampled_documents`
-    keeps them. An empty table gives an empty result.
+    keeps them. Returned columns are stored on the way, so leave out long ones that are not needed, such
+    as ``text``. An empty table gives an empty result.
     """
     added = ["tokens", "topic", "probability", "sampled"]
-    kept = {f"column_{i}": c for i, c in enumerate(docs.columns) if c.lower() not in added}
+    kept = {f"column_{i}": c for i, c in enumerate(docs.columns if columns is None else columns) if c.lower() not in added}
     rated = _rated(docs, kept, targets, tokens, topic, topics, seed)
     return rated.select(*[F.col(n).alias(c) for n, c in kept.items()], *added)
 

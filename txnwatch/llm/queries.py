@@ -49,7 +49,7 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's sampling probability under tempered source and language shares."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text", "lang", "source"])
-    return sampling_rates(docs).select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
+    return sampling_rates(docs, columns=["doc_id", "source", "lang"]).select("doc_id", "source", "lang", "topic", "tokens", "probability", "sampled")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
